@@ -207,3 +207,8 @@ FROM kept WHERE hit_time IS NOT NULL
 """
 
 DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM weblog_lines"
+
+DAILY_COUNTS_SQL = f"""
+WITH {PARSED_LOGS_SQL}
+SELECT date, count(ip) AS visit_n FROM parsed GROUP BY date
+"""
