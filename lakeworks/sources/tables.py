@@ -26,9 +26,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A file written as one row group is read by one task; when the rows need
+    real per-row work (parsing, tokenising) a round-robin repartition lets every
+    core take part.  A scan with enough splits, as on a large input, is left
+    alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw line table (``line string``), read with an explicit schema."""
-    return read_table(spark, tables_dir, name, "line string")
+    """A raw line table (``line string``), read with an explicit schema and spread over the cores."""
+    return spread_scan(read_table(spark, tables_dir, name, "line string"))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:

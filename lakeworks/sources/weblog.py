@@ -26,26 +26,34 @@ LOG_SCHEMA = ("ip string, request string, page_size int, http_status int, "
 USERS_SCHEMA = "ip string, browser string, sex string, age int"
 
 
-def _group(line: Column, matched: Column, index: int) -> Column:
-    return F.when(matched, F.regexp_extract(line, LOG_PATTERN, index))
+_SPACE = r"[ \t\r\n\f\x0B]"
+_DIGITS = r"^[0-9]*\z"
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: bool = False) -> DataFrame:
     """Parse raw log lines into typed log rows, one output row per input line.
 
+    The line is split once on its first seven tabs and each field is checked,
+    which accepts exactly the lines :data:`LOG_PATTERN` matches: no white space
+    in ip, raw date or request, two empty fields after the ip, digits only in
+    page size and status, and the agent cut at its first white space.
     ``page_size`` and ``http_status`` are NULL when their field is empty or does
     not fit a 32-bit int; ``date`` is the first 8 characters (``yyyyMMdd``) of the
     raw date.  With ``keep_raw_date`` the full raw date is kept as ``raw_date``.
     """
-    line = F.col(line_col)
-    matched = line.rlike(LOG_PATTERN)
-    raw_date = _group(line, matched, 2)
+    parts = F.split(F.col(line_col), "\t", 8)
+    field = [F.get(parts, i) for i in range(8)]
+    matched = ((F.size(parts) == 8) & (field[1] == "") & (field[2] == "")
+               & ~field[0].rlike(_SPACE) & ~field[3].rlike(_SPACE) & ~field[4].rlike(_SPACE)
+               & field[5].rlike(_DIGITS) & field[6].rlike(_DIGITS))
+    agent = F.regexp_extract(field[7], "^" + _FIELD, 0)
+    raw_date = F.when(matched, field[3])
     cols = [
-        _group(line, matched, 1).alias("ip"),
-        _group(line, matched, 3).alias("request"),
-        _group(line, matched, 4).try_cast("int").alias("page_size"),
-        _group(line, matched, 5).try_cast("int").alias("http_status"),
-        _group(line, matched, 6).alias("user_agent"),
+        F.when(matched, field[0]).alias("ip"),
+        F.when(matched, field[4]).alias("request"),
+        F.when(matched, field[5].try_cast("int")).alias("page_size"),
+        F.when(matched, field[6].try_cast("int")).alias("http_status"),
+        F.when(matched, agent).alias("user_agent"),
         F.substring(raw_date, 1, 8).alias("date"),
     ]
     if keep_raw_date:
