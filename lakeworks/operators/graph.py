@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import shared_root
@@ -82,11 +82,18 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int |
         seen = levels[0]
         for level in levels[1:]:
             seen = seen.unionByName(level)
-        new = reached.join(seen, "vertex", "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
+        # The frontier size and the target test are observed while the checkpoint
+        # is written, so each hop runs one job.
+        stats = Observation(f"bfs_hop_{hop}")
+        hit = F.lit(0) if target is None else F.when(F.col("vertex") == F.lit(target), 1).otherwise(0)
+        new = (reached.join(seen, "vertex", "left_anti")
+               .observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"))
+               .checkpoint(eager=True))
+        metrics = stats.get
+        if not metrics["n"]:
             return levels, None
         levels.append(new)
-        if target is not None and not new.filter(F.col("vertex") == F.lit(target)).isEmpty():
+        if target is not None and metrics["hit"] == 1:
             return levels, hop
         frontier = new
 

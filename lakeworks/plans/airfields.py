@@ -161,15 +161,15 @@ def airfields_in_region(spark: SparkSession, tables_dir: str, country: str = "RU
 
 
 def airfields_high_elevation(spark: SparkSession, tables_dir: str, min_elevation: int = 100) -> DataFrame:
-    """Prepared airfields above an elevation (a scan filtered on a non-key column)."""
-    rows = read_prepared(spark, store_prepared(spark, tables_dir))
+    """Prepared airfields above an elevation (a filter on a non-key column)."""
+    rows, _ = prepare(airfields(spark, tables_dir))
     return (rows.filter(F.col("elevation_ft") > F.lit(min_elevation)).select(*LOOKUP_COLUMNS)
             .orderBy(*KEY))
 
 
 def airfields_name_prefix(spark: SparkSession, tables_dir: str, prefix: str = "T") -> DataFrame:
     """Prepared airfields whose name starts with ``prefix`` (case-sensitive)."""
-    rows = read_prepared(spark, store_prepared(spark, tables_dir))
+    rows, _ = prepare(airfields(spark, tables_dir))
     return rows.filter(F.col("name").startswith(prefix)).select(*LOOKUP_COLUMNS).orderBy(*KEY)
 
 
