@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.session import made_here, replace_mode
 from lakeworks.sources.tables import spread_key
 
 log = logging.getLogger(__name__)
@@ -188,10 +189,10 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     if folders:
         laid = (rows.repartitionByRange(n, *key_cols, spread_key(df.columns))
                 .sortWithinPartitions(*key_cols, *clustering))
-        laid.write.mode("overwrite").partitionBy(*partition_key).parquet(path)
+        laid.write.mode(replace_mode(path)).partitionBy(*partition_key).parquet(path)
     else:
         laid = rows.repartitionByRange(n, *key_cols, *clustering).sortWithinPartitions(*key_cols, *clustering)
-        laid.write.mode("overwrite").parquet(path)
+        laid.write.mode(replace_mode(path)).parquet(path)
     metrics = obs.get
     report = {"rows": int(metrics["seen"]) - int(metrics["refused"] or 0),
               "refused": int(metrics["refused"] or 0)}
@@ -205,10 +206,12 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def truncate_table(spark: SparkSession, table: str) -> DataFrame:
-    """Empty a table and keep its schema; ``table`` is a catalog name or a Parquet path."""
-    if not ("/" in table or ":" in table) and spark.catalog.tableExists(table):
-        spark.sql(f"TRUNCATE TABLE {table}")
-        return spark.table(table)
+    """Empty a stored table and keep its schema, so later writes append to the same layout.
+
+    Only a table folder written by this process can be emptied.
+    """
+    if not made_here(table):
+        raise ValueError(f"refusing to empty {table}: it was not written by this run")
     schema = spark.read.parquet(table).schema
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(table)
     return spark.read.schema(schema).parquet(table)

@@ -17,7 +17,7 @@ from lakeworks.operators.boxjoin import nearby_pairs, within_box
 from lakeworks.operators.cleaning import clean_records as _clean
 from lakeworks.operators.sizing import small_side
 from lakeworks.operators.skew import salted_collect, salted_count
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, replace_mode
 from lakeworks.sources.tables import format_roundtrip, read_table, write_partitioned
 
 COLUMNS = ["ident", "type", "name", "elevation_ft", "iso_country", "iso_region", "municipality",
@@ -135,7 +135,7 @@ def store_prepared(spark: SparkSession, tables_dir: str, path: str | None = None
     prepared, aside = prepare(airfields(spark, tables_dir))
     keyed.write_keyed(prepared, f"{path}/table", ["iso_country", "iso_region"], [F.col("ident")],
                       folders=True)
-    aside.write.mode("overwrite").parquet(f"{path}/quarantine")
+    aside.write.mode(replace_mode(path)).parquet(f"{path}/quarantine")
     return f"{path}/table"
 
 

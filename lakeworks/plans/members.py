@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.batching import random_batches
 from lakeworks.operators.extension import flat_map, map_batches, map_groups, map_values
 from lakeworks.operators.nested import update_fields
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, replace_mode
 from lakeworks.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def random_id_batches(spark: SparkSession, tables_dir: str, seed: int = 42, max_
     """All member ids packed into seeded random batches, written one batch per text line."""
     batches = random_batches(members(spark, tables_dir), "member_id", seed, max_size)
     path = job_dir(spark, "id_batches")
-    batches.write.mode("overwrite").text(path)
+    batches.write.mode(replace_mode(path)).text(path)
     return spark.read.text(path).select(F.col("value").alias("batch"))
 
 

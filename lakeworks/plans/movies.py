@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import keyed
 from lakeworks.operators.ranking import top_k_per_group
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, replace_mode
 from lakeworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -189,7 +189,7 @@ def ratings_sorted(spark: SparkSession, tables_dir: str, path: str | None = None
     """
     path = path or job_dir(spark, "ratings_sorted")
     rows = ratings(spark, tables_dir).select("movieId", "rating", "userId", "timestamp")
-    rows.orderBy(*rating_order()).write.mode("overwrite").parquet(path)
+    rows.orderBy(*rating_order()).write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path).orderBy(*rating_order())
 
 

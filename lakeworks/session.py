@@ -9,7 +9,6 @@ session with no such setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,16 +57,34 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_MADE: set[str] = set()
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` below the shared root."""
+    """A fresh, unique folder for one run of ``job`` below the shared root.
+
+    The folder is remembered as made by this process, so writers may replace
+    its contents (see :func:`replace_mode`).
+    """
     root = shared_root(spark).rstrip("/")
-    return f"{root}/lakeworks/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/lakeworks/{job}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local Python code."""
-    return path[5:] if path.startswith("file:") else path
+def made_here(path: str) -> bool:
+    """Whether ``path`` lies in a folder created by :func:`job_dir` in this process."""
+    path = path.rstrip("/")
+    return any(path == made or path.startswith(made + "/") for made in _MADE)
+
+
+def replace_mode(path: str) -> str:
+    """Save mode for a write that replaces ``path``.
+
+    Only folders this process created may be overwritten; any other path is
+    written with ``errorifexists``, so existing data that the library did not
+    make is never removed.
+    """
+    return "overwrite" if made_here(path) else "errorifexists"
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeworks.session import replace_mode
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -48,7 +50,7 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write result rows as delimiter-joined text lines (NULL becomes an empty field)."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(replace_mode(path)).text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
@@ -63,7 +65,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
 
 def format_roundtrip(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` in file format ``fmt`` and read it back with ``df``'s schema."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode(replace_mode(path)).format(fmt).save(path)
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 
@@ -84,7 +86,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     n = files_hint or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = spread_key(df.columns)
     laid_out = df.repartitionByRange(n, *[F.col(c) for c in partition_cols], spread)
-    writer = laid_out.write.mode("overwrite").partitionBy(*partition_cols)
+    writer = laid_out.write.mode(replace_mode(path)).partitionBy(*partition_cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.session import replace_mode
+
 # A field is a run of characters other than space, tab, CR, LF, FF and VT.
 _FIELD = r"[^ \t\r\n\f\x0B]*"
 # The access-log line layout: ip, three tabs, raw date, request, page size,
@@ -109,5 +111,5 @@ def register_tsv_table(spark: SparkSession, name: str, schema_ddl: str, location
 
 def write_tsv_table(df: DataFrame, path: str) -> None:
     """Write rows as the headerless tab-separated text that :func:`register_tsv_table` reads."""
-    (df.write.mode("overwrite").option("sep", "\t").option("quote", "")
+    (df.write.mode(replace_mode(path)).option("sep", "\t").option("quote", "")
        .option("nullValue", "\\N").option("emptyValue", "").option("header", "false").csv(path))
