@@ -88,3 +88,52 @@ def test_watermark_drops_late_records(spark, sf001):
     total = out.agg(F.sum("view")).first()[0]
     all_views = views.views(spark, sf001).filter(F.col("event_time").isNotNull()).agg(F.count("uid")).first()[0]
     assert 0 < total <= 2 * all_views
+
+
+def _stage_part(spark, records, folder, parts, i):
+    records.filter(F.pmod(F.col("offset"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{folder}/part={i}")
+
+
+def test_view_table_resumes_without_loss_or_repeats(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/view_records.parquet")
+    folder, out = job_dir(spark, "staged_records"), job_dir(spark, "views_restart")
+    _stage_part(spark, records, folder, 3, 0)
+    sviews.stream_views(spark, folder, "*.parquet", out=out, recursive=True)
+    first = spark.read.parquet(f"{out}/table").count()
+    assert 0 < first < records.count()
+    # New files arrive while the query is stopped; the next run picks up only those.
+    _stage_part(spark, records, folder, 3, 1)
+    _stage_part(spark, records, folder, 3, 2)
+    sviews.stream_views(spark, folder, "*.parquet", out=out, max_files_per_trigger=1, recursive=True)
+    table = spark.read.parquet(f"{out}/table")
+    assert table.count() == records.count()
+    assert table.select("partition", "offset").distinct().count() == records.count()
+
+
+def test_starting_offsets_skip_earlier_records(spark, sf001):
+    out = sviews.stream_views(spark, sf001, starting_offsets={p: 100 for p in range(8)})
+    table = spark.read.parquet(f"{out}/table")
+    assert table.filter(F.col("offset") < 100).count() == 0
+    want = spark.read.parquet(f"{sf001}/view_records.parquet").filter(F.col("offset") >= 100).count()
+    assert table.count() == want
+
+
+def test_running_totals_survive_restart(spark, sf001):
+    from lakeworks.sources.views import file_record_stream
+    from lakeworks.streaming.sinks import complete_to_table, run_to_end
+
+    records = spark.read.parquet(f"{sf001}/view_records.parquet")
+    folder, out = job_dir(spark, "staged_records"), job_dir(spark, "domain_restart")
+
+    def run():
+        stream = sviews.domain_stats(parse_views(file_record_stream(spark, folder, "*.parquet", recursive=True)),
+                                     limit=100000)
+        run_to_end(complete_to_table(stream, f"{out}/table", f"{out}/checkpoint"))
+        return {r.domain: r.view for r in spark.read.parquet(f"{out}/table").collect()}
+
+    _stage_part(spark, records, folder, 2, 0)
+    partial = run()
+    _stage_part(spark, records, folder, 2, 1)
+    final = run()
+    want = {r.domain: r.view for r in sviews.domain_stats(views.views(spark, sf001), limit=100000).collect()}
+    assert final == want and partial != final
