@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import made_here, replace_mode
-from lakeworks.sources.tables import spread_key
 
 log = logging.getLogger(__name__)
 
@@ -169,13 +168,14 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     """Write a keyed table: grouped by ``partition_key``, sorted by ``clustering`` within it.
 
     ``folders=True`` gives one folder per partition-key value (for few-valued
-    keys: lookups then read only that folder).  Otherwise rows are
-    range-partitioned on the whole key, so files hold contiguous key ranges and
-    Parquet min/max statistics let lookups skip the rest, and one hot key is
-    split over several files.  Rewriting the same rows gives the same table.
+    keys: lookups then read only that folder); a rebalance lets adaptive
+    execution split a dominant value over several files.  Otherwise rows are
+    range-partitioned on the whole key (partition count chosen by adaptive
+    execution from the data size), so files hold contiguous key ranges, Parquet
+    min/max statistics let lookups skip the rest, and one hot key is split over
+    several files.  Rewriting the same rows gives the same table.
     Returns ``{"rows": written, "refused": refused for a NULL key}``.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(c) for c in partition_key]
     clustering_names = [c for c in df.columns if c not in partition_key]
     obs = Observation("keyed_write")
@@ -187,11 +187,10 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     else:
         rows = df.observe(obs, F.count(F.lit(1)).alias("seen"), F.lit(0).alias("refused"))
     if folders:
-        laid = (rows.repartitionByRange(n, *key_cols, spread_key(df.columns))
-                .sortWithinPartitions(*key_cols, *clustering))
+        laid = rows.hint("rebalance", *partition_key).sortWithinPartitions(*key_cols, *clustering)
         laid.write.mode(replace_mode(path)).partitionBy(*partition_key).parquet(path)
     else:
-        laid = rows.repartitionByRange(n, *key_cols, *clustering).sortWithinPartitions(*key_cols, *clustering)
+        laid = rows.repartitionByRange(*key_cols, *clustering).sortWithinPartitions(*key_cols, *clustering)
         laid.write.mode(replace_mode(path)).parquet(path)
     metrics = obs.get
     report = {"rows": int(metrics["seen"]) - int(metrics["refused"] or 0),

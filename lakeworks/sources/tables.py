@@ -75,17 +75,16 @@ def spread_key(cols: Sequence[str]):
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      dynamic: bool = False, files_hint: int | None = None) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_cols``, overwriting.
+                      dynamic: bool = False) -> None:
+    """Write ``df`` as Parquet with one folder per value of ``partition_cols``.
 
-    Rows are range-partitioned on the partition columns plus a row hash before the
-    write, so each task writes one or a few partition folders (few files per
-    folder) and a dominant partition value is still split over many tasks.  With
+    A ``rebalance`` on the partition columns sends each folder's rows to one
+    task, so a folder gets few files; adaptive execution sizes the tasks from
+    the data and splits a dominant value over several tasks (and files).  An
+    existing folder is replaced only if this run created it.  With
     ``dynamic=True`` only the partitions present in ``df`` are replaced.
     """
-    n = files_hint or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = spread_key(df.columns)
-    laid_out = df.repartitionByRange(n, *[F.col(c) for c in partition_cols], spread)
+    laid_out = df.hint("rebalance", *partition_cols)
     writer = laid_out.write.mode(replace_mode(path)).partitionBy(*partition_cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

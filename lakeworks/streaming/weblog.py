@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import job_dir
 from lakeworks.sources.weblog import parse_log_lines
-from lakeworks.streaming.sinks import complete_to_table, run_to_end
+from lakeworks.streaming.sinks import complete_to_table, read_complete, run_to_end
 
 
 def daily_counts(logs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.
     """
     stream = daily_counts(parse_log_lines(line_stream(spark, folder, glob, max_files_per_trigger)))
     run_to_end(complete_to_table(stream, f"{out}/table", f"{out}/checkpoint", trigger))
-    return spark.read.schema("date string, visit_n bigint").parquet(f"{out}/table")
+    return read_complete(spark, f"{out}/table", "date string, visit_n bigint")
 
 
 def weblog_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def test_starting_offsets_skip_earlier_records(spark, sf001):
 
 def test_running_totals_survive_restart(spark, sf001):
     from lakeworks.sources.views import file_record_stream
-    from lakeworks.streaming.sinks import complete_to_table, run_to_end
+    from lakeworks.streaming.sinks import complete_to_table, read_complete, run_to_end
 
     records = spark.read.parquet(f"{sf001}/view_records.parquet")
     folder, out = job_dir(spark, "staged_records"), job_dir(spark, "domain_restart")
@@ -129,7 +129,7 @@ def test_running_totals_survive_restart(spark, sf001):
         stream = sviews.domain_stats(parse_views(file_record_stream(spark, folder, "*.parquet", recursive=True)),
                                      limit=100000)
         run_to_end(complete_to_table(stream, f"{out}/table", f"{out}/checkpoint"))
-        return {r.domain: r.view for r in spark.read.parquet(f"{out}/table").collect()}
+        return {r.domain: r.view for r in read_complete(spark, f"{out}/table").collect()}
 
     _stage_part(spark, records, folder, 2, 0)
     partial = run()
