@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import made_here, replace_mode
+from lakeworks.sources.tables import spread_key
 
 log = logging.getLogger(__name__)
 
@@ -167,13 +168,11 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
                 refuse_null_keys: bool = True) -> dict:
     """Write a keyed table: grouped by ``partition_key``, sorted by ``clustering`` within it.
 
-    ``folders=True`` gives one folder per partition-key value (for few-valued
-    keys: lookups then read only that folder); a rebalance lets adaptive
-    execution split a dominant value over several files.  Otherwise rows are
-    range-partitioned on the whole key (partition count chosen by adaptive
-    execution from the data size), so files hold contiguous key ranges, Parquet
-    min/max statistics let lookups skip the rest, and one hot key is split over
-    several files.  Rewriting the same rows gives the same table.
+    Rows are range-partitioned over one task per core: every task writes a
+    contiguous key range, so files hold contiguous keys and Parquet min/max
+    statistics let lookups skip the rest.  ``folders=True`` also gives one
+    folder per partition-key value (lookups then read only that folder); a row
+    hash after the key lets one dominant key value span several tasks and files.  Rewriting the same rows gives the same table.
     Returns ``{"rows": written, "refused": refused for a NULL key}``.
     """
     key_cols = [F.col(c) for c in partition_key]
@@ -186,11 +185,14 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
         rows = observed.filter(~bad)
     else:
         rows = df.observe(obs, F.count(F.lit(1)).alias("seen"), F.lit(0).alias("refused"))
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     if folders:
-        laid = rows.hint("rebalance", *partition_key).sortWithinPartitions(*key_cols, *clustering)
+        laid = (rows.repartitionByRange(tasks, *key_cols, spread_key(df.columns))
+                .sortWithinPartitions(*key_cols, *clustering))
         laid.write.mode(replace_mode(path)).partitionBy(*partition_key).parquet(path)
     else:
-        laid = rows.repartitionByRange(*key_cols, *clustering).sortWithinPartitions(*key_cols, *clustering)
+        laid = (rows.repartitionByRange(tasks, *key_cols, *clustering)
+                .sortWithinPartitions(*key_cols, *clustering))
         laid.write.mode(replace_mode(path)).parquet(path)
     metrics = obs.get
     report = {"rows": int(metrics["seen"]) - int(metrics["refused"] or 0),

@@ -78,9 +78,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       dynamic: bool = False) -> None:
     """Write ``df`` as Parquet with one folder per value of ``partition_cols``.
 
-    A ``rebalance`` on the partition columns sends each folder's rows to one
-    task, so a folder gets few files; adaptive execution sizes the tasks from
-    the data and splits a dominant value over several tasks (and files).  An
+    For few-valued partition columns (days, countries): a ``rebalance`` on them
+    sends each folder's rows to one task, so a folder gets few files; adaptive
+    execution sizes the tasks from the data and splits a dominant value over
+    several tasks (and files), with no sampling pass.  An
     existing folder is replaced only if this run created it.  With
     ``dynamic=True`` only the partitions present in ``df`` are replaced.
     """
