@@ -1,21 +1,24 @@
 """Directed, unweighted graphs given as edge tables, searched with DataFrame joins.
 
-Breadth-first search keeps the driver loop to one small action per hop: the new
+Breadth-first search keeps the driver loop to one Spark job per hop: the new
 frontier is joined from the previous one, vertices already reached are removed
 with an anti-join, and the frontier is checkpointed to the shared folder so the
 plan of every hop stays one join deep and survives the loss of an executor.
-The loop ends when the frontier is empty (or the target is reached), so cycles
-and unreachable targets terminate.
+The edges are stored once as a table bucketed by source vertex, so a hop
+shuffles only the frontier, never the edge table.  The loop ends when the
+frontier is empty (or the target is reached), so cycles and unreachable targets
+terminate.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.session import shared_root
+from lakeworks.session import job_dir, shared_root
 
 VERTEX_SCHEMA = "vertex bigint, distance int"
 
@@ -66,7 +69,20 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int |
     reporting vertices as unreachable.
     """
     shared_root(spark)
-    graph = edges.checkpoint(eager=True)
+    name = f"lakeworks_edges_{uuid.uuid4().hex[:12]}"
+    buckets = spark.sparkContext.defaultParallelism
+    # One task per bucket writes one file; the table is external, so dropping it
+    # below only removes the catalog entry.
+    (edges.select("src", "dst").repartition(buckets, "src").write.bucketBy(buckets, "src")
+     .sortBy("src").option("path", job_dir(spark, "bfs_edges")).saveAsTable(name))
+    try:
+        return _search(spark, spark.table(name), source, target, max_hops)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _search(spark: SparkSession, graph: DataFrame, source: int, target: int | None,
+            max_hops: int | None) -> tuple[list[DataFrame], int | None]:
     start = spark.createDataFrame([(int(source),)], "vertex bigint")
     levels = [start]
     if target is not None and target == source:
