@@ -106,7 +106,7 @@ SELECT member_id,
   struct_pack(name := profile.name,
               contact := struct_pack(email := profile.contact.city, city := profile.contact.email),
               account := struct_pack(balance := profile.account.balance, segment := lower(profile.account.segment))) AS profile,
-  tags, signup_ts
+  tags, CAST(timezone('UTC', signup_ts) AS TIMESTAMP) AS signup_ts
 FROM member_profiles
 """
 NESTED_ADD_SQL = """
@@ -115,6 +115,6 @@ SELECT member_id,
               account := struct_pack(balance := profile.account.balance, segment := profile.account.segment,
                                      currency := 'EUR'),
               flags := struct_pack(is_vip := list_contains(tags, 'vip'))) AS profile,
-  tags, signup_ts
+  tags, CAST(timezone('UTC', signup_ts) AS TIMESTAMP) AS signup_ts
 FROM member_profiles
 """
