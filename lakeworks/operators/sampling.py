@@ -1,12 +1,18 @@
 """Repeatable Bernoulli sampling.
 
 ``DataFrame.sample`` draws from a per-partition generator, so its output changes
-when the input is partitioned differently.  Here each copy of a row is kept when
-a hash of (seed, row values, copy number) falls below the fraction: identical
-rows are numbered 1..m after grouping, so the result depends only on the
-multiset of input rows.  Rows that repeat very often are split into chunks that
-are spread over tasks before their copies are enumerated, so one hot value never
-lands in a single task.
+when the input is partitioned differently.  Here copy j of a row value is kept
+when a hash of (seed, row values, j) falls below the fraction, so the result
+depends only on the multiset of input rows and every copy is kept
+independently.
+
+Only repeated values need their copies numbered.  A first pass counts 128-bit
+row hashes (a shuffle of 16-byte keys with map-side partial counts) and keeps
+the hashes seen twice or more; that set is broadcast when a size check allows.
+Rows of values seen once are then decided locally as copy 1, without a
+shuffle; the few repeated values are grouped by their actual content and their
+copies enumerated, with very frequent values split into chunks spread over
+tasks so one hot value never lands in a single task.
 """
 
 from __future__ import annotations
@@ -17,23 +23,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.hashing import unit_hash
+from lakeworks.operators.sizing import small_side
 
 CHUNK = 4096  # copies of one row value enumerated together in one task
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42,
-                     cols: Sequence[str] | None = None) -> DataFrame:
-    """Keep every input row independently with probability ``fraction``."""
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError("fraction must lie in [0, 1]")
-    cols = list(cols or df.columns)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+def _row_hashes(cols: Sequence[str], seed: int):
+    return [F.xxhash64(F.lit(2 * seed + 1).cast("long"), *cols).alias("_h1"),
+            F.xxhash64(F.lit(2 * seed + 2).cast("long"), *cols).alias("_h2")]
+
+
+def _sample_repeated(rows: DataFrame, cols: Sequence[str], fraction: float, seed: int) -> DataFrame:
+    """Number the copies of each value 1..m after grouping, keep copy j when its hash is below fraction."""
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     chunks = counted.select(*cols, "_m", F.explode(
         F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / CHUNK).cast("long"))).alias("_chunk"))
-    # Only values with more than one chunk need spreading; the rest stay where they are.
     hot = chunks.filter(F.col("_m") > CHUNK).repartition(F.xxhash64(*cols, F.col("_chunk")))
     cold = chunks.filter(F.col("_m") <= CHUNK)
     copies = hot.unionByName(cold).select(*cols, F.explode(F.sequence(
         F.col("_chunk") * CHUNK + 1,
         F.least(F.col("_m"), (F.col("_chunk") + 1) * CHUNK))).alias("_copy"))
     return copies.filter(unit_hash(seed, *cols, "_copy") < F.lit(fraction)).select(*cols)
+
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42,
+                     cols: Sequence[str] | None = None) -> DataFrame:
+    """Keep every input row independently with probability ``fraction``."""
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    cols = list(cols or df.columns)
+    rows = df.select(*cols)
+    repeated = (rows.select(*_row_hashes(cols, seed)).groupBy("_h1", "_h2").count()
+                .filter(F.col("count") >= 2).select("_h1", "_h2", F.lit(True).alias("_rep")))
+    tagged = rows.select(*cols, *_row_hashes(cols, seed)).join(small_side(repeated), ["_h1", "_h2"], "left")
+    once = (tagged.filter(F.col("_rep").isNull())
+            .filter(unit_hash(seed, *cols, F.lit(1).cast("long")) < F.lit(fraction)).select(*cols))
+    many = _sample_repeated(tagged.filter(F.col("_rep").isNotNull()).select(*cols), cols, fraction, seed)
+    return once.unionByName(many)

@@ -103,3 +103,12 @@ def test_partition_profile_shows_repair(spark, sf001):
         by.setdefault(r.layout, []).append(r.n)
     assert sum(by["by_ip"]) == sum(by["by_ip_and_salt"])
     assert max(by["by_ip_and_salt"]) < max(by["by_ip"])
+
+
+def test_sample_equals_full_enumeration(spark, odd):
+    from lakeworks.operators.sampling import _sample_repeated
+
+    lines = spark.read.parquet(f"{odd}/weblog_lines.parquet")
+    fast = sorted(r.line for r in weblogs.bernoulli_sample(lines, 0.3, 11).collect())
+    brute = sorted(r.line for r in _sample_repeated(lines, ["line"], 0.3, 11).collect())
+    assert fast == brute and len(fast) > 0
