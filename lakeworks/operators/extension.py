@@ -5,17 +5,27 @@ function (``pandas_udf``), a per-partition batch function (``mapInArrow``), a
 row-to-rows table function (Arrow UDTF with a lateral join) and a per-group
 function (``applyInPandas``).  Built-in expressions remain the fast path; these
 are for logic that cannot be written with them.
+
+Functions defined in this package are serialised by value, so Python workers
+do not need the package installed or on their path; user functions from other
+modules must be importable on the workers (e.g. shipped with ``--py-files``).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import lakeworks
+
+cloudpickle.register_pickle_by_value(lakeworks)
+
 
 def map_values(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
     """Wrap a Series -> Series function as a vectorised column function."""
@@ -41,6 +51,29 @@ def flat_map(df: DataFrame, handler: type, return_type: str, args: Sequence[str]
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: str) -> DataFrame:
-    """Run ``fn`` once per group; every group must fit in one task's memory."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+               schema: str, rows_per_call: int | None = None) -> DataFrame:
+    """Run ``fn`` once per group; every group must fit in one task's memory.
+
+    With ``rows_per_call`` many small groups are handled per Python call: groups
+    are hashed into buckets of about that many rows (bucket count derived from
+    the row count) and ``fn`` is applied to each group of a bucket with pandas,
+    which avoids a JVM-Python round trip per group.
+    """
+    if not rows_per_call:
+        return df.groupBy(*keys).applyInPandas(fn, schema)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(df.count() / rows_per_call))
+    key_list = list(keys)
+
+    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.drop(columns=["_bucket"])
+        parts = [fn(group) for _, group in pdf.groupby(key_list, sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_names(schema))
+
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key_list), F.lit(buckets)))
+    return bucketed.groupBy("_bucket").applyInPandas(per_bucket, schema)
+
+
+def _names(schema: str) -> list[str]:
+    from pyspark.sql.types import StructType
+    return StructType.fromDDL(schema).fieldNames()

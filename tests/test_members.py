@@ -96,3 +96,17 @@ def test_user_functions_match_builtin_expressions(spark, sf001):
         F.when(bal < 0, "negative").when(bal < 1000, "low").when(bal.isNotNull(), "high").alias("b"))
     want = {r.member_id: (r.d, r.t, r.b) for r in want_df.collect()}
     assert got == want
+
+
+def test_bucketed_group_calls_match_plain_groups(spark):
+    import pandas as pd
+
+    from lakeworks.operators.extension import map_groups
+
+    def summary(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [group["k"].iloc[0]], "n": [len(group)], "s": [int(group["v"].sum())]})
+
+    df = spark.range(3000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
+    plain = map_groups(df, ["k"], summary, "k long, n long, s long")
+    batched = map_groups(df, ["k"], summary, "k long, n long, s long", rows_per_call=100)
+    assert sorted(plain.collect()) == sorted(batched.collect())
