@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.session import shared_root
+
 BROADCAST_ROWS = 1_000_000  # largest side, in rows, that is shipped whole to every task
 
 
@@ -15,6 +17,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     A larger side is returned unmarked, so the planner falls back to a shuffle
     join (with adaptive skew-join splitting of hot keys).
     """
+    shared_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
     if saved.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(saved)
