@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.session import made_here, replace_mode
@@ -151,8 +151,6 @@ def quarantine(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]
     A row is set aside when a key column is NULL (``null_key``) or its key tuple
     occurs in more than one distinct row (``conflicting_key``).
     """
-    from pyspark.sql import Window
-
     rows = df.distinct()
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*key))
     tagged = rows.withColumn("_n", per_key).withColumn(
