@@ -9,10 +9,11 @@ independently.
 Only repeated values need their copies numbered.  A first pass counts 128-bit
 row hashes (a shuffle of 16-byte keys with map-side partial counts) and keeps
 the hashes seen twice or more; that set is broadcast when a size check allows.
-Rows of values seen once are then decided locally as copy 1, without a
-shuffle; the few repeated values are grouped by their actual content and their
-copies enumerated, with very frequent values split into chunks spread over
-tasks so one hot value never lands in a single task.
+In the second pass a row of a value seen once is decided locally as copy 1 and
+dropped before any shuffle unless kept; only kept single rows and the rows of
+repeated values are grouped by content and have their copies enumerated, with
+very frequent values split into chunks spread over tasks so one hot value
+never lands in a single task.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42,
     repeated = (rows.select(*_row_hashes(cols, seed)).groupBy("_h1", "_h2").count()
                 .filter(F.col("count") >= 2).select("_h1", "_h2", F.lit(True).alias("_rep")))
     tagged = rows.select(*cols, *_row_hashes(cols, seed)).join(small_side(repeated), ["_h1", "_h2"], "left")
-    once = (tagged.filter(F.col("_rep").isNull())
-            .filter(unit_hash(seed, *cols, F.lit(1).cast("long")) < F.lit(fraction)).select(*cols))
-    many = _sample_repeated(tagged.filter(F.col("_rep").isNotNull()).select(*cols), cols, fraction, seed)
-    return once.unionByName(many)
+    # A value seen once is copy 1: it goes on only if copy 1 is kept.  Repeated
+    # values go on whole, so their copies can be counted and numbered.
+    first_kept = unit_hash(seed, *cols, F.lit(1).cast("long")) < F.lit(fraction)
+    candidates = tagged.filter(F.col("_rep").isNotNull() | first_kept).select(*cols)
+    return _sample_repeated(candidates, cols, fraction, seed)

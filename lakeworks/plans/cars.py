@@ -106,16 +106,28 @@ def _split_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return writes.filter(~in_batch), writes.filter(in_batch)
 
 
+def _split_latest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Latest rows of the base part and of the batch, from one aggregation of the log.
+
+    The batch flag is part of the grouping key, so one scan and one shuffle
+    give both tables.
+    """
+    writes = car_writes(spark, tables_dir).withColumn(
+        "_batch", F.pmod(F.col("write_seq"), F.lit(5)) == 0)
+    both = keyed.latest_per_key(writes, [*KEY, "_batch"], "write_seq")
+    return (both.filter(~F.col("_batch")).select(*COLUMNS), both.filter(F.col("_batch")).select(*COLUMNS))
+
+
 def cars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply a batch of car rows to the table: new keys inserted, existing keys overwritten."""
-    base, batch = _split_log(spark, tables_dir)
-    return keyed.upsert(latest_of(base), latest_of(batch), KEY)
+    base, batch = _split_latest(spark, tables_dir)
+    return keyed.upsert(base, batch, KEY)
 
 
 def cars_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set ``turbo`` for the keys of a patch batch; absent keys become new rows."""
-    base, batch = _split_log(spark, tables_dir)
-    return keyed.patch(latest_of(base), latest_of(batch).select(*KEY, "turbo"), KEY, ["turbo"])
+    base, batch = _split_latest(spark, tables_dir)
+    return keyed.patch(base, batch.select(*KEY, "turbo"), KEY, ["turbo"])
 
 
 def cars_delete(spark: SparkSession, tables_dir: str, deletions=None) -> DataFrame:

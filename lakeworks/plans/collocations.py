@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import (adjacent_pairs, positions_with_next, remove_words, tokenize,
                                       word_list)
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.tables import read_delimited, read_lines, read_table, write_delimited
 
 
@@ -43,12 +43,6 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
 
 
-def most_frequent_token(tokens: DataFrame) -> str | None:
-    counts = tokens.select(F.explode("tokens").alias("w")).groupBy("w").count()
-    row = counts.orderBy(F.col("count").desc(), F.col("w").asc()).first()
-    return row["w"] if row else None
-
-
 def bigram_counts(spark: SparkSession, tables_dir: str, first_word: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Counts of the adjacent pairs starting with ``first_word`` (no stop-word removal).
@@ -58,22 +52,35 @@ def bigram_counts(spark: SparkSession, tables_dir: str, first_word: str | None =
     """
     tokens = article_texts(spark, tables_dir).select(tokenize(F.col("text")).alias("tokens"))
     if first_word is None:
-        first_word = most_frequent_token(tokens)
-    fw = F.lit(first_word)
-    pairs = (tokens.filter(F.array_contains("tokens", fw))
-             .select(F.explode(F.filter(adjacent_pairs(F.col("tokens")), lambda p: p["w1"] == fw)).alias("p"))
-             .groupBy(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-             .agg(F.count(F.lit(1)).alias("pair_count")))
+        # One tokenising pass gives both the most frequent token and its pairs.
+        pc = position_counts(tokens)
+        row = (pc.groupBy("w1").agg(F.sum("n").alias("c"))
+               .orderBy(F.col("c").desc(), F.col("w1").asc()).first())
+        first_word = row["w1"] if row else None
+        pairs = (pc.filter((F.col("w1") == F.lit(first_word)) & F.col("w2").isNotNull())
+                 .select("w1", "w2", F.col("n").alias("pair_count")))
+    else:
+        fw = F.lit(first_word)
+        pairs = (tokens.filter(F.array_contains("tokens", fw))
+                 .select(F.explode(F.filter(adjacent_pairs(F.col("tokens")), lambda p: p["w1"] == fw)).alias("p"))
+                 .groupBy(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
+                 .agg(F.count(F.lit(1)).alias("pair_count")))
     out_dir = out_dir or job_dir(spark, "bigram_counts")
     write_delimited(pairs.orderBy("w1", "w2"), out_dir)
     return read_delimited(spark, out_dir, "w1 string, w2 string, pair_count bigint").orderBy("w1", "w2")
 
 
 def position_counts(tokens: DataFrame) -> DataFrame:
-    """(w1, w2, n): every token with its successor (w2 NULL for the last token of a line)."""
+    """(w1, w2, n): every token with its successor (w2 NULL for the last token of a line).
+
+    The result is checkpointed to the shared folder: word counts, pair counts
+    and both corpus totals are all read from it, so the texts are tokenised
+    once however many results use them.
+    """
+    shared_root(tokens.sparkSession)
     return (tokens.select(F.explode(positions_with_next(F.col("tokens"))).alias("p"))
             .groupBy(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
 
 
 def bigram_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
