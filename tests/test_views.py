@@ -135,3 +135,14 @@ def test_running_totals_survive_restart(spark, sf001):
     final = run()
     want = {r.domain: r.view for r in sviews.domain_stats(views.views(spark, sf001), limit=100000).collect()}
     assert final == want and partial != final
+
+
+def test_interval_trigger_runs_until_stopped(spark, sf001):
+    out = job_dir(spark, "views_interval")
+    query = sviews.start_views_stream(spark, sf001, out, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = spark.read.parquet(f"{sf001}/view_records.parquet").count()
+    assert spark.read.parquet(f"{out}/table").count() == want
