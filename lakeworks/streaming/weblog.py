@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.session import job_dir
 from lakeworks.sources.weblog import parse_log_lines
@@ -23,6 +24,23 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def start_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
+                       trigger: str = "available_now",
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the counting stream over ``folder``; complete counts go below ``out/table``.
+
+    ``trigger`` is ``"once"``, ``"available_now"`` or an interval; an interval
+    query keeps running until stopped.
+    """
+    stream = daily_counts(parse_log_lines(line_stream(spark, folder, glob, max_files_per_trigger)))
+    return complete_to_table(stream, f"{out}/table", f"{out}/checkpoint", trigger)
+
+
+def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of the latest completed trigger."""
+    return read_complete(spark, f"{out}/table", "date string, visit_n bigint")
+
+
 def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
                      trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the counting stream over ``folder`` into ``out`` and return the counts.
@@ -31,9 +49,10 @@ def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.
     resumes with no line lost or counted twice, however the input is cut into
     micro-batches.
     """
-    stream = daily_counts(parse_log_lines(line_stream(spark, folder, glob, max_files_per_trigger)))
-    run_to_end(complete_to_table(stream, f"{out}/table", f"{out}/checkpoint", trigger))
-    return read_complete(spark, f"{out}/table", "date string, visit_n bigint")
+    if trigger not in ("once", "available_now"):
+        raise ValueError("use start_daily_counts for interval triggers")
+    run_to_end(start_daily_counts(spark, folder, out, glob, trigger, max_files_per_trigger))
+    return read_daily_counts(spark, out)
 
 
 def weblog_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
