@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.operators.sizing import small_side
 from lakeworks.session import made_here, replace_mode
 from lakeworks.sources.tables import spread_key
 
@@ -112,12 +113,20 @@ def delete_keys(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return table.join(keys.select(*key).distinct(), list(key), "left_anti")
 
 
+INLINE_KEYS = 100  # longer key lists are matched with a semi join instead of a filter
+
+
 def lookup(table: DataFrame, key: Sequence[str], values: Sequence[tuple]) -> DataFrame:
     """Rows whose ``key`` columns equal one of the value tuples (an ``IN`` lookup).
 
-    A single-column lookup becomes ``isin``; a composite one an OR of equalities,
-    both of which reach the Parquet scan as pushed filters.
+    Up to :data:`INLINE_KEYS` tuples become an OR of equalities that reaches the
+    Parquet scan as a pushed filter; a longer list becomes a key table joined
+    with a left semi join (broadcast after a size check).
     """
+    if len(values) > INLINE_KEYS:
+        schema = ", ".join(f"`{c}` {table.schema[c].dataType.simpleString()}" for c in key)
+        keys = table.sparkSession.createDataFrame([tuple(v) for v in values], schema).distinct()
+        return table.join(small_side(keys), list(key), "left_semi")
     cond = F.lit(False)
     for v in values:
         term = F.lit(True)

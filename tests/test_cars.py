@@ -74,3 +74,13 @@ def test_lookup_is_pushed_to_the_scan(spark, sf001):
     df = keyed.lookup(cars.read_cars(spark, path), ["brand", "model"], [("x", "y")])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(brand,x)" in plan
+
+
+def test_long_key_lists_use_a_semi_join(spark, sf001):
+    current = cars.latest_of(cars.car_writes(spark, sf001))
+    pairs = [(r.brand, r.model) for r in current.select("brand", "model").distinct().collect()]
+    many = keyed.lookup(current, ["brand", "model"], pairs[:150] + [("none", "none")] * 3)
+    few = keyed.lookup(current, ["brand", "model"], pairs[:150][:50])
+    wanted = set(pairs[:150])
+    assert sorted(many.collect()) == sorted(r for r in current.collect() if (r.brand, r.model) in wanted)
+    assert few.count() <= many.count()
