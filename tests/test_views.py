@@ -146,3 +146,30 @@ def test_interval_trigger_runs_until_stopped(spark, sf001):
         query.stop()
     want = spark.read.parquet(f"{sf001}/view_records.parquet").count()
     assert spark.read.parquet(f"{out}/table").count() == want
+
+
+def test_watermark_drops_exactly_the_late_record(spark):
+    # Made-up page-view records in three files read one per micro-batch: views at
+    # t = 100..110 s, then on-time views at t = 112, 113, then one view far behind
+    # the watermark (t = 5) next to an on-time one (t = 111).  Spark drops a record
+    # older than the watermark of the previous batch, so the t = 5 view must go.
+    import datetime as dt
+
+    def record(offset, t, host):
+        value = f"{t}\tu{offset}\thttp://{host}/p\tt\tua".encode()
+        return ("page_views", 0, offset, dt.datetime(2026, 3, 2), 0, None, value)
+
+    folder = job_dir(spark, "made_up_topic")
+    schema = "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+    files = [[record(i, 100 + i, "a.ru") for i in range(11)],
+             [record(12, 112, "a.ru"), record(13, 113, "a.ru")],
+             [record(20, 5, "late.ru"), record(21, 111, "b.com")]]
+    for name, rows in zip("abc", files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
+    out = sviews.zone_views_watermarked(spark, folder, delay="2 seconds")
+    rows = {(int(r.window_start.timestamp()), r.zone): r.view for r in out.collect()}
+    assert (4, "ru") not in rows and (5, "ru") not in rows
+    # Windows [s, s+2) that closed before the input ended hold their exact counts.
+    assert rows[(100, "ru")] == 2 and rows[(99, "ru")] == 1 and rows[(105, "ru")] == 2
+    # The window holding t = 111 ends after the final watermark, so it is not emitted yet.
+    assert (110, "not ru") not in rows
