@@ -155,8 +155,8 @@ def airfields_in_region(spark: SparkSession, tables_dir: str, country: str = "RU
     if region is None:
         region = most_common(read_prepared(spark, table).filter(F.col("iso_country") == country),
                              "iso_region")
-    rows = read_prepared(spark, table).filter(
-        (F.col("iso_country") == F.lit(country)) & (F.col("iso_region") == F.lit(region)))
+    rows = keyed.read_keyed_partition(spark, table, PREPARED_SCHEMA,
+                                      {"iso_country": country, "iso_region": region})
     return rows.select(*LOOKUP_COLUMNS).orderBy("ident")
 
 

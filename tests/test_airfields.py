@@ -85,3 +85,13 @@ def test_quarantine_reasons(spark):
     assert sorted((r.k1, r.reason) for r in aside.collect()) == [
         ("a", "conflicting_key"), ("a", "conflicting_key"), ("b", "null_key")]
     assert sorted((r.k1, r.k2) for r in clean.collect()) == [("a", "x"), ("c", "z")]
+
+
+def test_direct_folder_read_equals_filtered_read(spark, sf001):
+    table = af.store_prepared(spark, sf001)
+    direct = keyed.read_keyed_partition(spark, table, af.PREPARED_SCHEMA, {"iso_country": "US", "iso_region": "US-14"})
+    filtered = af.read_prepared(spark, table).filter("iso_country = 'US' AND iso_region = 'US-14'")
+    assert sorted(direct.collect()) == sorted(filtered.collect()) and direct.count() > 0
+    odd = keyed.read_keyed_partition(spark, table, af.PREPARED_SCHEMA, {"iso_country": "US", "iso_region": "US/14"})
+    absent = keyed.read_keyed_partition(spark, table, af.PREPARED_SCHEMA, {"iso_country": "US", "iso_region": "XX-0"})
+    assert odd.count() == 0 and absent.count() == 0
