@@ -153,8 +153,8 @@ def airfields_in_region(spark: SparkSession, tables_dir: str, country: str = "RU
     """Prepared airfields of one (country, region), read from that folder only."""
     table = store_prepared(spark, tables_dir)
     if region is None:
-        region = most_common(read_prepared(spark, table).filter(F.col("iso_country") == country),
-                             "iso_region")
+        country_rows = keyed.read_keyed_partition(spark, table, PREPARED_SCHEMA, {"iso_country": country})
+        region = most_common(country_rows, "iso_region")
     rows = keyed.read_keyed_partition(spark, table, PREPARED_SCHEMA,
                                       {"iso_country": country, "iso_region": region})
     return rows.select(*LOOKUP_COLUMNS).orderBy("ident")
