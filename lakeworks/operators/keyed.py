@@ -11,16 +11,14 @@ table path with an overwrite.
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeworks.operators.sizing import small_side
 from lakeworks.session import made_here, replace_mode
-from lakeworks.sources.tables import spread_key
+from lakeworks.sources.tables import read_partition, spread_key
 
 log = logging.getLogger(__name__)
 
@@ -215,29 +213,9 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-_PLAIN_FOLDER_VALUE = re.compile(r"^[A-Za-z0-9 _.,+@~!$&()<>|-]+$")
-
-
 def read_keyed_partition(spark: SparkSession, path: str, schema, values: dict) -> DataFrame:
-    """Rows of one partition-folder value of a keyed table written with ``folders=True``.
-
-    When every value is plain text the folder is read directly (with the table
-    as ``basePath``, so the partition columns are still filled in), which lists
-    only that folder instead of every folder of the table; otherwise the whole
-    table is read with a partition filter, which Spark prunes to the folder.
-    """
-    cond = F.lit(True)
-    for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    plain = all(isinstance(v, str) and _PLAIN_FOLDER_VALUE.match(v) for v in values.values())
-    if not plain:
-        return read_keyed(spark, path, schema).filter(cond)
-    folder = "/".join(f"{c}={v}" for c, v in values.items())
-    try:
-        direct = spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{folder}")
-    except AnalysisException:
-        return read_keyed(spark, path, schema).filter(cond)
-    return direct.filter(cond)
+    """Rows of one partition-folder value of a keyed table written with ``folders=True``."""
+    return read_partition(spark, path, schema, values)
 
 
 def truncate_table(spark: SparkSession, table: str) -> DataFrame:

@@ -6,8 +6,10 @@ for a schema-inference pass over its input.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -90,3 +92,30 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+_PLAIN_FOLDER_VALUE = re.compile(r"^[A-Za-z0-9 _.,+@~!$&()<>|-]+$")
+
+
+def read_partition(spark: SparkSession, path: str, schema, values: dict) -> DataFrame:
+    """Rows of one partition-folder value of a table partitioned into folders.
+
+    When every value is plain text the folder is read directly (with the table
+    as ``basePath``, so the partition columns are still filled in), which lists
+    only that folder instead of every folder of the table; otherwise, or when
+    the folder does not exist, the whole table is read with a partition filter,
+    which Spark prunes to the matching folders.
+    """
+    cond = F.lit(True)
+    for c, v in values.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    whole = spark.read.schema(schema).parquet
+    plain = all(isinstance(v, str) and _PLAIN_FOLDER_VALUE.match(v) for v in values.values())
+    if not plain:
+        return whole(path).filter(cond)
+    folder = "/".join(f"{c}={v}" for c, v in values.items())
+    try:
+        direct = spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{folder}")
+    except AnalysisException:
+        return whole(path).filter(cond)
+    return direct.filter(cond)

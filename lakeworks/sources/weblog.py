@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.session import replace_mode
-from lakeworks.sources.tables import write_partitioned
+from lakeworks.sources.tables import read_partition, write_partitioned
 
 # A field is a run of characters other than space, tab, CR, LF, FF and VT.
 _FIELD = r"[^ \t\r\n\f\x0B]*"
@@ -80,10 +80,9 @@ def read_log_table(spark: SparkSession, path: str, day: str | None = None) -> Da
 
     With ``day`` only that partition folder is listed and read.
     """
-    df = spark.read.schema(LOG_SCHEMA).parquet(path)
     if day is not None:
-        df = df.filter(F.col("date") == F.lit(day))
-    return df.select(*LOG_COLUMNS)
+        return read_partition(spark, path, LOG_SCHEMA, {"date": day}).select(*LOG_COLUMNS)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
 
 
 def register_tsv_table(spark: SparkSession, name: str, schema_ddl: str, location: str) -> DataFrame:
