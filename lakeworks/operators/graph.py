@@ -13,7 +13,8 @@ terminate.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,75 +59,123 @@ def two_hop(edges: DataFrame, sources: Sequence[int]) -> DataFrame:
             .groupBy("source", "endpoint").agg(F.count(F.lit(1)).alias("walks")))
 
 
-def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int | None = None,
-               max_hops: int | None = None) -> tuple[list[DataFrame], int | None]:
-    """Breadth-first search from ``source`` over (src, dst) edges.
+@contextmanager
+def _bucketed_edges(spark: SparkSession, edges: DataFrame) -> Iterator[DataFrame]:
+    """The (src, dst) edges stored once as a table bucketed by ``src`` in the shared folder.
 
-    Returns the checkpointed frontier of every level (level i holds the
-    vertices first reached after i hops) and, with a ``target``, its distance
-    (None if unreachable).  ``max_hops`` only bounds the work; when it is hit
-    before the frontier empties a ``RuntimeError`` is raised rather than
-    reporting vertices as unreachable.
+    One task per bucket writes one file.  The table is external, so dropping it
+    afterwards only removes the catalog entry.
     """
-    shared_root(spark)
     name = f"lakeworks_edges_{uuid.uuid4().hex[:12]}"
     buckets = spark.sparkContext.defaultParallelism
-    # One task per bucket writes one file; the table is external, so dropping it
-    # below only removes the catalog entry.
     (edges.select("src", "dst").repartition(buckets, "src").write.bucketBy(buckets, "src")
      .sortBy("src").option("path", job_dir(spark, "bfs_edges")).saveAsTable(name))
     try:
-        return _search(spark, spark.table(name), source, target, max_hops)
+        yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _search(spark: SparkSession, graph: DataFrame, source: int, target: int | None,
-            max_hops: int | None) -> tuple[list[DataFrame], int | None]:
-    start = spark.createDataFrame([(int(source),)], "vertex bigint")
-    levels = [start]
+def _start(spark: SparkSession, vertex: int) -> DataFrame:
+    return spark.createDataFrame([(int(vertex),)], "vertex bigint")
+
+
+def _union(levels: Sequence[DataFrame], with_level: bool = False) -> DataFrame:
+    out = None
+    for i, level in enumerate(levels):
+        part = level.select("vertex", F.lit(i).cast("int").alias("level")) if with_level else level
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _expand(graph: DataFrame, levels: list[DataFrame], hop: int, target: int | None = None):
+    """One hop: vertices one edge from the last level and not seen in any level.
+
+    The new level is checkpointed; its size and whether it holds ``target`` are
+    observed while the checkpoint is written, so the hop runs one job.
+    Returns (new level, size, target found).
+    """
+    frontier = levels[-1]
+    reached = frontier.join(graph, frontier["vertex"] == graph["src"]).select(
+        graph["dst"].alias("vertex")).distinct()
+    stats = Observation(f"bfs_hop_{hop}_{uuid.uuid4().hex[:6]}")
+    hit = F.lit(0) if target is None else F.when(F.col("vertex") == F.lit(target), 1).otherwise(0)
+    new = (reached.join(_union(levels), "vertex", "left_anti")
+           .observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"))
+           .checkpoint(eager=True))
+    metrics = stats.get
+    return new, int(metrics["n"] or 0), metrics["hit"] == 1
+
+
+def _check_hops(hop: int, max_hops: int | None) -> None:
+    if max_hops is not None and hop >= max_hops:
+        raise RuntimeError(f"search stopped after {max_hops} hops with a non-empty frontier")
+
+
+def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int | None = None,
+               max_hops: int | None = None) -> tuple[list[DataFrame], int | None]:
+    """Breadth-first search from ``source`` over (src, dst) edges.
+
+    Returns the checkpointed frontier of every level (level i holds the
+    vertices first reached after i hops) and, with a ``target``, its distance
+    (None if unreachable).  ``max_hops`` only bounds the work; when it is hit
+    before the frontier empties a ``RuntimeError`` is raised rather than
+    reporting vertices as unreachable.
+    """
+    shared_root(spark)
+    levels = [_start(spark, source)]
     if target is not None and target == source:
         return levels, 0
-    frontier = start
-    hop = 0
-    while True:
-        if max_hops is not None and hop >= max_hops:
-            raise RuntimeError(f"search stopped after {max_hops} hops with a non-empty frontier")
-        hop += 1
-        reached = frontier.join(graph, frontier["vertex"] == graph["src"]).select(
-            graph["dst"].alias("vertex")).distinct()
-        seen = levels[0]
-        for level in levels[1:]:
-            seen = seen.unionByName(level)
-        # The frontier size and the target test are observed while the checkpoint
-        # is written, so each hop runs one job.
-        stats = Observation(f"bfs_hop_{hop}")
-        hit = F.lit(0) if target is None else F.when(F.col("vertex") == F.lit(target), 1).otherwise(0)
-        new = (reached.join(seen, "vertex", "left_anti")
-               .observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"))
-               .checkpoint(eager=True))
-        metrics = stats.get
-        if not metrics["n"]:
-            return levels, None
-        levels.append(new)
-        if target is not None and metrics["hit"] == 1:
-            return levels, hop
-        frontier = new
+    with _bucketed_edges(spark, edges) as graph:
+        hop = 0
+        while True:
+            _check_hops(hop, max_hops)
+            hop += 1
+            new, n, found = _expand(graph, levels, hop, target)
+            if n == 0:
+                return levels, None
+            levels.append(new)
+            if found:
+                return levels, hop
 
 
 def bfs_distances(spark: SparkSession, edges: DataFrame, source: int,
                   max_hops: int | None = None) -> DataFrame:
     """(vertex, distance) for every vertex reachable from ``source``, source included at 0."""
     levels, _ = bfs_levels(spark, edges, source, max_hops=max_hops)
-    out = None
-    for i, level in enumerate(levels):
-        part = level.select("vertex", F.lit(i).cast("int").alias("distance"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _union(levels, with_level=True).withColumnRenamed("level", "distance")
 
 
 def hop_distance(spark: SparkSession, edges: DataFrame, source: int, target: int,
                  max_hops: int | None = None) -> int | None:
-    """Least number of edges from ``source`` to ``target``; None when there is no path."""
-    _, distance = bfs_levels(spark, edges, source, target, max_hops)
-    return distance
+    """Least number of edges from ``source`` to ``target``; None when there is no path.
+
+    Bidirectional breadth-first search: levels grow forward from the source
+    over the edges and backward from the target over the reversed edges, always
+    on the side whose last level is smaller, so each side only explores about
+    half the depth.  After every hop the new level is joined with the vertices
+    the other side has seen; the first meeting gives the distance (the smallest
+    sum of the two levels).  A side whose frontier empties without a meeting
+    proves there is no path.  ``max_hops`` bounds the hops of both sides together.
+    """
+    if source == target:
+        return 0
+    shared_root(spark)
+    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    with _bucketed_edges(spark, edges) as fwd, _bucketed_edges(spark, backward) as bwd:
+        sides = [{"graph": fwd, "levels": [_start(spark, source)], "size": 1},
+                 {"graph": bwd, "levels": [_start(spark, target)], "size": 1}]
+        hop = 0
+        while True:
+            _check_hops(hop, max_hops)
+            hop += 1
+            side, other = (sides[0], sides[1]) if sides[0]["size"] <= sides[1]["size"] else (sides[1], sides[0])
+            new, n, _ = _expand(side["graph"], side["levels"], hop)
+            if n == 0:
+                return None
+            depth = len(side["levels"])
+            side["levels"].append(new)
+            side["size"] = n
+            met = new.join(_union(other["levels"], with_level=True), "vertex").agg(F.min("level")).first()[0]
+            if met is not None:
+                return depth + int(met)

@@ -62,3 +62,15 @@ def test_reverse_twice_is_identity(spark, sf001):
     e = graphs.follow_edges(spark, sf001)
     twice = graph.swap_endpoints(graph.swap_endpoints(e, "user_id", "follower_id"), "user_id", "follower_id")
     assert sorted(e.collect()) == sorted(twice.collect())
+
+
+def test_bidirectional_distance_equals_plain_search(spark):
+    import random
+
+    rnd = random.Random(5)
+    pairs = [(rnd.randrange(40), rnd.randrange(40)) for _ in range(70)]
+    edges = spark.createDataFrame(pairs, "user_id long, follower_id long")
+    g = graph.simple_edges(edges, "follower_id", "user_id")
+    for s, t in [(0, 1), (3, 17), (5, 5), (11, 39), (22, 8), (37, 2)]:
+        want = python_bfs(pairs, s).get(t)
+        assert graph.hop_distance(spark, g, s, t) == want, (s, t)
