@@ -88,23 +88,29 @@ def _union(levels: Sequence[DataFrame], with_level: bool = False) -> DataFrame:
     return out
 
 
-def _expand(graph: DataFrame, levels: list[DataFrame], hop: int, target: int | None = None):
+def _expand(graph: DataFrame, levels: list[DataFrame], hop: int, target: int | None = None,
+            other: list[DataFrame] | None = None):
     """One hop: vertices one edge from the last level and not seen in any level.
 
-    The new level is checkpointed; its size and whether it holds ``target`` are
-    observed while the checkpoint is written, so the hop runs one job.
-    Returns (new level, size, target found).
+    The new level is checkpointed; its size, whether it holds ``target`` and the
+    smallest level at which the ``other`` search has seen one of its vertices
+    are observed while the checkpoint is written, so the hop runs one job.
+    Returns (new level, size, target found, smallest meeting level or None).
     """
     frontier = levels[-1]
     reached = frontier.join(graph, frontier["vertex"] == graph["src"]).select(
         graph["dst"].alias("vertex")).distinct()
+    new = reached.join(_union(levels), "vertex", "left_anti")
+    met = F.lit(None).cast("int")
+    if other:
+        new = new.join(_union(other, with_level=True), "vertex", "left")
+        met = F.col("level")
     stats = Observation(f"bfs_hop_{hop}_{uuid.uuid4().hex[:6]}")
     hit = F.lit(0) if target is None else F.when(F.col("vertex") == F.lit(target), 1).otherwise(0)
-    new = (reached.join(_union(levels), "vertex", "left_anti")
-           .observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"))
-           .checkpoint(eager=True))
+    saved = (new.observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"), F.min(met).alias("met"))
+             .select("vertex").checkpoint(eager=True))
     metrics = stats.get
-    return new, int(metrics["n"] or 0), metrics["hit"] == 1
+    return saved, int(metrics["n"] or 0), metrics["hit"] == 1, metrics["met"]
 
 
 def _check_hops(hop: int, max_hops: int | None) -> None:
@@ -131,7 +137,7 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int |
         while True:
             _check_hops(hop, max_hops)
             hop += 1
-            new, n, found = _expand(graph, levels, hop, target)
+            new, n, found, _ = _expand(graph, levels, hop, target)
             if n == 0:
                 return levels, None
             levels.append(new)
@@ -170,12 +176,10 @@ def hop_distance(spark: SparkSession, edges: DataFrame, source: int, target: int
             _check_hops(hop, max_hops)
             hop += 1
             side, other = (sides[0], sides[1]) if sides[0]["size"] <= sides[1]["size"] else (sides[1], sides[0])
-            new, n, _ = _expand(side["graph"], side["levels"], hop)
+            new, n, _, met = _expand(side["graph"], side["levels"], hop, other=other["levels"])
             if n == 0:
                 return None
-            depth = len(side["levels"])
+            if met is not None:
+                return len(side["levels"]) + int(met)
             side["levels"].append(new)
             side["size"] = n
-            met = new.join(_union(other["levels"], with_level=True), "vertex").agg(F.min("level")).first()[0]
-            if met is not None:
-                return depth + int(met)
