@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode letters, Unicode numbers and underscore; everything else separates tokens.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
-MAX_STOP_WORDS = 10_000  # bound on a stop-word list that is inlined into the plan
+MAX_STOP_WORDS = 10_000  # longest word list inlined into the plan; longer lists are joined
 
 
 def tokenize(text: Column) -> Column:
@@ -44,11 +44,3 @@ def positions_with_next(tokens: Column) -> Column:
     n = F.size(tokens)
     return F.zip_with(tokens, F.slice(tokens, 2, F.greatest(n - 1, F.lit(0))),
                       lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))
-
-
-def word_list(words: DataFrame, column: str = "word", limit: int = MAX_STOP_WORDS) -> list[str]:
-    """Collect a small word list (e.g. stop words), refusing one above ``limit`` distinct words."""
-    rows = words.select(column).filter(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"word list has more than {limit} distinct words")
-    return [r[0] for r in rows]

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.text import (adjacent_pairs, positions_with_next, remove_words, tokenize,
-                                      word_list)
+from lakeworks.functions.text import adjacent_pairs, positions_with_next, tokenize
+from lakeworks.operators.tokens import remove_listed_tokens
 from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.tables import read_delimited, read_lines, read_table, write_delimited
 
@@ -26,15 +26,10 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.expr("substring(line, instr(line, '\t') + 1)").alias("text")))
 
 
-def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    return word_list(read_table(spark, tables_dir, "stop_words"))
-
-
 def article_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token list of every article line, stop words removed."""
-    stop = stop_words(spark, tables_dir)
-    return article_texts(spark, tables_dir).select(
-        "article_id", remove_words(tokenize(F.col("text")), stop).alias("tokens"))
+    """Token list of every article line, stop words removed (any size of stop list)."""
+    raw = article_texts(spark, tables_dir).select("article_id", tokenize(F.col("text")).alias("tokens"))
+    return remove_listed_tokens(raw, "tokens", read_table(spark, tables_dir, "stop_words"))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,3 +53,15 @@ def test_empty_corpus_gives_no_rows(spark, tmp_path):
     spark.createDataFrame([("no tab here",)], "line string").write.parquet(str(tmp_path / "article_lines.parquet"))
     spark.createDataFrame([("na",)], "word string").write.parquet(str(tmp_path / "stop_words.parquet"))
     assert co.npmi_collocations(spark, str(tmp_path)).count() == 0
+
+
+def test_joined_stop_word_removal_equals_inline(spark, odd):
+    from lakeworks.operators.tokens import remove_listed_tokens
+
+    raw = co.article_texts(spark, odd).select("article_id", tokenize(F.col("text")).alias("tokens"))
+    raw = raw.unionByName(spark.createDataFrame([("x", None), ("y", [])], raw.schema))
+    stop = spark.read.parquet(f"{odd}/stop_words.parquet")
+    inline = remove_listed_tokens(raw, "tokens", stop)
+    joined = remove_listed_tokens(raw, "tokens", stop, inline_limit=0)
+    key = lambda r: (r.article_id, tuple(r.tokens) if r.tokens is not None else None)
+    assert sorted(map(key, inline.collect()), key=str) == sorted(map(key, joined.collect()), key=str)
