@@ -11,6 +11,7 @@ table path with an overwrite.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -184,7 +185,7 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     """
     key_cols = [F.col(c) for c in partition_key]
     clustering_names = [c for c in df.columns if c not in partition_key]
-    obs = Observation("keyed_write")
+    obs = Observation(f"keyed_write_{uuid.uuid4().hex[:8]}")
     if refuse_null_keys:
         bad = _key_null(partition_key)
         observed = df.observe(obs, F.count(F.lit(1)).alias("seen"),
