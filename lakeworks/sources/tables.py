@@ -60,7 +60,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
     """Read text lines written by :func:`write_delimited` back into typed columns."""
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     parts = F.split(F.col("value"), sep, -1)
-    cols = [F.get(parts, i).cast(field.dataType).alias(field.name)
+    cols = [F.get(parts, i).try_cast(field.dataType).alias(field.name)
             for i, field in enumerate(struct.fields)]
     return spark.read.text(path).select(*cols)
 
@@ -80,12 +80,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       dynamic: bool = False) -> None:
     """Write ``df`` as Parquet with one folder per value of ``partition_cols``.
 
-    For few-valued partition columns (days, countries): a ``rebalance`` on them
-    sends each folder's rows to one task, so a folder gets few files; adaptive
-    execution sizes the tasks from the data and splits a dominant value over
-    several tasks (and files), with no sampling pass.  An
-    existing folder is replaced only if this run created it.  With
-    ``dynamic=True`` only the partitions present in ``df`` are replaced.
+    Meant for few-valued partition columns (days, countries): a ``rebalance``
+    on them sends each folder's rows to one task, so a folder gets few files;
+    adaptive execution sizes the tasks from the data and splits a dominant
+    value over several tasks (and files), with no sampling pass.  An existing
+    folder is replaced only if this run created it.  With ``dynamic=True``
+    only the partitions present in ``df`` are replaced.
     """
     laid_out = df.hint("rebalance", *partition_cols)
     writer = laid_out.write.mode(replace_mode(path)).partitionBy(*partition_cols)
