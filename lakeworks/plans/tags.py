@@ -28,8 +28,19 @@ def tag_year_counts_of(posts: DataFrame) -> DataFrame:
             .groupBy("year", "tag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed posts of the lines that can carry tags.
+
+    An attribute name cannot be written with entity references, so a line
+    without the literal text ``Tags`` has no tags; those lines (answers, about
+    half of a dump) skip the XML parse.
+    """
+    lines = read_lines(spark, tables_dir, "post_lines")
+    return parse_post_lines(lines.filter(F.col("line").contains("Tags")))
+
+
 def tag_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tag_year_counts_of(post_xml_parse(spark, tables_dir))
+    return tag_year_counts_of(tagged_posts(spark, tables_dir))
 
 
 def top_tags_of(posts: DataFrame, years: Sequence[str | int] = (2010, 2016), k: int = 10) -> DataFrame:
@@ -45,7 +56,7 @@ def top_tags_by_year(spark: SparkSession, tables_dir: str, years: Sequence[str |
                      k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Top tags per year, written as ``year TAB tag TAB count`` lines and read back."""
     out_dir = out_dir or job_dir(spark, "top_tags_by_year")
-    result = top_tags_of(post_xml_parse(spark, tables_dir), years, k)
+    result = top_tags_of(tagged_posts(spark, tables_dir), years, k)
     write_delimited(result.orderBy("year", F.col("count").desc(), "tag").coalesce(1), out_dir)
     return read_delimited(spark, out_dir, TAG_COUNT_SCHEMA)
 
