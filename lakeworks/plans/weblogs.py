@@ -103,12 +103,13 @@ def weblog_trailing_size_mean(spark: SparkSession, tables_dir: str, hours: int =
     logs = parsed_logs(spark, tables_dir, keep_raw_date=True)
     hit_time = F.try_to_timestamp(F.concat(F.col("raw_date"), F.lit("+0000")),
                                   F.lit("yyyyMMddHHmmssZ"))
+    # Only (ip, second, size) travel; hit_time is rebuilt from the second after the
+    # join, so both uses of the rows share one shuffle.
     kept = (logs.filter(F.col("ip").isNotNull() & F.col("raw_date").rlike("^[0-9]{14}$"))
-            .withColumn("hit_time", hit_time)
-            .filter(F.col("hit_time").isNotNull())
-            .withColumn("_epoch", F.unix_seconds("hit_time")))
+            .select("ip", "page_size", F.unix_seconds(hit_time).alias("_epoch"))
+            .filter(F.col("_epoch").isNotNull()))
     out = trailing_mean(kept, "ip", "_epoch", "page_size", hours * 3600, "mean_size_3h")
-    return out.select("ip", "hit_time", "page_size", "mean_size_3h")
+    return out.select("ip", F.timestamp_seconds("_epoch").alias("hit_time"), "page_size", "mean_size_3h")
 
 
 def weblog_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
