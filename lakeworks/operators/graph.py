@@ -50,13 +50,20 @@ def degree_counts(edges: DataFrame) -> DataFrame:
 
 def two_hop(edges: DataFrame, sources: Sequence[int]) -> DataFrame:
     """(source, endpoint, walks): endpoints two edges from a source, not stepping back to it;
-    ``walks`` is the number of distinct middle vertices."""
-    first = edges.filter(F.col("src").isin(list(sources))).select(
-        F.col("src").alias("source"), F.col("dst").alias("middle"))
-    second = first.join(edges.withColumnRenamed("src", "middle"), "middle").select(
-        "source", F.col("dst").alias("endpoint"), "middle")
-    return (second.filter(F.col("endpoint") != F.col("source"))
-            .groupBy("source", "endpoint").agg(F.count(F.lit(1)).alias("walks")))
+    ``walks`` is the number of distinct middle vertices.
+
+    ``edges`` are (src, dst) pairs and may hold repeats and self-loops; they are
+    ignored.  Only the small intermediate results are de-duplicated, so the
+    edge table itself is probed by the join (broadcast of the first hop when it
+    is small) and never shuffled whole.
+    """
+    loops_dropped = edges.filter(F.col("src") != F.col("dst"))
+    first = (loops_dropped.filter(F.col("src").isin(list(sources)))
+             .select(F.col("src").alias("source"), F.col("dst").alias("middle")).distinct())
+    second = first.join(loops_dropped.withColumnRenamed("src", "middle"), "middle").select(
+        "source", "middle", F.col("dst").alias("endpoint"))
+    walks = second.filter(F.col("endpoint") != F.col("source")).distinct()
+    return walks.groupBy("source", "endpoint").agg(F.count(F.lit(1)).alias("walks"))
 
 
 @contextmanager

@@ -35,7 +35,10 @@ def follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_hop_walks(spark: SparkSession, tables_dir: str, sources: Sequence[int] = (12, 34)) -> DataFrame:
-    return graph.two_hop(follow_graph(spark, tables_dir), sources)
+    """Accounts two follow hops from each source (not back to it), with the number of middle accounts."""
+    edges = follow_edges(spark, tables_dir).select(
+        F.col("follower_id").alias("src"), F.col("user_id").alias("dst"))
+    return graph.two_hop(edges, sources)
 
 
 def hop_distances_from_source(spark: SparkSession, tables_dir: str, source: int = 12) -> DataFrame:
