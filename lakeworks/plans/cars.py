@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import keyed
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -109,13 +109,24 @@ def _split_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 def _split_latest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Latest rows of the base part and of the batch, from one aggregation of the log.
 
-    The batch flag is part of the grouping key, so one scan and one shuffle
-    give both tables.
+    Each car key gets its latest base write and its latest batch write as two
+    conditional aggregates.  The aggregate (one row per key, far smaller than
+    the log) is checkpointed once, and both tables (and the batch keys used by
+    the upsert) are read from it, so the log is scanned and shuffled once.
     """
-    writes = car_writes(spark, tables_dir).withColumn(
-        "_batch", F.pmod(F.col("write_seq"), F.lit(5)) == 0)
-    both = keyed.latest_per_key(writes, [*KEY, "_batch"], "write_seq")
-    return (both.filter(~F.col("_batch")).select(*COLUMNS), both.filter(F.col("_batch")).select(*COLUMNS))
+    shared_root(spark)
+    writes, _ = keyed.split_null_keys(car_writes(spark, tables_dir), KEY)
+    in_batch = F.pmod(F.col("write_seq"), F.lit(5)) == 0
+    payload = F.struct("write_seq", "drive_wheel", "turbo")
+    both = writes.groupBy(*KEY).agg(F.max(F.when(~in_batch, payload)).alias("_base"),
+                                    F.max(F.when(in_batch, payload)).alias("_batch")).checkpoint(eager=True)
+
+    def side(name: str) -> DataFrame:
+        return both.filter(F.col(name).isNotNull()).select(
+            *KEY, *[F.col(f"{name}.{c}").alias(c) for c in ("drive_wheel", "turbo", "write_seq")]
+        ).select(*COLUMNS)
+
+    return side("_base"), side("_batch")
 
 
 def cars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
