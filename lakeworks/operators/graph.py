@@ -174,8 +174,9 @@ def hop_distance(spark: SparkSession, edges: DataFrame, source: int, target: int
     if source == target:
         return 0
     shared_root(spark)
-    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    with _bucketed_edges(spark, edges) as fwd, _bucketed_edges(spark, backward) as bwd:
+    # The backward table is written from the stored forward one, not from the input again.
+    with _bucketed_edges(spark, edges) as fwd, \
+            _bucketed_edges(spark, fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as bwd:
         sides = [{"graph": fwd, "levels": [_start(spark, source)], "size": 1},
                  {"graph": bwd, "levels": [_start(spark, target)], "size": 1}]
         hop = 0

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.sizing import small_side
-from lakeworks.session import made_here, replace_mode
+from lakeworks.session import made_here, replace_mode, shared_root
 from lakeworks.sources.tables import read_partition, spread_key
 
 log = logging.getLogger(__name__)
@@ -155,17 +155,22 @@ def key_audit(df: DataFrame, key: Sequence[str]) -> DataFrame:
             .select(*key, "n_rows", "n_distinct", problem.alias("problem")))
 
 
-def quarantine(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def quarantine(df: DataFrame, key: Sequence[str], materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split distinct rows into (clean, set aside with ``reason``).
 
     A row is set aside when a key column is NULL (``null_key``) or its key tuple
-    occurs in more than one distinct row (``conflicting_key``).
+    occurs in more than one distinct row (``conflicting_key``).  With
+    ``materialize`` the tagged rows are checkpointed once, so writing both
+    parts reads the input once.
     """
     rows = df.distinct()
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*key))
     tagged = rows.withColumn("_n", per_key).withColumn(
         "reason", F.when(_key_null(key), F.lit("null_key"))
         .when(F.col("_n") > 1, F.lit("conflicting_key")))
+    if materialize:
+        shared_root(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     clean = tagged.filter(F.col("reason").isNull()).drop("_n", "reason")
     aside = tagged.filter(F.col("reason").isNotNull()).drop("_n")
     return clean, aside

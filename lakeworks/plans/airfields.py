@@ -120,9 +120,9 @@ def with_coordinates(rows: DataFrame) -> DataFrame:
     return rows.withColumn("longitude", lon).withColumn("latitude", lat)
 
 
-def prepare(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare(rows: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(prepared rows, rows set aside with a reason) from the raw register."""
-    clean, aside = keyed.quarantine(rows, KEY)
+    clean, aside = keyed.quarantine(rows, KEY, materialize)
     return with_coordinates(clean).select(*PREPARED_COLUMNS), aside
 
 
@@ -132,7 +132,7 @@ def store_prepared(spark: SparkSession, tables_dir: str, path: str | None = None
     Rows set aside are written next to it under ``quarantine``.
     """
     path = path or job_dir(spark, "airports")
-    prepared, aside = prepare(airfields(spark, tables_dir))
+    prepared, aside = prepare(airfields(spark, tables_dir), materialize=True)
     keyed.write_keyed(prepared, f"{path}/table", ["iso_country", "iso_region"], [F.col("ident")],
                       folders=True)
     aside.write.mode(replace_mode(path)).parquet(f"{path}/quarantine")
