@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import job_dir, shared_root
 
-VERTEX_SCHEMA = "vertex bigint, distance int"
-
 
 def swap_endpoints(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Every edge with its two endpoints swapped (no symmetrising); applying it twice is the identity."""
@@ -52,8 +50,8 @@ def two_hop(edges: DataFrame, sources: Sequence[int]) -> DataFrame:
     """(source, endpoint, walks): endpoints two edges from a source, not stepping back to it;
     ``walks`` is the number of distinct middle vertices.
 
-    ``edges`` are (src, dst) pairs and may hold repeats and self-loops; they are
-    ignored.  Only the small intermediate results are de-duplicated, so the
+    ``edges`` are (src, dst) pairs; repeated edges count once and self-loops
+    are ignored.  Only the small intermediate results are de-duplicated, so the
     edge table itself is probed by the join (broadcast of the first hop when it
     is small) and never shuffled whole.
     """
