@@ -58,3 +58,12 @@ def test_foreign_paths_are_never_replaced(spark, sf001, tmp_path):
     keyed.write_keyed(rows, own, cars.PARTITION_KEY)
     keyed.write_keyed(rows, own, cars.PARTITION_KEY)
     assert keyed.truncate_table(spark, own).count() == 0
+
+
+def test_no_pair_enumeration_or_hot_key_window(spark, sf001):
+    totals = plan_of(airfields.airfield_country_totals(spark, sf001))
+    assert "Window" not in totals
+    for df in [airfields.country_type_grid(spark, sf001), airfields.points_within_box(spark, sf001),
+               airfields.nearby_airfield_pairs(spark, sf001)]:
+        plan = plan_of(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
