@@ -21,6 +21,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_table_path(tables_dir: str, name: str) -> str:
+    """A path pattern for reading a table as a file stream.
+
+    A file stream cannot be pointed at a single file; this glob matches the
+    table whether it is stored as one Parquet file or as a folder of files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | str | None = None) -> DataFrame:
     """Read one Parquet table of a table folder, optionally with an explicit schema."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.session import job_dir
+from lakeworks.sources.tables import stream_table_path
 from lakeworks.sources.weblog import parse_log_lines
 from lakeworks.streaming.sinks import complete_to_table, read_complete, run_to_end
 
@@ -16,15 +17,19 @@ def daily_counts(logs: DataFrame) -> DataFrame:
     return logs.groupBy("date").agg(F.count("ip").alias("visit_n"))
 
 
-def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
+def line_stream(spark: SparkSession, folder: str, glob: str | None = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema("line string").option("pathGlobFilter", glob)
+    """Line files read as a stream: the ``glob`` files of ``folder``, or with
+    ``glob=None`` a path pattern such as a table's stream path."""
+    reader = spark.readStream.schema("line string")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def start_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
+def start_daily_counts(spark: SparkSession, folder: str, out: str, glob: str | None = "*.parquet",
                        trigger: str = "available_now",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the counting stream over ``folder``; complete counts go below ``out/table``.
@@ -41,7 +46,7 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_complete(spark, f"{out}/table", "date string, visit_n bigint")
 
 
-def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
+def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str | None = "*.parquet",
                      trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the counting stream over ``folder`` into ``out`` and return the counts.
 
@@ -57,5 +62,5 @@ def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str = "*.
 
 def weblog_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day hit counts of the whole log, computed by a stream over the line table."""
-    return run_daily_counts(spark, tables_dir, job_dir(spark, "weblog_daily_counts"),
-                            glob="weblog_lines.parquet")
+    return run_daily_counts(spark, stream_table_path(tables_dir, "weblog_lines"),
+                            job_dir(spark, "weblog_daily_counts"), glob=None)
