@@ -17,7 +17,7 @@ _STREAM_JOBS = {
 _NOT_JOBS = {"parsed_logs", "airfields", "car_writes", "films", "ratings", "cleaned", "members", "views",
              "follow_edges", "follow_graph", "article_texts", "genre_ratings",
              "film_stats", "located", "read_prepared", "read_cars", "store", "store_by_genre",
-             "store_prepared", "load_log_table", "stop_words", "browser_by_sex"}
+             "store_prepared", "load_log_table", "stop_words", "browser_by_sex", "tagged_posts", "records"}
 
 
 def _collect() -> dict:
