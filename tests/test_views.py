@@ -18,6 +18,7 @@ def con(sf001):
 @pytest.mark.parametrize("name,sql", [("domain_unique_users_exact", views.DOMAIN_USERS_EXACT_SQL),
                                       ("host_hourly_views", views.HOST_HOURLY_SQL),
                                       ("host_hourly_unique_users", views.HOST_HOURLY_USERS_SQL),
+                                      ("views_per_minute_trailing_mean", views.VIEWS_PER_MINUTE_SQL),
                                       ("view_dedup", views.VIEW_DEDUP_SQL),
                                       ("user_view_gaps", views.USER_VIEW_GAPS_SQL)])
 def test_batch_jobs(spark, sf001, con, name, sql):
