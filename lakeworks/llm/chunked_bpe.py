@@ -45,8 +45,8 @@ class ChunkEncoder:
     """Token ids and token strings of texts, as bytes joined by single spaces."""
 
     def __init__(self, spec: str):
-        render = lambda e: (" ".join(map(str, e.ids)) + "\0" + " ".join(e.tokens)).encode() if e.ids else b""
-        self.words = WordEncoder(spec, render, b"\1", max_words=250_000)
+        render = lambda ids, tokens: (" ".join(map(str, ids)) + "\0" + " ".join(tokens)).encode() if ids else b""
+        self.words = WordEncoder(spec, render, b"\1", max_words=300_000)
         self.known: dict[bytes, tuple] = {}
         self.seen = np.zeros(1 << 22, np.bool_)  # chunks met before; only those are worth keeping
 

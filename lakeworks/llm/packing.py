@@ -10,10 +10,10 @@ only ever holds a fixed number of items, however many documents there are.
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_i
 
     def cut(rows):
         encoder = worker_cache("id_words", lambda: WordEncoder(
-            spec.value, lambda e: np.array(e.ids, "<u4").tobytes(), b""))
+            spec.value, lambda ids, _: struct.pack(f"<{len(ids)}I", *ids), b""))
         for doc_id, text in rows:
             held, piece, width = b"", 0, 4 * length
             for slab in slabs(text or b""):

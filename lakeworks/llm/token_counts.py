@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.rows import map_rows, worker_cache
+from lakeworks.llm.wordpieces import byte_letters
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,12 +97,13 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         second = worker_cache("count_lengths", dict)
         split = regex.compile(PRE_TOKENS)
         whole = regex.compile("|".join([UNSETTLED, *map(regex.escape, specials)]))
-        encode = lambda texts: [len(e) for e in coder.encode_batch(texts, add_special_tokens=False)]
+        model, letters = coder.model, byte_letters()
+        length = lambda token: len(model.tokenize(token.encode().decode("latin-1").translate(letters)))
         for doc_id, text in rows:
             text = text or ""
             size = len(text.encode())
             if whole.search(text):
-                yield doc_id, size, encode([text])[0]
+                yield doc_id, size, len(coder.encode(text, add_special_tokens=False))
                 continue
             total = 0
             for part in parts(text):
@@ -113,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                     if len(second) + len(missing) > CACHED:
                         second.clear()
                         missing = list(set(rest))
-                    fresh = dict(zip(missing, encode(missing)))
+                    fresh = {t: length(t) for t in missing}
                     second.update((t, n) for t, n in fresh.items() if len(t) <= LONGEST_CACHED)
                     total += sum(second[t] if t in second else fresh[t] for t in rest)
                     total += sum(filter(None, found))
