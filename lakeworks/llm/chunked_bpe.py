@@ -9,8 +9,6 @@ over as many chunks as it takes to reach white space, where both encodings agree
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,26 +93,18 @@ class ChunkEncoder:
         yield self._render(b"".join(open_word).split())
 
 
-def encode_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens`` and SHA-256 of the ids and of the decoded text.
+def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Per row: ``doc_id``, ``ids`` (decimal token ids joined by spaces) and ``decoded``, the text they decode to.
 
     A NULL text counts as empty; other columns are ignored and repeated rows are kept.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def digest(rows):
+    def encode(rows):
         encoder = worker_cache("chunk_encoder", lambda: ChunkEncoder(spec.value))
         for doc_id, text in rows:
-            ids, decoded, n = hashlib.sha256(), hashlib.sha256(), 0
-            for more_ids, more_text in encoder.encode(text or b""):
-                if more_ids:
-                    if n:
-                        ids.update(b" ")
-                        decoded.update(b" ")
-                    ids.update(more_ids)
-                    decoded.update(more_text)
-                    n += more_ids.count(b" ") + 1
-            yield doc_id, n, ids.hexdigest(), decoded.hexdigest()
-
-    return map_rows(docs.select("doc_id", F.col("text").cast("binary")), digest,
-                    "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+            runs = [run for run in encoder.encode(text or b"") if run[0]]
+            yield doc_id, b" ".join(r[0] for r in runs).decode(), b" ".join(r[1] for r in runs).decode()
+
+    return map_rows(docs.select("doc_id", F.col("text").cast("binary")), encode,
+                    "doc_id bigint, ids string, decoded string")

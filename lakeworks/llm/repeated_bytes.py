@@ -16,34 +16,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.rows import batch_rows, map_rows
+from lakeworks.llm.names import emit, name_of
+from lakeworks.llm.rows import map_rows
 from lakeworks.llm.storage import stored
 
 NEIGHBOURS = 128  # positions of which at least one is sampled
 _NAMED = 81
 _PART = 1 << 20
-_ODD = [np.uint64(v) for v in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-
-
-def _name(*parts: np.ndarray) -> np.ndarray:
-    """One 64-bit name for each tuple of names."""
-    total = np.zeros(len(parts[0]), np.uint64)
-    for i, part in enumerate(parts):
-        total += part
-        total *= _ODD[i % 3]
-        total ^= total >> np.uint64(29)
-    return total
-
 
 def _names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the 9 and of the 81 bytes from every position on."""
     names, short = data.astype(np.uint64) + np.uint64(1), None
     for step in (1, 3, 9, 27):
-        names = _name(names[:-2 * step], names[step:-step], names[2 * step:])
+        names = name_of(names[:-2 * step], names[step:-step], names[2 * step:])
         short = names if step == 3 else short
     return short, names
 
@@ -69,7 +57,7 @@ class _Part:
     def strings(self, at: np.ndarray) -> np.ndarray:
         """Names of the strings of ``length`` bytes from the given positions on."""
         steps = [*range(0, self.length - _NAMED, _NAMED), self.length - _NAMED]
-        return _name(*[self.long[at + s] for s in steps])
+        return name_of(*[self.long[at + s] for s in steps])
 
     def samples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per sample: its name and position, and the first and last string it stands for."""
@@ -82,7 +70,7 @@ class _Part:
         high = np.minimum(at - NEIGHBOURS + 1, self.last)
         used = high >= low
         at, low, high = at[used], low[used], high[used]
-        return _name(self.long[at], self.long[at + 49]), at, low, high
+        return name_of(self.long[at], self.long[at + 49]), at, low, high
 
 
 def _parts(data: bytes, length: int) -> Iterator[tuple[_Part, int, int]]:
@@ -100,31 +88,10 @@ def _blocks(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         name, at, low, high = part.samples()
         own = (at >= first) & (at < stop)
         name, low, high = name[own], low[own], high[own]
-        block = _name(part.strings(low), part.strings(high), (high - low).astype(np.uint64))
+        block = name_of(part.strings(low), part.strings(high), (high - low).astype(np.uint64))
         yield name, block, low + part.base, high - low + 1
 
 
-def _emit(docs: DataFrame, length: int, schema: str, columns) -> DataFrame:
-    def run(batches):
-        held, size = [], 0
-        for key, data in batch_rows(batches):
-            for found in _blocks(data, length):
-                held.append(columns(key, *found))
-                size += len(held[-1][0])
-                if size > 100_000:
-                    yield _batch(held, schema)
-                    held, size = [], 0
-        if held:
-            yield _batch(held, schema)
-
-    return docs.mapInArrow(run, schema)
-
-
-def _batch(held: list, schema: str) -> pa.RecordBatch:
-    names = [c.split()[0] for c in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names)
-
-
 def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """Runs ``start`` to ``stop`` of bytes under strings that occur more than once, by row ``key``.
 
@@ -132,11 +99,11 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < 3 * NEIGHBOURS + 9:
         raise ValueError(f"length must be at least {3 * NEIGHBOURS + 9} bytes")
-    names = _emit(docs, length, "name bigint", lambda key, name, *_: (name.view(np.int64),))
+    names = emit(docs, lambda data: _blocks(data, length), "name bigint", lambda key, name, *_: (name,))
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    blocks = _emit(docs, length, "name bigint, block bigint, key bigint, start bigint, n bigint",
-                   lambda key, name, block, start, n: (name.view(np.int64), block.view(np.int64),
-                                                       np.full(len(n), key), start, n))
+    blocks = emit(docs, lambda data: _blocks(data, length),
+                  "name bigint, block bigint, key bigint, start bigint, n bigint",
+                  lambda key, name, block, start, n: (name, block, np.full(len(n), key), start, n))
     met = stored(blocks.join(shared, "name"))
     kinds = stored(met.groupBy("name", "block").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
