@@ -149,7 +149,7 @@ def predict(docs: DataFrame, net: ByteConvNet, *keep: str | Column) -> DataFrame
     """
     model = docs.sparkSession.sparkContext.broadcast((net.languages, net.filters, net.dense, net.bias))
     wanted = docs.select(*keep, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema.fields[:-1])
+    kept_columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema.fields[:-1]]
 
     def score(rows):
         import regex
@@ -163,4 +163,4 @@ def predict(docs: DataFrame, net: ByteConvNet, *keep: str | Column) -> DataFrame
             p = probabilities(net, tables, text.encode())
             yield *kept, net.languages[int(p.argmax())], float(min(1.0, p.max()))
 
-    return map_rows(wanted, score, f"{schema}, lang_pred string, score double")
+    return map_rows(wanted, score, ", ".join([*kept_columns, "lang_pred string", "score double"]))

@@ -11,24 +11,22 @@ from pyspark.sql import DataFrame
 from lakeworks.llm.rows import batch_rows
 
 _FLUSH_ROWS = 100_000
-_ODD = [np.uint64(v) for v in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_STEP = 0x9E3779B97F4A7C15
 
 
 def name_of(*parts: np.ndarray) -> np.ndarray:
     """One 64-bit name for each tuple of names."""
-    total = np.zeros(len(parts[0]), np.uint64)
-    for i, part in enumerate(parts):
-        total += part
-        total *= _ODD[i % 3]
-        total ^= total >> np.uint64(29)
+    total = parts[0] * np.uint64(_STEP)
+    for i, part in enumerate(parts[1:], 2):
+        total += part * np.uint64((_STEP ** i | 1) & 0xFFFFFFFFFFFFFFFF)
+    total ^= total >> np.uint64(29)
+    total *= np.uint64(0xC2B2AE3D27D4EB4F)
+    total ^= total >> np.uint64(32)
     return total
 
 
-def emit(docs: DataFrame, find: Callable[[bytes], Iterable[tuple]], schema: str, columns: Callable) -> DataFrame:
-    """Rows of 64-bit integers made from each (``key``, ``data``) of ``docs``.
-
-    ``find(data)`` yields tuples of arrays; ``columns(key, *arrays)`` orders them for ``schema``.
-    """
+def emit(rows: DataFrame, find: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Rows of 64-bit integers: ``find(*row)`` yields tuples of arrays in the order of ``schema``."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def batch(held):
@@ -36,14 +34,14 @@ def emit(docs: DataFrame, find: Callable[[bytes], Iterable[tuple]], schema: str,
 
     def run(batches):
         held, size = [], 0
-        for key, data in batch_rows(batches):
-            for found in find(data):
-                held.append(columns(key, *found))
-                size += len(held[-1][0])
+        for row in batch_rows(batches):
+            for found in find(*row):
+                held.append(found)
+                size += len(found[0])
                 if size > _FLUSH_ROWS:
                     yield batch(held)
                     held, size = [], 0
         if held:
             yield batch(held)
 
-    return docs.select("key", "data").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)

@@ -104,11 +104,12 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     """
     width = words - SHINGLE + 1
     enough = math.ceil(2 * width * similarity / (1 + similarity) - 1e-9)  # shared shingles at that Jaccard index
-    find = lambda data: compact_windows(data, width, hashes)
-    names = emit(docs, find, "name bigint", lambda key, name, *_: (name,))
+    texts = docs.select("key", "data")
+    names = emit(texts, lambda key, data: ((name,) for name, *_ in compact_windows(data, width, hashes)), "name bigint")
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    windows = emit(docs, find, "name bigint, kind bigint, key bigint, start bigint, n bigint",
-                   lambda key, name, kind, start, n: (name, kind, np.full(len(n), key), start, n))
+    windows = emit(texts, lambda key, data: ((*w[:2], np.full(len(w[0]), key), *w[2:])
+                                             for w in compact_windows(data, width, hashes)),
+                   "name bigint, kind bigint, key bigint, start bigint, n bigint")
     met = stored(windows.join(shared, "name"))
     kinds = stored(met.groupBy("name", "kind").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
@@ -127,7 +128,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
                 yield p["name"], p["kind"], key, p["start"], p["n"], p["copies"] > 1, run.tolist()
 
     window = "name bigint, kind bigint, key bigint, start bigint, n bigint, settled boolean"
-    held = stored(map_rows(docs.select("key", "data").join(wanted, "key"), contents, f"{window}, shingles array<int>"))
+    held = stored(map_rows(texts.join(wanted, "key"), contents, f"{window}, shingles array<int>"))
     large = held.groupBy("name").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > GROUP).select("name")
 
     def by_group(rows):

@@ -99,11 +99,11 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < 3 * NEIGHBOURS + 9:
         raise ValueError(f"length must be at least {3 * NEIGHBOURS + 9} bytes")
-    names = emit(docs, lambda data: _blocks(data, length), "name bigint", lambda key, name, *_: (name,))
+    texts = docs.select("key", "data")
+    names = emit(texts, lambda key, data: ((name,) for name, *_ in _blocks(data, length)), "name bigint")
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    blocks = emit(docs, lambda data: _blocks(data, length),
-                  "name bigint, block bigint, key bigint, start bigint, n bigint",
-                  lambda key, name, block, start, n: (name, block, np.full(len(n), key), start, n))
+    blocks = emit(texts, lambda key, data: ((*b[:2], np.full(len(b[0]), key), *b[2:]) for b in _blocks(data, length)),
+                  "name bigint, block bigint, key bigint, start bigint, n bigint")
     met = stored(blocks.join(shared, "name"))
     kinds = stored(met.groupBy("name", "block").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
@@ -114,19 +114,19 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     open_blocks = kinds.join(mixed, "name", "left_semi").select("one.*", (F.col("copies") > 1).alias("settled"))
     wanted = open_blocks.groupBy("key").agg(F.collect_list(F.struct("start", "n", "settled")).alias("places"))
 
-    def strings(rows):
-        for key, data, places in rows:
-            places = sorted((p["start"], p["n"], p["settled"]) for p in places)
-            for part, first, stop in _parts(data, length):
-                while places and places[0][0] < part.base + stop:
-                    start, n, settled = places.pop(0)
-                    at = np.arange(start, start + n) - part.base
-                    for p, name in zip(range(start, start + n), part.strings(at).view(np.int64).tolist()):
-                        yield name, key, p, settled
-
-    single = stored(map_rows(docs.join(wanted, "key"), strings, "name bigint, key bigint, start bigint, settled boolean"))
+    def strings(key, data, places):
+        start, n, settled = np.array(sorted((p["start"], p["n"], p["settled"]) for p in places), np.int64).T
+        done = 0
+        for part, _, stop in _parts(data, length):
+            last = np.searchsorted(start, part.base + stop)
+            size = n[done:last]
+            at = np.repeat(start[done:last] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield part.strings(at - part.base), np.full(len(at), key), at, np.repeat(settled[done:last], size)
+            done = last
+
+    single = stored(emit(texts.join(wanted, "key"), strings, "name bigint, key bigint, start bigint, settled bigint"))
     again = single.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    edges = single.filter("not settled").join(again, "name", "left_semi").select(
+    edges = single.filter("settled = 0").join(again, "name", "left_semi").select(
         "key", "start", (F.col("start") + length).alias("stop"))
     return whole.union(edges)
 
