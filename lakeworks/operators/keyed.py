@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.sizing import small_side
 from lakeworks.session import made_here, replace_mode, shared_root
-from lakeworks.sources.tables import read_partition, spread_key
+from lakeworks.sources.tables import FOLDER, read_partition, read_partitioned, spread_key, with_folders
 
 log = logging.getLogger(__name__)
 
@@ -164,7 +164,9 @@ def quarantine(df: DataFrame, key: Sequence[str], materialize: bool = False) ->
     parts reads the input once.
     """
     rows = df.distinct()
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    # Rows without a key are spread by their hash instead of meeting in one window group.
+    apart = F.when(_key_null(key), F.xxhash64(*[F.col(c) for c in rows.columns]))
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*key, apart))
     tagged = rows.withColumn("_n", per_key).withColumn(
         "reason", F.when(_key_null(key), F.lit("null_key"))
         .when(F.col("_n") > 1, F.lit("conflicting_key")))
@@ -181,7 +183,7 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
                 refuse_null_keys: bool = True) -> dict:
     """Write a keyed table: grouped by ``partition_key``, sorted by ``clustering`` within it.
 
-    Rows are range-partitioned over one task per core: every task writes a
+    Rows are range-partitioned over as many tasks as Spark gives a shuffle: each writes a
     contiguous key range, so files hold contiguous keys and Parquet min/max
     statistics let lookups skip the rest.  ``folders=True`` also gives one
     folder per partition-key value (lookups then read only that folder); a row
@@ -198,13 +200,13 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
         rows = observed.filter(~bad)
     else:
         rows = df.observe(obs, F.count(F.lit(1)).alias("seen"), F.lit(0).alias("refused"))
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     if folders:
-        laid = (rows.repartitionByRange(tasks, *key_cols, spread_key(df.columns))
+        laid = (rows.repartitionByRange(*key_cols, spread_key(df.columns))
                 .sortWithinPartitions(*key_cols, *clustering))
-        laid.write.mode(replace_mode(path)).partitionBy(*partition_key).parquet(path)
+        with_folders(laid, partition_key).write.mode(replace_mode(path)).partitionBy(
+            *[c + FOLDER for c in partition_key]).parquet(path)
     else:
-        laid = (rows.repartitionByRange(tasks, *key_cols, *clustering)
+        laid = (rows.repartitionByRange(*key_cols, *clustering)
                 .sortWithinPartitions(*key_cols, *clustering))
         laid.write.mode(replace_mode(path)).parquet(path)
     metrics = obs.get
@@ -216,7 +218,7 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a keyed table with its schema (partition folders keep their declared types)."""
-    return spark.read.schema(schema).parquet(path)
+    return read_partitioned(spark, path, schema)
 
 
 def read_keyed_partition(spark: SparkSession, path: str, schema, values: dict) -> DataFrame:

@@ -18,7 +18,7 @@ from lakeworks.operators.cleaning import clean_records as _clean
 from lakeworks.operators.sizing import small_side
 from lakeworks.operators.skew import salted_collect, salted_count
 from lakeworks.session import job_dir, replace_mode
-from lakeworks.sources.tables import format_roundtrip, read_table, write_partitioned
+from lakeworks.sources.tables import format_roundtrip, read_partition, read_table, write_partitioned
 
 COLUMNS = ["ident", "type", "name", "elevation_ft", "iso_country", "iso_region", "municipality",
            "coordinates"]
@@ -84,8 +84,7 @@ def airfields_partitioned_write(spark: SparkSession, tables_dir: str, country: s
         country = most_common(rows, "iso_country")
     path = path or job_dir(spark, "airfields_by_country")
     write_partitioned(rows, path, ["iso_country"])
-    back = spark.read.schema(SCHEMA).parquet(path).filter(F.col("iso_country") == F.lit(country))
-    return back.select(*COLUMNS)
+    return read_partition(spark, path, SCHEMA, {"iso_country": country}).select(*COLUMNS)
 
 
 def airfields_format_roundtrip(spark: SparkSession, tables_dir: str,
@@ -184,23 +183,19 @@ def airfields_by_country_type(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum("elevation_ft").cast("long").alias("sum_elevation"))
 
 
-def country_type_grid(spark: SparkSession, tables_dir: str, max_types: int = 10_000) -> DataFrame:
+def country_type_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts for every (country, type) pair of values seen, 0 where a pair is absent.
 
-    A pivot on type (values checked against ``max_types``) followed by an
-    unpivot gives the full grid without pairing rows.
+    Every country is expanded with the set of all types, so rows are never paired up.
     """
     rows = airfields(spark, tables_dir)
-    types = [r[0] for r in rows.select("type").distinct().orderBy("type").limit(max_types + 1).collect()]
-    if len(types) > max_types:
-        raise ValueError(f"more than {max_types} distinct types")
-    wide = rows.groupBy("iso_country").pivot("type", types).count()
-    names = [f"_t{i}" for i in range(len(types))]
-    wide = wide.toDF("iso_country", *names)
-    stacked = F.explode(F.array(*[F.struct(F.lit(t).alias("type"), F.col(c).alias("n"))
-                                  for t, c in zip(types, names)])).alias("_g")
-    return wide.select("iso_country", stacked).select(
-        "iso_country", F.col("_g.type").alias("type"), F.coalesce(F.col("_g.n"), F.lit(0)).cast("long").alias("n"))
+    types = rows.select(F.collect_set(F.struct("type"))).scalar()  # structs keep a NULL type
+    grid = rows.select("iso_country").distinct().select(
+        F.col("iso_country").alias("_country"), F.explode(types).alias("_type"))
+    counts = rows.groupBy("iso_country", "type").agg(F.count(F.lit(1)).alias("n"))
+    same = F.col("_country").eqNullSafe(F.col("iso_country")) & F.col("_type.type").eqNullSafe(F.col("type"))
+    return grid.join(counts, same, "left").select(
+        F.col("_country").alias("iso_country"), F.col("_type.type").alias("type"), F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def airfields_cube(spark: SparkSession, tables_dir: str) -> DataFrame:

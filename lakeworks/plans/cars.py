@@ -86,7 +86,10 @@ def cars_slice(spark: SparkSession, tables_dir: str, brand: str | None = None, m
     """Cars of one partition with a fixed engine and lo < acceleration <= hi."""
     cars = latest_of(car_writes(spark, tables_dir))
     if brand is None or model is None:
-        (brand, model), = _top_pairs(cars, 1)
+        pairs = _top_pairs(cars, 1)
+        if not pairs:
+            return cars
+        (brand, model), = pairs
     if engine is None:
         engine = _top_engine(cars, brand, model)
     cond = keyed.key_range({"brand": brand, "model": model, "engine": engine}, "acceleration", lo, hi)
@@ -151,10 +154,9 @@ def cars_delete(spark: SparkSession, tables_dir: str, deletions=None) -> DataFra
     """
     cars = latest_of(car_writes(spark, tables_dir))
     if deletions is None:
-        first, second = _top_pairs(cars, 2)
-        engine = _top_engine(cars, *second)
-        deletions = [({"brand": first[0], "model": first[1]}, None, None),
-                     ({"brand": second[0], "model": second[1], "engine": engine}, 1.0, None)]
+        pairs = _top_pairs(cars, 2)
+        deletions = [({"brand": b, "model": m}, None, None) for b, m in pairs[:1]]
+        deletions += [({"brand": b, "model": m, "engine": _top_engine(cars, b, m)}, 1.0, None) for b, m in pairs[1:]]
     conds = [keyed.key_range(prefix, "acceleration", lo, hi) for prefix, lo, hi in deletions]
     return keyed.delete_where(cars, conds)
 

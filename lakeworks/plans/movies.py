@@ -100,8 +100,8 @@ def movies_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_year_count(spark: SparkSession, tables_dir: str, genre: str = "Horror",
                      lo: int = 1980, hi: int = 1990) -> DataFrame:
     """Films of one genre in [lo, hi], counted from that genre's folder of the per-genre table."""
-    rows = keyed.read_keyed(spark, store_by_genre(spark, tables_dir), BY_GENRE_SCHEMA)
-    return (rows.filter((F.col("genre") == F.lit(genre)) & F.col("year").between(lo, hi))
+    rows = keyed.read_keyed_partition(spark, store_by_genre(spark, tables_dir), BY_GENRE_SCHEMA, {"genre": genre})
+    return (rows.filter(F.col("year").between(lo, hi))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -193,6 +193,20 @@ def ratings_sorted(spark: SparkSession, tables_dir: str, path: str | None = None
     return spark.read.parquet(path).orderBy(*rating_order())
 
 
+FILM_SCHEMA = "movieId bigint, title string, genres string"
+
+
+def films_csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The film catalogue written as CSV with a header line and read back with its types declared."""
+    path = path or job_dir(spark, "films_csv")
+    exact = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = read_table(spark, tables_dir, "films").select("movieId", "title", "genres")
+    rows.write.mode(replace_mode(path)).options(**exact).csv(path)
+    empty = "\0empty\0"  # stands for a quoted empty field while reading, which would else turn NULL
+    back = spark.read.schema(FILM_SCHEMA).options(**exact, multiLine="true", emptyValue=empty).csv(path)
+    return back.replace(empty, "", ["title", "genres"])
+
+
 def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current rating of each film: latest timestamp, then highest rating."""
     best = F.max(F.struct("timestamp", "rating")).alias("_b")
@@ -253,3 +267,5 @@ LATEST_USER_RATINGS_SQL = """
 SELECT userId, movieId, arg_max(rating, (timestamp, rating)) AS rating, max(timestamp) AS timestamp
 FROM film_ratings GROUP BY userId, movieId
 """
+
+FILMS_SQL = "SELECT movieId, title, genres FROM films"

@@ -15,7 +15,7 @@ from lakeworks.operators.ranking import top_k
 from lakeworks.operators.sampling import bernoulli_sample
 from lakeworks.operators.skew import partition_profile as _profile
 from lakeworks.operators.skew import row_salt
-from lakeworks.operators.windows import trailing_mean
+from lakeworks.operators.windows import sessions, trailing_mean
 from lakeworks.session import job_dir
 from lakeworks.sources import weblog
 from lakeworks.sources.tables import read_lines
@@ -57,7 +57,11 @@ def weblog_day_slice(spark: SparkSession, tables_dir: str, day: str | None = Non
     """
     table = load_log_table(spark, tables_dir)
     if day is None:
-        day = busiest_days_of(weblog.read_log_table(spark, table), 1).first()["date"]
+        logs = weblog.read_log_table(spark, table)
+        busiest = busiest_days_of(logs, 1).first()
+        if busiest is None or busiest["date"] is None:
+            return logs.filter(F.col("date").isNull())
+        day = busiest["date"]
     return weblog.read_log_table(spark, table, day=day)
 
 
@@ -98,16 +102,28 @@ def weblog_top_requests(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return top_k(counts, [F.col("hits").desc(), F.col("request").asc()], k)
 
 
+def timed_hits(logs: DataFrame) -> DataFrame:
+    """Rows with an ip and a raw date that is a valid UTC time, with that time as ``_epoch``."""
+    hit_time = F.try_to_timestamp(F.concat(F.col("raw_date"), F.lit("+0000")), F.lit("yyyyMMddHHmmssZ"))
+    return (logs.filter(F.col("ip").isNotNull() & F.col("raw_date").rlike("^[0-9]{14}$"))
+            .select("ip", "page_size", F.unix_seconds(hit_time).alias("_epoch"))
+            .filter(F.col("_epoch").isNotNull()))
+
+
+def weblog_hits_per_visitor_session(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
+    """Each ip's visits, split where it is silent for ``gap`` seconds or more, with hits and duration."""
+    hits = timed_hits(parsed_logs(spark, tables_dir, keep_raw_date=True))
+    return sessions(hits, "ip", "_epoch", gap).select(
+        "ip", F.timestamp_seconds("start").alias("session_start"), F.timestamp_seconds("end").alias("session_end"),
+        "hits", (F.col("end") - F.col("start")).alias("duration_seconds"))
+
+
 def weblog_trailing_size_mean(spark: SparkSession, tables_dir: str, hours: int = 3) -> DataFrame:
     """Each hit with its visitor's mean page size over the trailing ``hours`` (inclusive)."""
     logs = parsed_logs(spark, tables_dir, keep_raw_date=True)
-    hit_time = F.try_to_timestamp(F.concat(F.col("raw_date"), F.lit("+0000")),
-                                  F.lit("yyyyMMddHHmmssZ"))
     # Only (ip, second, size) travel; hit_time is rebuilt from the second after the
     # join, so both uses of the rows share one shuffle.
-    kept = (logs.filter(F.col("ip").isNotNull() & F.col("raw_date").rlike("^[0-9]{14}$"))
-            .select("ip", "page_size", F.unix_seconds(hit_time).alias("_epoch"))
-            .filter(F.col("_epoch").isNotNull()))
+    kept = timed_hits(logs)
     out = trailing_mean(kept, "ip", "_epoch", "page_size", hours * 3600, "mean_size_3h")
     return out.select("ip", F.timestamp_seconds("_epoch").alias("hit_time"), "page_size", "mean_size_3h")
 
@@ -211,3 +227,14 @@ DAILY_COUNTS_SQL = f"""
 WITH {PARSED_LOGS_SQL}
 SELECT date, count(ip) AS visit_n FROM parsed GROUP BY date
 """
+
+VISITOR_SESSIONS_SQL = "WITH " + PARSED_LOGS_SQL + """,
+hits AS (SELECT ip, try_strptime(raw_date, '%Y%m%d%H%M%S') AS t FROM parsed
+         WHERE ip IS NOT NULL AND regexp_full_match(raw_date, '[0-9]{14}')),
+marked AS (SELECT ip, t, CASE WHEN t - lag(t) OVER w < INTERVAL 1800 SECOND THEN 0 ELSE 1 END AS opens
+           FROM hits WHERE t IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY t)),
+numbered AS (SELECT ip, t, sum(opens) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*) AS hits,
+       CAST(epoch(max(t)) - epoch(min(t)) AS BIGINT) AS duration_seconds
+FROM numbered GROUP BY ip, run
+"""

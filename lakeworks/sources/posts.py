@@ -27,7 +27,7 @@ def tag_list(tags: Column) -> Column:
 def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed post rows, one per line holding a complete row element."""
     text = F.trim(F.col(line_col))
-    xml = F.from_xml(text, _XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    xml = F.from_xml(text, _XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false"})
     rows = (lines.select(F.when(text.rlike(_ROW_START), xml).alias("x"))
             .filter(F.col("x").isNotNull() & F.col("x._corrupt").isNull())
             .select(F.col("x._Id").try_cast("long").alias("post_id"),

@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,18 +58,40 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread_scan(read_table(spark, tables_dir, name, "line string"))
 
 
+_ESCAPES = (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write result rows as delimiter-joined text lines (NULL becomes an empty field)."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    """Write result rows as tab-separated text lines.
+
+    Tabs, line breaks and backslashes inside a value are written as ``\\t``, ``\\n``,
+    ``\\r`` and ``\\\\``, and NULL as ``\\N``, so every row is one line.
+    """
+    fields = []
+    for c in df.columns:
+        text = F.replace(F.col(c).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        for raw, escaped in _ESCAPES:
+            text = F.replace(text, F.lit(raw), F.lit(escaped))
+        fields.append(F.coalesce(text, F.lit("\\N")))
     df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(replace_mode(path)).text(path)
 
 
+def _unescaped(text: Column) -> Column:
+    def plain(part: Column) -> Column:
+        for raw, escaped in _ESCAPES:
+            part = F.replace(part, F.lit(escaped), F.lit(raw))
+        return part
+
+    parts = F.split(text, r"\\\\", -1)  # between doubled backslashes
+    return F.when(text != F.lit("\\N"), F.array_join(F.transform(parts, plain), "\\"))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = "\t") -> DataFrame:
     """Read text lines written by :func:`write_delimited` back into typed columns."""
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     parts = F.split(F.col("value"), sep, -1)
-    cols = [F.get(parts, i).try_cast(field.dataType).alias(field.name)
+    cols = [_unescaped(F.get(parts, i)).try_cast(field.dataType).alias(field.name)
             for i, field in enumerate(struct.fields)]
     return spark.read.text(path).select(*cols)
 
@@ -96,13 +118,30 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     folder is replaced only if this run created it.  With ``dynamic=True``
     only the partitions present in ``df`` are replaced.
     """
-    laid_out = df.hint("rebalance", *partition_cols)
-    writer = laid_out.write.mode(replace_mode(path)).partitionBy(*partition_cols)
+    laid_out = with_folders(df.hint("rebalance", *partition_cols), partition_cols)
+    writer = laid_out.write.mode(replace_mode(path)).partitionBy(*[c + FOLDER for c in partition_cols])
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
+FOLDER = "_folder"  # ends the names of columns that only say which folder a row is in
+
+
+def with_folders(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Add a folder column for each partition column, which itself stays in the files.
+
+    A folder name cannot tell an empty string from NULL; the value in the file can.
+    """
+    return df.withColumns({c + FOLDER: F.col(c) for c in partition_cols})
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table of partition folders with its own columns only."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.drop(*[c for c in rows.columns if c.endswith(FOLDER)])
+
+
 _PLAIN_FOLDER_VALUE = re.compile(r"^[A-Za-z0-9 _.,+@~!$&()<>|-]+$")
 
 
@@ -115,16 +154,17 @@ def read_partition(spark: SparkSession, path: str, schema, values: dict) -> Data
     the folder does not exist, the whole table is read with a partition filter,
     which Spark prunes to the matching folders.
     """
-    cond = F.lit(True)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    cond, typed = F.lit(True), StructType(list(struct.fields))
     for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    whole = spark.read.schema(schema).parquet
-    plain = all(isinstance(v, str) and _PLAIN_FOLDER_VALUE.match(v) for v in values.values())
-    if not plain:
-        return whole(path).filter(cond)
-    folder = "/".join(f"{c}={v}" for c, v in values.items())
-    try:
-        direct = spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{folder}")
-    except AnalysisException:
-        return whole(path).filter(cond)
-    return direct.filter(cond)
+        cond = cond & F.col(c).eqNullSafe(F.lit(v)) & F.col(c + FOLDER).eqNullSafe(F.lit(v or None))
+        typed = typed.add(c + FOLDER, "string")
+    reader = spark.read.schema(typed)
+    if all(isinstance(v, str) and _PLAIN_FOLDER_VALUE.match(v) for v in values.values()):
+        folder = "/".join(f"{c}{FOLDER}={v}" for c, v in values.items())
+        try:
+            direct = reader.option("basePath", path).parquet(f"{path.rstrip('/')}/{folder}")
+            return direct.filter(cond).select(*struct.names)
+        except AnalysisException:
+            pass
+    return spark.read.schema(typed).parquet(path).filter(cond).select(*struct.names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.session import replace_mode
-from lakeworks.sources.tables import read_partition, write_partitioned
+from lakeworks.sources.tables import read_partition, read_partitioned, write_partitioned
 
 # A field is a run of characters other than space, tab, CR, LF, FF and VT.
 _FIELD = r"[^ \t\r\n\f\x0B]*"
@@ -82,7 +82,7 @@ def read_log_table(spark: SparkSession, path: str, day: str | None = None) -> Da
     """
     if day is not None:
         return read_partition(spark, path, LOG_SCHEMA, {"date": day}).select(*LOG_COLUMNS)
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+    return read_partitioned(spark, path, LOG_SCHEMA).select(*LOG_COLUMNS)
 
 
 def register_tsv_table(spark: SparkSession, name: str, schema_ddl: str, location: str) -> DataFrame:
@@ -109,4 +109,5 @@ def register_tsv_table(spark: SparkSession, name: str, schema_ddl: str, location
 def write_tsv_table(df: DataFrame, path: str) -> None:
     """Write rows as the headerless tab-separated text that :func:`register_tsv_table` reads."""
     (df.write.mode(replace_mode(path)).option("sep", "\t").option("quote", "")
-       .option("nullValue", "\\N").option("emptyValue", "").option("header", "false").csv(path))
+       .option("nullValue", "\\N").option("emptyValue", "").option("header", "false")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
