@@ -148,9 +148,12 @@ def airports_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airfields_in_region(spark: SparkSession, tables_dir: str, country: str = "RU",
-                        region: str | None = None) -> DataFrame:
-    """Prepared airfields of one (country, region), read from that folder only."""
-    table = store_prepared(spark, tables_dir)
+                        region: str | None = None, table: str | None = None) -> DataFrame:
+    """Prepared airfields of one (country, region), read from that folder of ``table`` only.
+
+    Without ``table`` the register is prepared and stored first.
+    """
+    table = table or store_prepared(spark, tables_dir)
     if region is None:
         country_rows = keyed.read_keyed_partition(spark, table, PREPARED_SCHEMA, {"iso_country": country})
         region = most_common(country_rows, "iso_region")

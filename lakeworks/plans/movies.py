@@ -98,9 +98,9 @@ def movies_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_year_count(spark: SparkSession, tables_dir: str, genre: str = "Horror",
-                     lo: int = 1980, hi: int = 1990) -> DataFrame:
+                     lo: int = 1980, hi: int = 1990, table: str | None = None) -> DataFrame:
     """Films of one genre in [lo, hi], counted from that genre's folder of the per-genre table."""
-    rows = keyed.read_keyed_partition(spark, store_by_genre(spark, tables_dir), BY_GENRE_SCHEMA, {"genre": genre})
+    rows = keyed.read_keyed_partition(spark, table or store_by_genre(spark, tables_dir), BY_GENRE_SCHEMA, {"genre": genre})
     return (rows.filter(F.col("year").between(lo, hi))
             .agg(F.count(F.lit(1)).alias("n")))
 

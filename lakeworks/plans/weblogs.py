@@ -44,18 +44,19 @@ def busiest_days_of(logs: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("visit_n").desc(), F.col("date").asc_nulls_last()], k)
 
 
-def busiest_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Top days by hits, counted from the partitioned log table."""
-    table = load_log_table(spark, tables_dir)
+def busiest_days(spark: SparkSession, tables_dir: str, k: int = 10, table: str | None = None) -> DataFrame:
+    """Top days by hits, counted from the partitioned log table, by default one loaded for this call."""
+    table = table or load_log_table(spark, tables_dir)
     return busiest_days_of(weblog.read_log_table(spark, table), k)
 
 
-def weblog_day_slice(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+def weblog_day_slice(spark: SparkSession, tables_dir: str, day: str | None = None,
+                     table: str | None = None) -> DataFrame:
     """All parsed rows of one day, read from that day's partition only.
 
-    The default day is the busiest one.
+    The default day is the busiest one, and the default table one loaded for this call.
     """
-    table = load_log_table(spark, tables_dir)
+    table = table or load_log_table(spark, tables_dir)
     if day is None:
         logs = weblog.read_log_table(spark, table)
         busiest = busiest_days_of(logs, 1).first()

@@ -21,6 +21,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table that Spark can read."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def stream_table_path(tables_dir: str, name: str) -> str:
     """A path pattern for reading a table as a file stream.
 
@@ -108,7 +117,7 @@ def spread_key(cols: Sequence[str]):
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, add: bool = False) -> None:
     """Write ``df`` as Parquet with one folder per value of ``partition_cols``.
 
     Meant for few-valued partition columns (days, countries): a ``rebalance``
@@ -116,10 +125,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     adaptive execution sizes the tasks from the data and splits a dominant
     value over several tasks (and files), with no sampling pass.  An existing
     folder is replaced only if this run created it.  With ``dynamic=True``
-    only the partitions present in ``df`` are replaced.
+    only the partitions present in ``df`` are replaced; with ``add=True`` files are
+    added and nothing is replaced.
     """
     laid_out = with_folders(df.hint("rebalance", *partition_cols), partition_cols)
-    writer = laid_out.write.mode(replace_mode(path)).partitionBy(*[c + FOLDER for c in partition_cols])
+    writer = laid_out.write.mode("append" if add else replace_mode(path)).partitionBy(*[c + FOLDER for c in partition_cols])
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

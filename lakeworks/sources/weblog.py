@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.session import replace_mode
-from lakeworks.sources.tables import read_partition, read_partitioned, write_partitioned
+from lakeworks.session import made_here, replace_mode
+from lakeworks.sources.tables import read_partition, read_partitioned, table_exists, write_partitioned
 
 # A field is a run of characters other than space, tab, CR, LF, FF and VT.
 _FIELD = r"[^ \t\r\n\f\x0B]*"
@@ -68,11 +68,19 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: boo
 def write_log_table(parsed: DataFrame, path: str) -> None:
     """Load parsed log rows into the day-partitioned log table at ``path``.
 
-    This is a dynamic-partition overwrite: days present in ``parsed`` are
-    replaced, days absent from it stay as they were.  Rows with a NULL date land
+    Days absent from ``parsed`` stay as they were.  Days present in it are replaced in a
+    table that this run made; to a table of an earlier run only new days can be added,
+    because the library removes no files but its own.  Rows with a NULL date land
     in Spark's default partition and read back with a NULL date.
     """
-    write_partitioned(parsed.select(*LOG_COLUMNS), path, ["date"], dynamic=True)
+    rows, spark = parsed.select(*LOG_COLUMNS), parsed.sparkSession
+    add = not made_here(path) and table_exists(spark, path)
+    if add:
+        known = read_log_table(spark, path).select("date").distinct()
+        clash = rows.select("date").distinct().intersect(known).first()
+        if clash is not None:
+            raise ValueError(f"{path} was not made by this run and already holds day {clash['date']}")
+    write_partitioned(rows, path, ["date"], dynamic=not add, add=add)
 
 
 def read_log_table(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Physical-plan checks: pruning and pushdown reach the scan, top-k plans stay
 partial, and no Python runs outside the user-function job."""
 
+import re
+
 import pytest
 
 from lakeworks.operators import keyed
@@ -26,12 +28,12 @@ def test_only_needed_columns_are_read(spark, sf001):
 
 def test_day_slice_reads_one_partition(spark, sf001):
     plan = plan_of(weblogs.weblog_day_slice(spark, sf001, day="20260302"))
-    assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan
+    assert re.search(r"PartitionFilters: \[\(date_folder#\d+ <=> 20260302\)\]", plan)
 
 
 def test_region_lookup_prunes_both_folder_levels(spark, sf001):
     plan = plan_of(airfields.airfields_in_region(spark, sf001, "US", "US-14"))
-    assert "PartitionFilters: [isnotnull(iso_country" in plan and "isnotnull(iso_region" in plan
+    assert re.search(r"PartitionFilters: \[\(iso_country_folder#\d+ <=> US\), \(iso_region_folder#\d+ <=> US-14\)\]", plan)
 
 
 def test_top_k_plans(spark, sf001):

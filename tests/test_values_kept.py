@@ -3,6 +3,7 @@
 All rows are made up for these tests.
 """
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,3 +89,14 @@ def test_sessions_cross_time_buckets(spark):
     df = spark.createDataFrame([("a", t) for t in times] + [("b", 7)], "ip string, t long")
     found = sorted(map(tuple, sessions(df, "ip", "t", 1800).collect()))
     assert found == [("a", 0, 5, 3), ("a", 21_500, 23_499, 3), ("a", 25_299, 25_299, 1), ("a", 90_000, 90_000, 1), ("b", 7, 7, 1)]
+
+
+def test_days_can_be_added_to_a_table_of_an_earlier_run(spark, tmp_path):
+    path = str(tmp_path / "log")
+    day = lambda d: spark.createDataFrame([("ip", "/x", 1, 200, "ua", d)], "ip string, request string, page_size int, http_status int, user_agent string, date string")
+    for d in ("20260301", "20260302"):
+        weblog.write_log_table(day(d), path)
+    assert [tuple(r) for r in weblogs.busiest_days(spark, "", table=path).collect()] == [("20260301", 1), ("20260302", 1)]
+    assert weblogs.weblog_day_slice(spark, "", "20260302", path).count() == 1
+    with pytest.raises(ValueError, match="20260301"):
+        weblog.write_log_table(day("20260301"), path)

@@ -77,7 +77,7 @@ def test_dynamic_overwrite_keeps_other_days(spark):
     assert dict(back.dtypes)["date"] == "string"
     one = weblog.read_log_table(spark, path, day="20260301")
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan
+    assert "PartitionFilters: [(date_folder#" in plan and "<=> 20260301)]" in plan
 
 
 def test_sample_is_repeatable_and_partition_free(spark, sf001):
