@@ -147,9 +147,23 @@ def with_folders(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table of partition folders with its own columns only."""
-    rows = spark.read.schema(schema).parquet(path)
-    return rows.drop(*[c for c in rows.columns if c.endswith(FOLDER)])
+    """Read a table of partition folders with its own columns only.
+
+    Where a folder has a name, the partition column equals it; saying so lets a filter on
+    the column choose folders.  Rows whose value names no folder (NULL, '') are read apart.
+    """
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    found = [c for c in spark.read.schema(struct).parquet(path).columns if c.endswith(FOLDER)]
+    if not found:
+        return spark.read.schema(struct).parquet(path)
+    typed = StructType(list(struct.fields))
+    for c in found:
+        typed = typed.add(c, struct[c.removesuffix(FOLDER)].dataType)
+    rows = spark.read.schema(typed).parquet(path)
+    named, unnamed = F.lit(True), F.lit(False)
+    for c in found:
+        named, unnamed = named & (F.col(c) == F.col(c.removesuffix(FOLDER))), unnamed | F.col(c).isNull()
+    return rows.filter(named).union(rows.filter(unnamed)).select(*struct.names)
 
 
 _PLAIN_FOLDER_VALUE = re.compile(r"^[A-Za-z0-9 _.,+@~!$&()<>|-]+$")
