@@ -1,4 +1,4 @@
-"""Names of the end-to-end jobs, for the command-line runner."""
+"""The end-to-end jobs by name, for the command-line runner."""
 
 from __future__ import annotations
 
@@ -6,35 +6,34 @@ from lakeworks.plans import airfields, cars, collocations, graphs, members, movi
 from lakeworks.streaming import views as view_streams
 from lakeworks.streaming import weblog as weblog_stream
 
-_MODULES = [weblogs, tags, collocations, airfields, cars, movies, graphs, members, views]
-_STREAM_JOBS = {
-    "view_stream_parse": view_streams.view_stream_parse,
-    "domain_view_stats": view_streams.domain_view_stats,
-    "zone_window_stats": view_streams.zone_window_stats,
-    "weblog_stream_daily_counts": weblog_stream.weblog_stream_daily_counts,
-}
-# Helpers with the job signature that are building blocks rather than jobs.
-_NOT_JOBS = {"parsed_logs", "airfields", "car_writes", "films", "ratings", "cleaned", "members", "views",
-             "follow_edges", "follow_graph", "article_texts", "genre_ratings",
-             "film_stats", "located", "read_prepared", "read_cars", "store", "store_by_genre",
-             "store_prepared", "load_log_table", "stop_words", "browser_by_sex", "tagged_posts", "records"}
-
-
-def _collect() -> dict:
-    import inspect
-
-    jobs = {}
-    for module in _MODULES:
-        for name, fn in vars(module).items():
-            if name.startswith("_") or name in _NOT_JOBS or not inspect.isfunction(fn):
-                continue
-            if fn.__module__ != module.__name__:
-                continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
-                jobs[name] = fn
-    jobs.update(_STREAM_JOBS)
-    return jobs
-
-
-JOBS = _collect()
+JOBS = {job.__name__: job for job in (
+    weblogs.weblog_partitioned_load, weblogs.busiest_days, weblogs.weblog_day_slice,
+    weblogs.weblog_status_by_day, weblogs.weblog_top_requests, weblogs.weblog_hits_per_visitor_session,
+    weblogs.weblog_trailing_size_mean, weblogs.weblog_sample, weblogs.weblog_distinct_lines,
+    weblogs.partition_profile,
+    tags.post_xml_parse, tags.tag_year_counts, tags.top_tags_by_year,
+    collocations.article_tokens, collocations.word_counts, collocations.bigram_counts,
+    collocations.bigram_share_of_total, collocations.npmi_collocations,
+    airfields.airfield_country_totals, airfields.region_ident_lists, airfields.salted_country_counts,
+    airfields.salted_ident_lists, airfields.airfields_partitioned_write, airfields.airfields_format_roundtrip,
+    airfields.airfield_key_audit, airfields.clean_records, airfields.airports_prepare,
+    airfields.airfields_in_region, airfields.airfields_high_elevation, airfields.airfields_name_prefix,
+    airfields.country_region_counts, airfields.airfields_by_country_type, airfields.country_type_grid,
+    airfields.airfields_cube, airfields.airfields_rollup, airfields.points_within_box,
+    airfields.nearby_airfield_pairs,
+    cars.cars_latest, cars.cars_keyed_write, cars.cars_lookup, cars.cars_slice, cars.cars_filter_scan,
+    cars.cars_upsert, cars.cars_patch, cars.cars_delete, cars.cars_truncate, cars.cars_copy,
+    cars.cars_first_rows,
+    movies.movies_clean, movies.movies_by_genre, movies.genre_year_count, movies.movies_genre_contains,
+    movies.movies_by_genre_rating, movies.genre_rating_summary, movies.top_films_per_genre,
+    movies.film_mean_rating, movies.rating_min_avg_max, movies.film_high_rating_counts, movies.ratings_sorted,
+    movies.films_csv_roundtrip, movies.latest_user_ratings,
+    graphs.reverse_edges, graphs.follower_counts, graphs.two_hop_walks, graphs.hop_distances_from_source,
+    graphs.follower_hop_distance,
+    members.nested_field_update, members.nested_field_add, members.profile_to_json, members.row_uuid_tag,
+    members.random_id_batches, members.user_function_extension,
+    views.domain_unique_users_exact, views.host_hourly_views, views.host_hourly_unique_users,
+    views.views_per_minute_trailing_mean, views.view_dedup, views.user_view_gaps,
+    view_streams.view_stream_parse, view_streams.domain_view_stats, view_streams.zone_window_stats,
+    weblog_stream.weblog_stream_daily_counts,
+)}

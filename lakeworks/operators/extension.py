@@ -13,7 +13,6 @@ modules must be importable on the workers (e.g. shipped with ``--py-files``).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -21,7 +20,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 import lakeworks
 
@@ -52,28 +50,32 @@ def flat_map(df: DataFrame, handler: type, return_type: str, args: Sequence[str]
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: str, rows_per_call: int | None = None) -> DataFrame:
+               schema: str, small_groups: bool = False) -> DataFrame:
     """Run ``fn`` once per group; every group must fit in one task's memory.
 
-    With ``rows_per_call`` many small groups are handled per Python call: groups
-    are hashed into buckets of about that many rows (bucket count derived from
-    the row count) and ``fn`` is applied to each group of a bucket with pandas,
-    which avoids a JVM-Python round trip per group.
+    With ``small_groups`` the groups of a task are read in key order, many to an Arrow
+    batch, which avoids a JVM-Python round trip per group.  A task holds one batch and
+    the group that it ends in.
     """
-    if not rows_per_call:
+    if not small_groups:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(df.count() / rows_per_call))
     key_list = list(keys)
 
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop(columns=["_bucket"])
-        parts = [fn(group) for _, group in pdf.groupby(key_list, sort=False, dropna=False)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_names(schema))
-
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key_list), F.lit(buckets)))
-    return bucketed.groupBy("_bucket").applyInPandas(per_bucket, schema)
-
-
-def _names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).fieldNames()
+    def same_group(a: pd.DataFrame, b: pd.DataFrame) -> bool:
+        return len(pd.concat([a[key_list].tail(1), b[key_list].head(1)]).drop_duplicates()) == 1
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_group: list[pd.DataFrame] = []
+        for frame in frames:
+            groups = [group for _, group in frame.groupby(key_list, sort=False, dropna=False)]
+            if open_group and groups and same_group(open_group[-1], groups[0]):
+                open_group.append(groups.pop(0))
+            if groups:
+                closed = [pd.concat(open_group)] if open_group else []
+                open_group = [groups.pop()]
+                if closed or groups:
+                    yield pd.concat([fn(group) for group in closed + groups], ignore_index=True)
+        if open_group:
+            yield fn(pd.concat(open_group))
+
+    return df.repartition(*key_list).sortWithinPartitions(*key_list).mapInPandas(run, schema)

@@ -2,25 +2,30 @@
 
 Breadth-first search keeps the driver loop to one Spark job per hop: the new
 frontier is joined from the previous one, vertices already reached are removed
-with an anti-join, and the frontier is checkpointed to the shared folder so the
-plan of every hop stays one join deep and survives the loss of an executor.
-The edges are stored once as a table bucketed by source vertex, so a hop
-shuffles only the frontier, never the edge table.  The loop ends when the
-frontier is empty (or the target is reached), so cycles and unreachable targets
-terminate.
+with an anti-join, and the frontier is checkpointed to the shared folder, so a
+hop survives the loss of an executor.  The distinct edges are stored once, spread
+by both endpoints, so the edges of a vertex with very many neighbours lie in many
+files; a frontier of a checked size is broadcast to them, and a larger one takes
+an ordinary join that adaptive execution splits where it is skewed.  Levels are
+merged as the search goes on, so the plan of a hop stays short on long paths.
+The loop ends when the frontier is empty (or the searches meet), so cycles and
+unreachable targets terminate.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.sizing import BROADCAST_ROWS
 from lakeworks.session import job_dir, shared_root
 
+MERGED = 8  # tables of reached vertices that are merged into one
+
 
 def swap_endpoints(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Every edge with its two endpoints swapped (no symmetrising); applying it twice is the identity."""
@@ -64,128 +69,98 @@ def two_hop(edges: DataFrame, sources: Sequence[int]) -> DataFrame:
     return walks.groupBy("source", "endpoint").agg(F.count(F.lit(1)).alias("walks"))
 
 
-@contextmanager
-def _bucketed_edges(spark: SparkSession, edges: DataFrame) -> Iterator[DataFrame]:
-    """The (src, dst) edges stored once as a table bucketed by ``src`` in the shared folder.
-
-    One task per bucket writes one file.  The table is external, so dropping it
-    afterwards only removes the catalog entry.
-    """
-    name = f"lakeworks_edges_{uuid.uuid4().hex[:12]}"
-    buckets = spark.sparkContext.defaultParallelism
-    (edges.select("src", "dst").repartition(buckets, "src").write.bucketBy(buckets, "src")
-     .sortBy("src").option("path", job_dir(spark, "bfs_edges")).saveAsTable(name))
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _start(spark: SparkSession, vertex: int) -> DataFrame:
-    return spark.createDataFrame([(int(vertex),)], "vertex bigint")
-
-
-def _union(levels: Sequence[DataFrame], with_level: bool = False) -> DataFrame:
-    out = None
-    for i, level in enumerate(levels):
-        part = level.select("vertex", F.lit(i).cast("int").alias("level")) if with_level else level
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _expand(graph: DataFrame, levels: list[DataFrame], hop: int, target: int | None = None,
-            other: list[DataFrame] | None = None):
-    """One hop: vertices one edge from the last level and not seen in any level.
-
-    The new level is checkpointed; its size, whether it holds ``target`` and the
-    smallest level at which the ``other`` search has seen one of its vertices
-    are observed while the checkpoint is written, so the hop runs one job.
-    Returns (new level, size, target found, smallest meeting level or None).
-    """
-    frontier = levels[-1]
-    reached = frontier.join(graph, frontier["vertex"] == graph["src"]).select(
-        graph["dst"].alias("vertex")).distinct()
-    new = reached.join(_union(levels), "vertex", "left_anti")
-    met = F.lit(None).cast("int")
-    if other:
-        new = new.join(_union(other, with_level=True), "vertex", "left")
-        met = F.col("level")
-    stats = Observation(f"bfs_hop_{hop}_{uuid.uuid4().hex[:6]}")
-    hit = F.lit(0) if target is None else F.when(F.col("vertex") == F.lit(target), 1).otherwise(0)
-    saved = (new.observe(stats, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"), F.min(met).alias("met"))
-             .select("vertex").checkpoint(eager=True))
-    metrics = stats.get
-    return saved, int(metrics["n"] or 0), metrics["hit"] == 1, metrics["met"]
-
-
-def _check_hops(hop: int, max_hops: int | None) -> None:
-    if max_hops is not None and hop >= max_hops:
+def _stored_edges(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """The (src, dst) edges written once to the shared folder, spread by both endpoints."""
+    path = job_dir(spark, "bfs_edges")
+    edges.select("src", "dst").repartition("src", "dst").write.parquet(path)
+    return spark.read.schema("src bigint, dst bigint").parquet(path)
+
+
+class _Search:
+    """Vertices reached from one vertex over ``edges``, each with its distance."""
+
+    def __init__(self, edges: DataFrame, start: int, source: str = "src", target: str = "dst"):
+        self.edges = edges.select(F.col(source).alias("_from"), F.col(target).alias("vertex"))
+        self.frontier = edges.sparkSession.createDataFrame([(int(start), 0)], "vertex bigint, distance int")
+        self.size, self.hops = 1, 0
+        self._tables = [(0, self.frontier)]  # (how often merged, vertices with distances)
+
+    def reached(self) -> DataFrame:
+        """(vertex, distance) of everything reached so far."""
+        return reduce(DataFrame.unionByName, [table for _, table in self._tables])
+
+    def _keep(self, level: DataFrame) -> None:
+        """Add a level; whenever MERGED tables of one rank have gathered they become one of the next."""
+        self._tables.append((0, level))
+        while len(self._tables) >= MERGED and self._tables[-MERGED][0] == self._tables[-1][0]:
+            rank, last = self._tables[-1][0], self._tables[-MERGED:]
+            whole = reduce(DataFrame.unionByName, [table for _, table in last])
+            self._tables[-MERGED:] = [(rank + 1, whole.repartition("vertex").checkpoint(eager=True))]
+
+    def expand(self, other: _Search | None = None) -> int | None:
+        """One hop further; the least distance at which ``other`` has seen one of the new vertices.
+
+        Size and meeting point are observed while the level is checkpointed, so a hop is one job.
+        """
+        self.hops += 1
+        step = self.frontier.select(F.col("vertex").alias("_from"))
+        step = F.broadcast(step) if self.size <= BROADCAST_ROWS else step
+        new = (self.edges.join(step, "_from").select("vertex").distinct()
+               .join(self.reached().select("vertex"), "vertex", "left_anti"))
+        met = F.lit(None).cast("int")
+        if other:
+            new = new.join(other.reached().withColumnRenamed("distance", "_met"), "vertex", "left")
+            met = F.col("_met")
+        stats = Observation(f"bfs_hop_{uuid.uuid4().hex[:12]}")
+        self.frontier = (new.observe(stats, F.count(F.lit(1)).alias("n"), F.min(met).alias("met"))
+                         .select("vertex", F.lit(self.hops).alias("distance")).checkpoint(eager=True))
+        self.size = int(stats.get["n"] or 0)
+        if self.size:
+            self._keep(self.frontier)
+        return stats.get["met"]
+
+
+def _check_hops(hops: int, max_hops: int | None) -> None:
+    if max_hops is not None and hops >= max_hops:
         raise RuntimeError(f"search stopped after {max_hops} hops with a non-empty frontier")
 
 
-def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, target: int | None = None,
-               max_hops: int | None = None) -> tuple[list[DataFrame], int | None]:
-    """Breadth-first search from ``source`` over (src, dst) edges.
+def bfs_distances(spark: SparkSession, edges: DataFrame, source: int,
+                  max_hops: int | None = None) -> DataFrame:
+    """(vertex, distance) for every vertex reachable from ``source``, source included at 0.
 
-    Returns the checkpointed frontier of every level (level i holds the
-    vertices first reached after i hops) and, with a ``target``, its distance
-    (None if unreachable).  ``max_hops`` only bounds the work; when it is hit
-    before the frontier empties a ``RuntimeError`` is raised rather than
-    reporting vertices as unreachable.
+    ``max_hops`` only bounds the work; when it is hit before the frontier empties a
+    ``RuntimeError`` is raised rather than leaving vertices out.
     """
     shared_root(spark)
-    levels = [_start(spark, source)]
-    if target is not None and target == source:
-        return levels, 0
-    with _bucketed_edges(spark, edges) as graph:
-        hop = 0
-        while True:
-            _check_hops(hop, max_hops)
-            hop += 1
-            new, n, found, _ = _expand(graph, levels, hop, target)
-            if n == 0:
-                return levels, None
-            levels.append(new)
-            if found:
-                return levels, hop
-
-
-def bfs_distances(spark: SparkSession, edges: DataFrame, source: int,
-                  max_hops: int | None = None) -> DataFrame:
-    """(vertex, distance) for every vertex reachable from ``source``, source included at 0."""
-    levels, _ = bfs_levels(spark, edges, source, max_hops=max_hops)
-    return _union(levels, with_level=True).withColumnRenamed("level", "distance")
+    search = _Search(_stored_edges(spark, edges), source)
+    while search.size:
+        _check_hops(search.hops, max_hops)
+        search.expand()
+    return search.reached()
 
 
 def hop_distance(spark: SparkSession, edges: DataFrame, source: int, target: int,
                  max_hops: int | None = None) -> int | None:
     """Least number of edges from ``source`` to ``target``; None when there is no path.
 
-    Bidirectional breadth-first search: levels grow forward from the source
-    over the edges and backward from the target over the reversed edges, always
-    on the side whose last level is smaller, so each side only explores about
-    half the depth.  After every hop the new level is joined with the vertices
-    the other side has seen; the first meeting gives the distance (the smallest
-    sum of the two levels).  A side whose frontier empties without a meeting
-    proves there is no path.  ``max_hops`` bounds the hops of both sides together.
+    Bidirectional breadth-first search: levels grow forward from the source and
+    backward from the target over the same edge table, always on the side whose
+    last level is smaller, so each side only explores about half the depth.  The
+    first meeting gives the distance (the smallest sum of the two levels).  A side
+    whose frontier empties without a meeting proves there is no path.  ``max_hops``
+    bounds the hops of both sides together.
     """
     if source == target:
         return 0
     shared_root(spark)
-    # The backward table is written from the stored forward one, not from the input again.
-    with _bucketed_edges(spark, edges) as fwd, \
-            _bucketed_edges(spark, fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) as bwd:
-        sides = [{"graph": fwd, "levels": [_start(spark, source)], "size": 1},
-                 {"graph": bwd, "levels": [_start(spark, target)], "size": 1}]
-        hop = 0
-        while True:
-            _check_hops(hop, max_hops)
-            hop += 1
-            side, other = (sides[0], sides[1]) if sides[0]["size"] <= sides[1]["size"] else (sides[1], sides[0])
-            new, n, _, met = _expand(side["graph"], side["levels"], hop, other=other["levels"])
-            if n == 0:
-                return None
-            if met is not None:
-                return len(side["levels"]) + int(met)
-            side["levels"].append(new)
-            side["size"] = n
+    stored = _stored_edges(spark, edges)
+    sides = [_Search(stored, source), _Search(stored, target, "dst", "src")]
+    while True:
+        _check_hops(sides[0].hops + sides[1].hops, max_hops)
+        side, other = sorted(sides, key=lambda s: s.size)
+        met = side.expand(other)
+        if met is not None:
+            return side.hops + int(met)
+        if not side.size:
+            return None

@@ -7,7 +7,6 @@ store, look up, slice, change and empty it.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from lakeworks.operators import keyed
 from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 KEY = ["brand", "model", "engine", "acceleration"]
 PARTITION_KEY = ["brand", "model"]
 COLUMNS = ["brand", "model", "engine", "acceleration", "drive_wheel", "turbo", "write_seq"]
@@ -37,12 +34,9 @@ def latest_of(writes: DataFrame) -> DataFrame:
 def cars_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current car table: one row per key, the write with the largest write_seq wins.
 
-    Writes with a NULL key column are refused; their number is logged.
+    Writes with a NULL key column are refused.
     """
-    writes = car_writes(spark, tables_dir)
-    _, refused = keyed.split_null_keys(writes, KEY)
-    log.info("car writes refused for a NULL key: %d", refused.count())
-    return latest_of(writes)
+    return latest_of(car_writes(spark, tables_dir))
 
 
 def store(spark: SparkSession, cars: DataFrame, path: str | None = None) -> str:
@@ -167,12 +161,16 @@ def cars_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.truncate_table(spark, path).select(*COLUMNS)
 
 
-def cars_copy(spark: SparkSession, tables_dir: str, min_brand_length: int = 5) -> DataFrame:
-    """Upsert current cars with long brand names into a table keyed by (brand, model) only."""
+def cars_copy(spark: SparkSession, tables_dir: str, min_brand_length: int = 5,
+              target: str | None = None) -> DataFrame:
+    """Upsert current cars with long brand names into a table keyed by (brand, model) only.
+
+    ``target`` is the path of such a table, by default an empty one; the result is a new table.
+    """
     cars = latest_of(car_writes(spark, tables_dir)).filter(F.length("brand") >= min_brand_length)
     rows = keyed.latest_per_key(cars, PARTITION_KEY, "write_seq").select(*COLUMNS)
-    target = spark.createDataFrame([], SCHEMA)
-    merged = keyed.upsert(target, rows, PARTITION_KEY)
+    present = read_cars(spark, target) if target else spark.createDataFrame([], SCHEMA)
+    merged = keyed.upsert(present, rows, PARTITION_KEY)
     path = job_dir(spark, "cars_by_model")
     keyed.write_keyed(merged, path, PARTITION_KEY)
     return read_cars(spark, path)

@@ -92,7 +92,7 @@ def user_function_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
     domains = rows.select("member_id", domain(F.col("profile.contact.email")).alias("email_domain"))
     tag_rows = flat_map(rows.select("member_id", "tags"), _CleanTags, "tag string", ["tags"])
     tags = map_groups(tag_rows.select("member_id", "tag"), ["member_id"], _tag_summary,
-                      "member_id string, tags_clean string", rows_per_call=50_000)
+                      "member_id string, tags_clean string", small_groups=True)
     bands = map_batches(rows.select("member_id", F.col("profile.account.balance").alias("balance")),
                         _balance_band, "member_id string, balance_band string")
     return (domains.join(tags, "member_id", "left").join(bands, "member_id", "left")

@@ -84,3 +84,12 @@ def test_long_key_lists_use_a_semi_join(spark, sf001):
     wanted = set(pairs[:150])
     assert sorted(many.collect()) == sorted(r for r in current.collect() if (r.brand, r.model) in wanted)
     assert few.count() <= many.count()
+
+
+def test_copy_into_a_table_with_rows(spark, sf001):
+    fresh = cars.cars_copy(spark, sf001)
+    known = fresh.orderBy("brand", "model").first()
+    other = ("Zzz (made up)", "m", "e", 1.0, "AWD", True, 1)
+    old = spark.createDataFrame([(known.brand, known.model, "old", 9.0, "FWD", False, 0), other], cars.SCHEMA)
+    merged = cars.cars_copy(spark, sf001, target=cars.store(spark, old)).collect()
+    assert sorted(merged) == sorted([*fresh.collect(), other])

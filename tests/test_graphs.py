@@ -1,6 +1,7 @@
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.operators import graph
 from lakeworks.plans import graphs
@@ -74,3 +75,23 @@ def test_bidirectional_distance_equals_plain_search(spark):
     for s, t in [(0, 1), (3, 17), (5, 5), (11, 39), (22, 8), (37, 2)]:
         want = python_bfs(pairs, s).get(t)
         assert graph.hop_distance(spark, g, s, t) == want, (s, t)
+
+
+def test_long_chain_and_hub(spark):
+    """A chain of 40 hops that starts at a vertex with a third of all edges."""
+    chain = spark.range(40).select("id", (F.col("id") + 1).alias("next"))
+    hub = spark.range(1000, 1020).select(F.lit(0).cast("bigint"), "id")
+    g = chain.union(hub).toDF("src", "dst")
+    got = {r.vertex: r.distance for r in graph.bfs_distances(spark, g, 0).collect()}
+    assert got == {**{i: i for i in range(41)}, **{i: 1 for i in range(1000, 1020)}}
+    assert graph.hop_distance(spark, g, 0, 40) == 40
+
+
+def test_edges_of_a_hub_are_not_shuffled_by_vertex(spark):
+    """Edges are stored by both endpoints, so a hub's edges lie in several files."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = graph._stored_edges(spark, spark.range(1, 1000).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stored.select(F.input_file_name()).distinct().count() > 1

@@ -108,5 +108,5 @@ def test_bucketed_group_calls_match_plain_groups(spark):
 
     df = spark.range(3000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
     plain = map_groups(df, ["k"], summary, "k long, n long, s long")
-    batched = map_groups(df, ["k"], summary, "k long, n long, s long", rows_per_call=100)
+    batched = map_groups(df, ["k"], summary, "k long, n long, s long", small_groups=True)
     assert sorted(plain.collect()) == sorted(batched.collect())

@@ -31,3 +31,13 @@ def _rows(df):
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_same_result_when_input_is_resplit(spark, odd, reshuffled, job):
     assert _rows(job(spark, odd)) == _rows(job(spark, reshuffled))
+
+
+def test_broadcast_needs_few_rows_and_few_bytes(spark):
+    from lakeworks.operators.sizing import small_side
+
+    rows = spark.range(100).selectExpr("id", "repeat('x', 1000) AS wide")
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(small_side(rows))
+    assert not hinted(small_side(rows, max_rows=99))
+    assert not hinted(small_side(rows, max_bytes=50_000))

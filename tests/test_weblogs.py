@@ -112,3 +112,13 @@ def test_sample_equals_full_enumeration(spark, odd):
     fast = sorted(r.line for r in weblogs.bernoulli_sample(lines, 0.3, 11).collect())
     brute = sorted(r.line for r in _sample_repeated(lines, ["line"], 0.3, 11).collect())
     assert fast == brute and len(fast) > 0
+
+
+def test_trailing_mean_across_blocks_of_time(spark):
+    from lakeworks.operators.windows import trailing_mean
+
+    times = [*range(-30, 200, 7), 79, 80, 81, 160, 160, None]
+    rows = spark.createDataFrame([("a", t, float(i)) for i, t in enumerate(times)], "k string, t bigint, v double")
+    for r in trailing_mean(rows, "k", "t", "v", 10).collect():
+        near = [i for i, t in enumerate(times) if t is not None and r.t is not None and r.t - 10 <= t <= r.t]
+        assert r.trailing_mean == (sum(near) / len(near) if near else None)
