@@ -5,7 +5,9 @@ equal strings of the wanted length have samples at the same places: a position i
 the name of the few bytes after it is the least among its neighbours.  A name stands for
 3, 9, 27 and 81 bytes in turn, each made of a triple of the names below it.  Sampled
 suffixes are brought together by name, those alone with theirs drop out, and the suffixes
-between samples are merged in by comparing the strings that start there.
+between samples are merged in by comparing the strings that start there: first all that a
+sample stands for at once, then a few at a time, and one by one only where a repeat begins
+or ends.
 
 Names are 64-bit hashes rather than ranks.  That makes every level of the recursion local
 to a document, and only names of sampled positions are ever shuffled.
@@ -24,9 +26,11 @@ from lakeworks.llm.rows import map_rows
 from lakeworks.llm.storage import stored
 
 NEIGHBOURS = 128  # positions of which at least one is sampled
+STEP = 8  # neighbouring strings compared at once; what they do not share fits in two integers
 _NAMED = 81
 _PART = 1 << 20
 
+
 def _names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the 9 and of the 81 bytes from every position on."""
     names, short = data.astype(np.uint64) + np.uint64(1), None
@@ -50,17 +54,26 @@ class _Part:
 
     def __init__(self, data: bytes, start: int, end: int, length: int):
         self.base, self.length = start, length
-        codes = np.frombuffer(data[start:end], np.uint8)
-        self.short, self.long = _names(codes)
-        self.last = len(codes) - length  # the last string that fits
-
-    def strings(self, at: np.ndarray) -> np.ndarray:
-        """Names of the strings of ``length`` bytes from the given positions on."""
-        steps = [*range(0, self.length - _NAMED, _NAMED), self.length - _NAMED]
-        return name_of(*[self.long[at + s] for s in steps])
-
-    def samples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per sample: its name and position, and the first and last string it stands for."""
+        self.codes = np.frombuffer(data[start:end], np.uint8)
+        self.short, self.long = _names(self.codes)
+        self.last = len(self.codes) - length  # the last string that fits
+
+    def strings(self, at: np.ndarray, less: int = 0) -> np.ndarray:
+        """Names of the strings of ``length - less`` bytes from the given positions on."""
+        rest = self.length - less - _NAMED
+        return name_of(*[self.long[at + s] for s in [*range(0, rest, _NAMED), rest]])
+
+    def bytes_at(self, at: np.ndarray, step: int, count: np.ndarray) -> np.ndarray:
+        """Up to STEP - 1 bytes, ``count`` of them, from each position on in steps of 1 or -1, as one integer."""
+        total = np.zeros(len(at), np.uint64)
+        for i in range(STEP - 1):
+            inside = i < count
+            total[inside] |= self.codes[at[inside] + step * i].astype(np.uint64) << np.uint64(8 * i)
+        return total
+
+    def samples(self) -> tuple[np.ndarray, ...]:
+        """Per sample: its name and position, the first and last string it stands for, and how many more
+        it would stand for if the text went on.  The name covers all bytes that those strings share."""
         order = (self.short >> np.uint64(32)).astype(np.uint32)
         least = _slide(order, NEIGHBOURS, np.minimum)
         # The greatest minimum of the runs that hold a position equals its value if it was the least in one.
@@ -70,7 +83,8 @@ class _Part:
         high = np.minimum(at - NEIGHBOURS + 1, self.last)
         used = high >= low
         at, low, high = at[used], low[used], high[used]
-        return name_of(self.long[at], self.long[at + 49]), at, low, high
+        end = at - NEIGHBOURS + 1
+        return self.strings(end, NEIGHBOURS - 1), at, low, high, end - high
 
 
 def _parts(data: bytes, length: int) -> Iterator[tuple[_Part, int, int]]:
@@ -83,13 +97,37 @@ def _parts(data: bytes, length: int) -> Iterator[tuple[_Part, int, int]]:
 
 
 def _blocks(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per sample: its name, the name of all it stands for, and the first such string and how many follow."""
+    """Per sample: its name, the name of all it stands for, the first such string, their number, and how many
+    the end of the text cut off."""
     for part, first, stop in _parts(data, length):
-        name, at, low, high = part.samples()
+        name, at, low, high, cut = part.samples()
         own = (at >= first) & (at < stop)
-        name, low, high = name[own], low[own], high[own]
+        name, low, high, cut = name[own], low[own], high[own], cut[own]
         block = name_of(part.strings(low), part.strings(high), (high - low).astype(np.uint64))
-        yield name, block, low + part.base, high - low + 1
+        yield name, block, low + part.base, high - low + 1, cut
+
+
+def _steps(key: int, data: bytes, places: list, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The strings in ``places`` (start, n, cut, settled), up to STEP neighbours at a time.
+
+    Per step: the name of the bytes that all its strings share, the row, the first string, how far
+    before the shared bytes the last and the first string start, and the bytes on both sides of them.
+    """
+    start, n, cut, settled = np.array(sorted(map(tuple, places)), np.int64).T
+    done = 0
+    for part, _, stop in _parts(data, length):
+        last = np.searchsorted(start, part.base + stop)
+        first, high, more, known = start[done:last], (start + n - 1)[done:last], cut[done:last], settled[done:last]
+        done = last
+        # Steps are counted from the sample, so that equal strings fall into equal steps.
+        size = (high + more - first) // STEP - more // STEP + 1
+        place = np.repeat(np.arange(len(size)), size)
+        step = np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size) + (more // STEP)[place]
+        top = (high + more)[place] - STEP * step
+        near, far = top - np.minimum(high[place], top), top - np.maximum(first[place], top - STEP + 1)
+        at = top - part.base
+        yield (part.strings(at, STEP - 1), np.full(len(at), key), top - far, near, far, part.bytes_at(at - 1, -1, far),
+               part.bytes_at(at + length - STEP + 1, 1, STEP - 1 - near), known[place])
 
 
 def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -103,32 +141,42 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     names = emit(texts, lambda key, data: ((name,) for name, *_ in _blocks(data, length)), "name bigint")
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
     blocks = emit(texts, lambda key, data: ((*b[:2], np.full(len(b[0]), key), *b[2:]) for b in _blocks(data, length)),
-                  "name bigint, block bigint, key bigint, start bigint, n bigint")
+                  "name bigint, block bigint, key bigint, start bigint, n bigint, cut bigint")
     met = stored(blocks.join(shared, "name"))
     kinds = stored(met.groupBy("name", "block").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
+        F.count("*").alias("copies"), F.min(F.struct("key", "start", "n", "cut")).alias("one")))
     whole = met.join(kinds.filter("copies > 1").select("name", "block"), ["name", "block"], "left_semi").select(
         "key", "start", (F.col("start") + F.col("n") - 1 + length).alias("stop"))
-    # Where a repeat begins or ends, or a copy was edited, strings are compared one by one.
-    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("name")
-    open_blocks = kinds.join(mixed, "name", "left_semi").select("one.*", (F.col("copies") > 1).alias("settled"))
-    wanted = open_blocks.groupBy("key").agg(F.collect_list(F.struct("start", "n", "settled")).alias("places"))
-
-    def strings(key, data, places):
-        start, n, settled = np.array(sorted((p["start"], p["n"], p["settled"]) for p in places), np.int64).T
-        done = 0
-        for part, _, stop in _parts(data, length):
-            last = np.searchsorted(start, part.base + stop)
-            size = n[done:last]
-            at = np.repeat(start[done:last] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            yield part.strings(at - part.base), np.full(len(at), key), at, np.repeat(settled[done:last], size)
-            done = last
-
-    single = stored(emit(texts.join(wanted, "key"), strings, "name bigint, key bigint, start bigint, settled bigint"))
+
+    # Where a repeat begins or ends, or a copy was edited, a few strings are compared at a time.
+    wanted = _mixed(kinds).select("one.*", (F.col("copies") > 1).cast("bigint").alias("settled")).groupBy("key").agg(
+        F.collect_list(F.struct("start", "n", "cut", "settled")).alias("places"))
+    steps = stored(emit(texts.join(wanted, "key"), lambda key, data, places: _steps(
+        key, data, [p.values() for p in places], length),
+        "name bigint, key bigint, start bigint, near bigint, far bigint, left bigint, right bigint, settled bigint"))
+    same = ["name", "near", "far", "left", "right"]
+    step_kinds = stored(steps.groupBy(*same).agg(
+        F.count("*").alias("copies"), F.max("settled").alias("settled"), F.min(F.struct("key", "start")).alias("one")))
+    parts = steps.filter("settled = 0").join(step_kinds.filter("copies > 1").select(*same), same, "left_semi").select(
+        "key", "start", (F.col("start") + F.col("far") - F.col("near") + length).alias("stop"))
+
+    # What is still open is compared string by string: the shared bytes and what each string adds to them.
+    low_bytes = "{0} & (shiftleft(1L, cast(8 * ({1}) as int)) - 1)"
+    single = stored(_mixed(step_kinds).select("*", F.explode(F.sequence("near", "far")).alias("i")).select(
+        F.xxhash64("name", "i", F.expr(low_bytes.format("left", "i")),
+                   F.expr(low_bytes.format("right", f"{STEP - 1} - i"))).alias("name"),
+        "one.key", (F.col("one.start") + F.col("far") - F.col("i")).alias("start"),
+        ((F.col("copies") > 1) | (F.col("settled") > 0)).alias("settled")))
     again = single.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    edges = single.filter("settled = 0").join(again, "name", "left_semi").select(
+    edges = single.filter("not settled").join(again, "name", "left_semi").select(
         "key", "start", (F.col("start") + length).alias("stop"))
-    return whole.union(edges)
+    return whole.union(parts).union(edges)
+
+
+def _mixed(kinds: DataFrame) -> DataFrame:
+    """The rows of ``kinds`` whose name has several kinds."""
+    names = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("name")
+    return kinds.join(names, "name", "left_semi")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

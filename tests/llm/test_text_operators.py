@@ -92,6 +92,10 @@ def test_packing_in_several_rounds(spark, monkeypatch):
 def test_repeated_bytes_equal_brute_force(spark, odd_texts):
     base = " ".join(words(500, 3))
     texts = odd_texts + [(20, base), (21, "z" * 90 + base[500:899] + "y"), (22, "q" * 90 + base[500:900] + "w"), (23, "-" * 401)]
+    pick = random.Random(4)
+    for i in range(30, 70):  # copies that start, end or were edited anywhere
+        start, stop, edit = pick.randint(0, 300), pick.randint(700, len(base)), pick.randint(300, 2000)
+        texts.append((i, base[start:edit] + "X" + base[edit + 1:stop] if i % 2 else base[start:stop]))
     data = [(i, (t or "").encode()) for i, t in texts]
     count = Counter(b[p:p + 400] for _, b in data for p in range(len(b) - 399))
     want = []
