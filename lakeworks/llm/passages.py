@@ -5,18 +5,18 @@ function, all passages whose least shingle hash is the same one form a compact w
 node of the Cartesian tree over the hashes.  The nodes wide enough to hold a passage are
 the runs of equal positions in the sliding minimum, which yields them without the tree.
 Windows that share their least shingle are brought together.  Equal windows are repeats as
-they stand; for the others, the shingles that a window shares with its group are counted,
-and a passage of it is a near duplicate if they reach the wanted similarity.
+they stand.  Of the others, those whose shingles recur in the group at all are compared with
+one another: two passages are near duplicates if they share enough shingles with each other.
 
-Groups are never paired up: counting shingles by group is linear in its size, however many
-documents share a passage.
+Windows are compared in the order of their documents, and one whose passages have all found
+their first document is not compared again.  So a passage that very many documents share
+takes one comparison per document.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,7 +29,9 @@ from lakeworks.llm.storage import stored
 SHINGLE = 5
 _SEEDS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1)
 _PART = 1 << 20
-GROUP = 2_000  # windows of a group that one task compares at once
+GROUP = 2_000  # windows of a group that are dealt out together
+_BATCH = 1 << 18  # shingles that are looked up at once
+_NO_ID = (1 << 63) - 1  # stands for a NULL doc_id, after all others
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -84,81 +86,205 @@ def compact_windows(data: bytes, width: int, hashes: int) -> Iterator[tuple[np.n
         yield name_of(names[least[first]] + np.uint64(seed)), kind, first, n
 
 
-def _similar(window: tuple, at: np.ndarray, width: int, enough: int) -> Iterator[tuple]:
-    """The stretches of a window whose passages have ``enough`` shared shingles; ``at`` says where those are."""
-    name, _, key, start, n = window[:5]
-    hit = np.zeros(n + width, np.int64)
-    hit[at + 1] = 1
-    total = np.cumsum(hit)
-    good = np.flatnonzero(total[width:] - total[:n] >= enough)
-    for run in np.split(good, np.flatnonzero(np.diff(good) > 1) + 1) if len(good) else ():
-        inside = at[(at >= run[0]) & (at < run[-1] + width)]
-        yield name, key, start + int(inside[0]), start + int(inside[-1]) + SHINGLE
+def _recurring(flat: np.ndarray, owner: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles numbered by occurrence in their window, and whether each is in another window of its group."""
+    names = group[owner] << 32 | flat
+    order = np.argsort(names, kind="stable")
+    names, who = names[order], owner[order]
+    first = np.flatnonzero(np.diff(names, prepend=-1))
+    sizes = np.diff(np.append(first, len(names)))
+    shared = np.empty(len(flat), bool)
+    shared[order] = np.repeat(who[first] != who[first + sizes - 1], sizes)
+    fresh = np.ones(len(flat), bool)
+    fresh[1:] = (names[1:] != names[:-1]) | (who[1:] != who[:-1])
+    begin = np.flatnonzero(fresh)
+    times = np.arange(len(flat)) - np.repeat(begin, np.diff(np.append(begin, len(flat))))
+    numbered = np.empty(len(flat), np.int64)
+    numbered[order] = (names & 0xFFFFFFFF) | times << 32
+    return numbered, shared
+
+
+def _alike(at: np.ndarray, n: np.ndarray, start: np.ndarray, n_one: int, start_one: int, apart: np.ndarray,
+           width: int, enough: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which passages of some windows have a near duplicate in one other window, and which of that one have.
+
+    ``at`` has the place in the other window of each shingle, or -1.  Passages of one text
+    (where ``apart`` is false) count only if they do not overlap.
+    """
+    grid = np.zeros((len(at), 2 * width, 2 * width), np.min_scalar_type(2 * width))
+    k, a = np.nonzero(at >= 0)
+    grid[k, a + 1, at[k, a] + 1] = 1
+    grid = grid.cumsum(1, grid.dtype)
+    grid = (grid[:, width:] - grid[:, :-width]).cumsum(2, grid.dtype)
+    both = grid[:, :, width:] - grid[:, :, :-width]
+    place = np.arange(width)
+    good = (both >= enough) & (place < n[:, None])[:, :, None] & (place < n_one)
+    for k in np.flatnonzero(~apart):
+        good[k] &= np.abs((start[k] + place)[:, None] - start_one - place) >= width + SHINGLE - 1
+    return good.any(2), good.any(1)
+
+
+def _matches(windows: list[tuple], runs: np.ndarray, possible: np.ndarray, width: int, enough: int) -> Iterator[tuple]:
+    """(window, start, stop, first doc) of the near duplicates among the windows of a group, sorted by doc.
+
+    ``runs`` has a window's shingles per row, filled up with -1; ``possible`` says which
+    passages have enough shingles that recur in the group.
+    """
+    key, start, n, doc = (np.array([w[i] for w in windows], np.int64) for i in (2, 3, 4, 5))
+    equal = np.array([w[6] for w in windows])
+    open_ = possible.copy()  # passages without a first document yet
+
+    def stretch(i, good, hit):
+        good = np.flatnonzero(good)
+        inside = np.flatnonzero(hit[good[0]:good[-1] + width]) + good[0]
+        return int(start[i] + inside[0]), int(start[i] + inside[-1] + SHINGLE)
+
+    for one in range(len(windows)):
+        alone = not equal[one] and open_[one].any()
+        later = np.arange(one + 1, len(windows))
+        if not alone:
+            later = later[open_[later].any(1)]
+        if not len(later):
+            continue
+        order = np.argsort(runs[one], kind="stable")
+        known = runs[one][order]
+        mine, used = np.zeros(width, bool), np.zeros(2 * width - 1, bool)
+        for some in np.split(later, range(256, len(later), 256)):
+            place = np.minimum(np.searchsorted(known, runs[some]), len(known) - 1)
+            at = np.where((known[place] == runs[some]) & (runs[some] >= 0), order[place], -1)
+            hits = np.zeros((len(some), 2 * width), np.int16)
+            np.cumsum(at >= 0, axis=1, out=hits[:, 1:])
+            near = hits[:, width:] - hits[:, :-width] >= enough
+            near = (near if alone else near & open_[some]).any(1)
+            some, at = some[near], at[near]
+            if not len(some):
+                continue
+            theirs, own = _alike(at, n[some], start[some], n[one], start[one], key[some] != key[one], width, enough)
+            mine |= own.any(0)
+            used[at[own.any(1)]] |= at[own.any(1)] >= 0
+            new = theirs & open_[some]
+            for i, good, where in zip(some, new, at):
+                if good.any():
+                    yield (int(i), *stretch(i, good, where >= 0), int(doc[one]))
+            open_[some] &= ~theirs
+        if alone and (mine & open_[one]).any():
+            yield (one, *stretch(one, mine & open_[one], used), int(doc[one]))
+
+
+def _compared(rows: Iterator[tuple], width: int, enough: int) -> Iterator[tuple]:
+    """``_matches`` of every group; rows are sorted by group, which is their first two columns, and doc."""
+    def found(held):
+        sizes = np.array([len(w[-1]) // 4 for w in held])
+        owner = np.repeat(np.arange(len(held)), sizes)
+        flat = np.frombuffer(b"".join(w[-1] for w in held), np.uint32).astype(np.int64)
+        group = np.cumsum([i > 0 and held[i][:2] != held[i - 1][:2] for i in range(len(held))])
+        numbered, shared = _recurring(flat, owner, group)
+        place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        total = np.append(0, np.cumsum(shared))
+        begin = np.flatnonzero(place <= sizes[owner] - width)
+        begin = begin[total[begin + width] - total[begin] >= enough]
+        left, row = np.unique(owner[begin], return_inverse=True)
+        possible = np.zeros((len(left), width), bool)
+        possible[row, place[begin]] = True
+        runs = np.full((len(left), 2 * width - 1), -1, np.int64)
+        slot = np.full(len(held), -1)
+        slot[left] = np.arange(len(left))
+        inside = slot[owner] >= 0
+        runs[slot[owner[inside]], place[inside]] = numbered[inside]
+        for part in np.split(np.arange(len(left)), np.flatnonzero(np.diff(group[left])) + 1):
+            if len(part) > 1:
+                windows = [(held[i][0], *held[i][2:]) for i in left[part]]
+                for i, start, stop, first in _matches(windows, runs[part], possible[part], width, enough):
+                    name, kind, key, _, _, _, equal = windows[i][:7]
+                    yield name, kind, key, start, stop, first, equal, windows[i][3]
+
+    held, size = [], 0
+    for row in rows:
+        if size > _BATCH and row[:2] != held[-1][:2]:
+            yield from found(held)
+            held, size = [], 0
+        held.append(row)
+        size += len(row[-1]) // 4
+    if held:
+        yield from found(held)
+
+
+def _least_first(found: list[dict], words: int) -> Iterator[tuple[int, int, int]]:
+    """(first, start, stop) of one text without those that lie in a stretch with a smaller first.
+
+    ``found`` is sorted.  Stretches of equal first become one if no passage of ``words``
+    words lies in the whole but in none of them.
+    """
+    whole: list[list[int]] = []
+    for f in found:
+        if whole and whole[-1][0] == f["first"] and f["start"] <= whole[-1][2] - words + 1:
+            whole[-1][2] = max(whole[-1][2], f["stop"])
+        else:
+            whole.append([f["first"], f["start"], f["stop"]])
+    first, start, stop = np.array(whole, np.int64).T
+    for i, one in enumerate(whole):
+        less = np.searchsorted(first, one[0])
+        if not ((start[:less] <= one[1]) & (stop[:less] >= one[2])).any():
+            yield tuple(one)
 
 
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 2) -> DataFrame:
     """``key``, ``doc_id``, ``start``, ``stop`` (words) and ``first_id`` of passages that recur nearly unchanged.
 
     ``docs`` has ``key`` (a 64-bit name of the row), ``doc_id`` and ``data``.  ``first_id`` is the
-    smallest doc_id in which a passage of the same group was found.  Rows may overlap.
+    smallest doc_id in which the passage itself or a near duplicate of it was found.  Rows may overlap.
     """
     width = words - SHINGLE + 1
     enough = math.ceil(2 * width * similarity / (1 + similarity) - 1e-9)  # shared shingles at that Jaccard index
-    texts = docs.select("key", "data")
-    names = emit(texts, lambda key, data: ((name,) for name, *_ in compact_windows(data, width, hashes)), "name bigint")
+    texts = docs.select("key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "data")
+    names = emit(texts.select("key", "data"), lambda key, data: (
+        (name,) for name, *_ in compact_windows(data, width, hashes)), "name bigint")
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    windows = emit(texts, lambda key, data: ((*w[:2], np.full(len(w[0]), key), *w[2:])
-                                             for w in compact_windows(data, width, hashes)),
-                   "name bigint, kind bigint, key bigint, start bigint, n bigint")
+    windows = emit(texts, lambda key, doc, data: ((*w[:2], np.full(len(w[0]), key), *w[2:], np.full(len(w[0]), doc))
+                                                  for w in compact_windows(data, width, hashes)),
+                   "name bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint")
     met = stored(windows.join(shared, "name"))
     kinds = stored(met.groupBy("name", "kind").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
-    whole = met.join(kinds.filter("copies > 1").select("name", "kind"), ["name", "kind"], "left_semi").select(
-        "name", "key", "start", (F.col("start") + F.col("n") - 1 + words).alias("stop"))
+        F.count("*").alias("copies"), F.min(F.struct("doc", "key", "start", "n")).alias("one")))
+    equal = stored(met.join(kinds.filter("copies > 1").select("name", "kind", F.col("one.doc").alias("first")),
+                            ["name", "kind"]).select("name", "kind", "key", "start", "n", "first"))
+    whole = equal.select("key", "start", (F.col("start") + F.col("n") - 1 + words).alias("stop"), "first")
 
-    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("name")
-    wanted = kinds.join(mixed, "name", "left_semi").select("name", "kind", "copies", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("name", "kind", "start", "n", "copies")).alias("places"))
+    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select(
+        "name", F.ceil(F.col("kinds") / GROUP).cast("int").alias("parts"))
+    wanted = kinds.join(mixed, "name").select("name", "kind", "copies", "parts", "one.*").groupBy("key").agg(
+        F.collect_list(F.struct("name", "kind", "start", "n", "doc", "copies", "parts")).alias("places"))
 
     def contents(rows):
         for key, data, places in rows:
-            found = shingles(data).view(np.int64)
+            found = (shingles(data) >> np.uint64(32)).astype(np.uint32)
             for p in places:
-                run = found[p["start"]:p["start"] + p["n"] + width - 1] >> 32
-                yield p["name"], p["kind"], key, p["start"], p["n"], p["copies"] > 1, run.tolist()
-
-    window = "name bigint, kind bigint, key bigint, start bigint, n bigint, settled boolean"
-    held = stored(map_rows(texts.join(wanted, "key"), contents, f"{window}, shingles array<int>"))
-    large = held.groupBy("name").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > GROUP).select("name")
-
-    def by_group(rows):
-        for _, members in groupby(rows, key=lambda r: r[0]):
-            members = list(members)
-            sizes = [len(m[-1]) for m in members]
-            owner, flat = np.repeat(np.arange(len(members)), sizes), np.concatenate([m[-1] for m in members])
-            _, which = np.unique(flat, return_inverse=True)
-            low, high = np.full(which.max() + 1, len(members)), np.full(which.max() + 1, -1)
-            np.minimum.at(low, which, owner)
-            np.maximum.at(high, which, owner)
-            for member, shared in zip(members, np.split((low != high)[which], np.cumsum(sizes)[:-1])):
-                if not member[5]:
-                    yield from _similar(member, np.flatnonzero(shared), width, enough)
-
-    passage = "name bigint, key bigint, start bigint, stop bigint"
-    small = map_rows(held.join(large, "name", "left_anti").repartition("name").sortWithinPartitions("name"),
-                     by_group, passage)
-    # A group of any size: its shingles are counted by Spark, one row each.
-    single = held.join(large, "name").select("name", "kind", "key", "start", "n", "settled",
-                                             F.posexplode("shingles").alias("at", "shingle"))
-    common = single.groupBy("name", "shingle").agg(F.min("kind").alias("a"), F.max("kind").alias("b")).filter(
-        "a != b").select("name", "shingle")
-    counted = single.filter("not settled").join(common, ["name", "shingle"], "left_semi").groupBy(
-        "name", "kind", "key", "start", "n", "settled").agg(F.sort_array(F.collect_list("at")).alias("at"))
-    hot = map_rows(counted, lambda rows: (p for r in rows for p in _similar(r, np.array(r[-1]), width, enough)), passage)
-    edges = small.union(hot)
-    found = stored(whole.union(edges).join(docs.select("key", "doc_id").distinct(), "key"))
-    leads = found.groupBy("name").agg(F.min("doc_id").alias("first_id"))
-    return found.join(leads, "name").select("key", "doc_id", "start", "stop", "first_id")
+                run = found[p["start"]:p["start"] + p["n"] + width - 1].tobytes()
+                mine = p["kind"] % p["parts"]  # windows of a large group meet in every pair of its parts
+                for other in range(p["parts"]):
+                    if other != mine or p["parts"] == 1:
+                        yield (p["name"], min(mine, other) * p["parts"] + max(mine, other), p["kind"], key,
+                               p["start"], p["n"], p["doc"], p["copies"] > 1, run)
+
+    held = map_rows(texts.select("key", "data").join(wanted, "key"), contents,
+                    "name bigint, part bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint, "
+                    "equal boolean, shingles binary")
+    edited = stored(map_rows(
+        held.repartition("name", "part").sortWithinPartitions("name", "part", "doc", "key", "start"),
+        lambda rows: _compared(rows, width, enough),
+        "name bigint, kind bigint, key bigint, start bigint, stop bigint, first bigint, equal boolean, origin bigint"))
+    # What holds for one of several equal windows holds for all.
+    copied = equal.select("name", "kind", "key", F.col("start").alias("place")).join(
+        edited.filter("equal").drop("key"), ["name", "kind"]).select(
+        "key", (F.col("start") - F.col("origin") + F.col("place")).alias("start"),
+        (F.col("stop") - F.col("origin") + F.col("place")).alias("stop"), "first")
+    found = whole.union(edited.filter("not equal").select("key", "start", "stop", "first")).union(copied)
+    by_text = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "start", "stop"))).alias("found"))
+    least = map_rows(by_text, lambda rows: ((key, *f) for key, found in rows for f in _least_first(found, words)),
+                     "key bigint, first bigint, start bigint, stop bigint")
+    first = F.when(F.col("first") == _NO_ID, F.col("doc_id")).otherwise(F.col("first"))
+    return least.join(docs.select("key", "doc_id").distinct(), "key").select(
+        "key", "doc_id", "start", "stop", first.alias("first_id"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

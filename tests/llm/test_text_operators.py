@@ -161,7 +161,29 @@ def test_near_duplicate_passages(spark):
     assert passages.near_duplicate_passages(table(spark, [])).count() == 0
 
 
-def test_large_passage_groups_take_the_counted_way(spark, monkeypatch):
+def test_first_document_holds_the_passage_itself(spark):
+    def least(text):
+        return {int(n) for names, *_ in passages.compact_windows(" ".join(text).encode(), 46, 2) for n in names}
+
+    texts = [[t[:28] + words(5, i) + t[33:] for t in (words(60, 21), words(60, 22))] for i in range(100, 2000)]
+    one, two = next(t for t in texts if least(t[0]) & least(t[1]))  # both have the phrase as a least shingle
+    docs = table(spark, [(1, " ".join(one)), (2, " ".join(words(9, 23) + one)), (3, " ".join(two)),
+                         (4, " ".join(words(9, 24) + two))])
+    every = passages.near_duplicate_passages(docs).collect()
+    assert {(r.doc_id, r.first_id) for r in every} == {(1, 1), (2, 1), (3, 3), (4, 3)}
+    left = {r.doc_id: r.text for r in passages.drop_copies(docs).collect()}
+    assert left[1] == " ".join(one) and left[3] == " ".join(two)
+
+
+def test_passage_pieced_together_from_several_is_no_near_duplicate(spark):
+    parts = [words(17, 30 + i) for i in range(4)]
+    docs = [(0, sum(parts, []))] + [(i + 1, words(40, 40 + i) + parts[i] + parts[i + 1] + words(40, 50 + i)) for i in range(3)]
+    docs = table(spark, [(i, " ".join(t)) for i, t in docs])
+    assert passages.near_duplicate_passages(docs).count() == 0
+    assert by_id(passages.drop_copies(docs).collect()) == by_id(docs.collect())
+
+
+def test_large_passage_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP", 2)
     passage = words(60, 13)
     docs = table(spark, [(i, " ".join(words(30, 50 + i) + passage + words(30, 90 + i))) for i in range(8)])
