@@ -228,7 +228,7 @@ def _least_first(found: list[dict], words: int) -> Iterator[tuple[int, int, int]
             yield tuple(one)
 
 
-def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 2) -> DataFrame:
+def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 5) -> DataFrame:
     """``key``, ``doc_id``, ``start``, ``stop`` (words) and ``first_id`` of passages that recur nearly unchanged.
 
     ``docs`` has ``key`` (a 64-bit name of the row), ``doc_id`` and ``data``.  ``first_id`` is the
@@ -303,7 +303,7 @@ def merged_runs(found: DataFrame, *by: str) -> DataFrame:
     return found.groupBy(*by).agg(F.expr(merge).alias("runs"))
 
 
-def near_duplicate_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 2) -> DataFrame:
+def near_duplicate_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 5) -> DataFrame:
     """Per document and first document: ``doc_id``, ``first_id``, ``start`` and ``stop`` of each passage, in words.
 
     Passages of at least ``words`` words that recur with a Jaccard index of ``similarity`` or
@@ -315,7 +315,7 @@ def near_duplicate_passages(docs: DataFrame, words: int = 50, similarity: float
     return runs.select("doc_id", "first_id", F.explode("runs").alias("r")).select("doc_id", "first_id", "r.*")
 
 
-def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 2) -> DataFrame:
+def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashes: int = 5) -> DataFrame:
     """``docs`` with each near-duplicate passage left only in the document with the smallest id that has it.
 
     Words go with the white space after them; what is left is otherwise unchanged.  All columns

@@ -183,6 +183,15 @@ def test_passage_pieced_together_from_several_is_no_near_duplicate(spark):
     assert by_id(passages.drop_copies(docs).collect()) == by_id(docs.collect())
 
 
+def test_short_passages_with_an_edit_are_found(spark):
+    texts = []
+    for i in range(150):
+        passage = words(50, 1000 + i)
+        texts += [(2 * i, passage), (2 * i + 1, passage[:25] + ["edited"] + passage[26:])]
+    found = passages.near_duplicate_passages(table(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(i, i - i % 2) for i, _ in texts}
+
+
 def test_large_passage_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP", 2)
     passage = words(60, 13)
