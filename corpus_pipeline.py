@@ -20,9 +20,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and fill in a missing ``lang`` with the predicted one."""
+    """Drop texts without a letter, and fill in a missing ``lang`` with the predicted one.
+
+    If no document has a ``lang`` to learn from, it is ``und`` for all.
+    """
     found = language_id.predict(docs, language_id.fit(docs), *COLUMNS)
-    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).withColumn(
+    lettered = (F.col("lang_pred") != language_id.UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return found.filter(lettered).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

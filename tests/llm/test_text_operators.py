@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import good_quality, known_language
 from lakeworks.llm import language_id, passages, quality_rules, simhash
 from lakeworks.llm.chunked_bpe import encode_texts
 from lakeworks.llm.packing import best_fit, pack, token_pieces
@@ -227,6 +228,14 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(docs.limit(0)).languages == []
 
 
+def test_documents_without_any_label_are_kept(spark):
+    rows = [(i, " ".join(words(80, i)), None, "s", 0) for i in range(5)] + [(5, "12 !", None, "s", 0), (6, None, None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    known = known_language(spark, docs, "")
+    assert {(r.doc_id, r.lang) for r in known.collect()} == {(i, "und") for i in range(5)}
+    assert good_quality(spark, known, "").count() == 5
+
+
 def test_article_text(spark):
     shell = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div>"
              "<article><h1>Head &amp; {0}</h1><p>one<br> two <b>three{0}</b><p>four<!-- x --></p><div class='comments'><p>no</p></div>"
