@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.chunked_bpe import encode_texts
 from lakeworks.llm.embeddings import near_vectors
+from lakeworks.llm.first_fit import fill_sequences
 from lakeworks.llm.language_id import fit, predict
 from lakeworks.llm.packing import pack, token_pieces
 from lakeworks.llm.page_text import extract_text
 from lakeworks.llm.passages import near_duplicate_passages
 from lakeworks.llm.quality_rules import judge, measured
+from lakeworks.llm.ranked_search import rank_documents
 from lakeworks.llm.repeated_bytes import remove_repeats
 from lakeworks.llm.simhash import near_duplicates
 from lakeworks.llm.storage import stored
@@ -86,3 +88,15 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all vectors of equal label whose cosine is at least 0.93."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), 0.93)
+
+
+def filled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's runs of tokens in sequences of 1,024 tokens, with a digest of each run."""
+    runs = fill_sequences(read_table(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
+    return runs.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                       "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 50)
