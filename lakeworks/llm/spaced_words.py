@@ -18,7 +18,11 @@ _CACHED_CHARS = 40
 _SPACE_RUN = re.compile(r" \s")
 # White space as the vocabularies see it, which leaves out the four separators U+001C to U+001F.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?]?)")
+# Letters of the Latin and Cyrillic blocks, on which all versions of Unicode agree, and marks but the apostrophe.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f]+"
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"
+# A word and its marks; a line feed and the next line's first word may follow.
+_PLAIN = re.compile(f"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
 
 
 def splits_at_spaces(spec: dict) -> bool:
@@ -60,11 +64,11 @@ class TextEncoder:
         return self.stems[text]
 
     def _spaced(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word) if word.isascii() else None
-        if plain:
-            ids = self._stem(" " + plain[1])
-            return ids + self._stem(plain[2]) if plain[2] else ids
-        return self._whole(" " + word)
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return self._whole(" " + word)
+        first, *others = plain.groups()
+        return self._stem(" " + first) + b"".join(map(self._stem, filter(None, others)))
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
