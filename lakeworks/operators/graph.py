@@ -69,7 +69,7 @@ def two_hop(edges: DataFrame, sources: Sequence[int]) -> DataFrame:
     return walks.groupBy("source", "endpoint").agg(F.count(F.lit(1)).alias("walks"))
 
 
-def _stored_edges(spark: SparkSession, edges: DataFrame) -> DataFrame:
+def stored_edges(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """The (src, dst) edges written once to the shared folder, spread by both endpoints."""
     path = job_dir(spark, "bfs_edges")
     edges.select("src", "dst").repartition("src", "dst").write.parquet(path)
@@ -133,7 +133,7 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int,
     ``RuntimeError`` is raised rather than leaving vertices out.
     """
     shared_root(spark)
-    search = _Search(_stored_edges(spark, edges), source)
+    search = _Search(stored_edges(spark, edges), source)
     while search.size:
         _check_hops(search.hops, max_hops)
         search.expand()
@@ -154,7 +154,7 @@ def hop_distance(spark: SparkSession, edges: DataFrame, source: int, target: int
     if source == target:
         return 0
     shared_root(spark)
-    stored = _stored_edges(spark, edges)
+    stored = stored_edges(spark, edges)
     sides = [_Search(stored, source), _Search(stored, target, "dst", "src")]
     while True:
         _check_hops(sides[0].hops + sides[1].hops, max_hops)

@@ -15,6 +15,7 @@ from lakeworks.functions.geo import parse_coordinates
 from lakeworks.operators import keyed
 from lakeworks.operators.boxjoin import nearby_pairs, within_box
 from lakeworks.operators.cleaning import clean_records as _clean
+from lakeworks.operators.nearest import nearest
 from lakeworks.operators.sizing import small_side
 from lakeworks.operators.skew import salted_collect, salted_count
 from lakeworks.session import job_dir, replace_mode
@@ -162,6 +163,14 @@ def airfields_in_region(spark: SparkSession, tables_dir: str, country: str = "RU
     return rows.select(*LOOKUP_COLUMNS).orderBy("ident")
 
 
+def nearest_airfields(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest other airfields of every prepared airfield, wherever they lie."""
+    rows, _ = prepare(airfields(spark, tables_dir))
+    return nearest(rows, KEY, k).select(
+        *KEY, "rank", *[F.col(f"near.{c}").alias(n) for c, n in zip(KEY, ("near_country", "near_region", "near_ident"))],
+        "distance_m")
+
+
 def airfields_high_elevation(spark: SparkSession, tables_dir: str, min_elevation: int = 100) -> DataFrame:
     """Prepared airfields above an elevation (a filter on a non-key column)."""
     rows, _ = prepare(airfields(spark, tables_dir))
@@ -348,3 +357,16 @@ NEARBY_PAIRS_SQL = "WITH " + LOCATED_SQL + """
 SELECT DISTINCT a.ident AS ident_a, b.ident AS ident_b FROM valid a JOIN valid b
 ON a.ident < b.ident AND abs(a.lat - b.lat) <= 0.05 AND """ + _LON_GAP.format(a="a.lon", b="b.lon") + """ <= 0.05
 """
+NEAREST_SQL = "WITH " + PREPARED_SQL + """,
+places AS (SELECT iso_country, iso_region, ident, radians(longitude) AS x, radians(latitude) AS y FROM p
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+pairs AS (SELECT a.iso_country, a.iso_region, a.ident, b.iso_country AS near_country, b.iso_region AS near_region,
+             b.ident AS near_ident, CAST(round(2 * 6371000 * asin(least(1, sqrt(
+               power(sin((b.y - a.y) / 2), 2) + cos(a.y) * cos(b.y) * power(sin((b.x - a.x) / 2), 2))))) AS BIGINT) AS distance_m
+      FROM places a JOIN places b ON (a.iso_country, a.iso_region, a.ident) <> (b.iso_country, b.iso_region, b.ident))
+SELECT iso_country, iso_region, ident,
+       CAST(row_number() OVER (PARTITION BY iso_country, iso_region, ident
+                               ORDER BY distance_m, near_country, near_region, near_ident) AS INTEGER) AS rank,
+       near_country, near_region, near_ident, distance_m
+FROM pairs QUALIFY rank <= 3
+"""

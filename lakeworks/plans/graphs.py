@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import graph
+from lakeworks.operators.influence import page_rank
 from lakeworks.sources.tables import read_table
 
 
@@ -54,6 +55,12 @@ def follower_hop_distance(spark: SparkSession, tables_dir: str, source: int = 12
                                  "source bigint, target bigint, distance int")
 
 
+def follower_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """Every account's share of influence: high for accounts that influential ones follow."""
+    edges = follow_edges(spark, tables_dir).select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst"))
+    return page_rank(edges, damping)
+
+
 # Reference SQL (DuckDB).
 _EDGES = "e AS (SELECT DISTINCT follower_id AS src, user_id AS dst FROM follow_edges WHERE follower_id <> user_id)"
 REVERSE_EDGES_SQL = "SELECT follower_id AS user_id, user_id AS follower_id FROM follow_edges"

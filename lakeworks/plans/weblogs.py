@@ -8,6 +8,8 @@ per-visitor mean, samples and de-duplication) run on the parsed rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from lakeworks.operators.skew import partition_profile as _profile
 from lakeworks.operators.skew import row_salt
 from lakeworks.operators.windows import sessions, trailing_mean
 from lakeworks.session import job_dir
-from lakeworks.sources import weblog
+from lakeworks.sources import versions, weblog
 from lakeworks.sources.tables import read_lines
 
 
@@ -66,6 +68,40 @@ def weblog_day_slice(spark: SparkSession, tables_dir: str, day: str | None = Non
     return weblog.read_log_table(spark, table, day=day)
 
 
+def weblog_days_reload(spark: SparkSession, tables_dir: str, days: Sequence[str | None] | None = None,
+                       table: str | None = None) -> DataFrame:
+    """Replace ``days`` of a stored log table by a corrected delivery, and return the whole table.
+
+    The delivery is the raw lines of those days, each distinct line once; all other days stay
+    as they are, file by file.  By default the days are the seven latest, and the table
+    one into which all lines have been loaded for this call.
+    """
+    lines = read_lines(spark, tables_dir, "weblog_lines")
+    if table is None:
+        table = job_dir(spark, "weblog_versions")
+        versions.add_rows(weblog.parse_log_lines(lines), table, "date")
+    if days is None:
+        days = sorted({e.part for e in versions.live_parts(spark, table) if e.part is not None}, reverse=True)[:7]
+    of_days = F.coalesce(F.col("date").isin([d for d in days if d is not None]), F.lit(None in days))
+    delivered = weblog.parse_log_lines(lines, keep_line=True).filter(of_days).dropDuplicates(["line"])
+    versions.replace_parts(delivered.drop("line"), table, "date", days)
+    return versions.read_live(spark, table, weblog.LOG_SCHEMA)
+
+
+def weblog_table_compact(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the small files of a stored log table; per day, its rows and its files before and after."""
+    before = versions.live_parts(spark, table)
+    versions.merge_files(spark, table, weblog.LOG_SCHEMA, "date")
+    held = {}
+    for at, entries in enumerate((before, versions.live_parts(spark, table))):
+        for e in entries:
+            day = held.setdefault(e.part, [0, 0, 0])
+            day[at] += e.files
+            day[2] += e.rows * at
+    return spark.createDataFrame([(day, n, old, new) for day, (old, new, n) in held.items()],
+                                 "date string, n_rows bigint, files_before bigint, files_after bigint")
+
+
 def browser_by_sex_of(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Log hits per browser, split into hits of male visitors and all other hits.
 
@@ -165,7 +201,8 @@ parsed AS (
     CASE WHEN ok THEN TRY_CAST(NULLIF(regexp_extract(line, '{LOG_PATTERN_SQL}', 5), '') AS INTEGER) END AS http_status,
     CASE WHEN ok THEN regexp_extract(line, '{LOG_PATTERN_SQL}', 6) END AS user_agent,
     CASE WHEN ok THEN substring(regexp_extract(line, '{LOG_PATTERN_SQL}', 2), 1, 8) END AS date,
-    CASE WHEN ok THEN regexp_extract(line, '{LOG_PATTERN_SQL}', 2) END AS raw_date
+    CASE WHEN ok THEN regexp_extract(line, '{LOG_PATTERN_SQL}', 2) END AS raw_date,
+    line
   FROM (SELECT line, regexp_matches(line, '{LOG_PATTERN_SQL}') AS ok FROM weblog_lines)
 )"""
 
@@ -239,3 +276,11 @@ SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*) AS hits,
        CAST(epoch(max(t)) - epoch(min(t)) AS BIGINT) AS duration_seconds
 FROM numbered GROUP BY ip, run
 """
+
+DAYS_RELOAD_SQL = f"""
+WITH {PARSED_LOGS_SQL},
+latest AS (SELECT DISTINCT date FROM parsed WHERE date IS NOT NULL ORDER BY date DESC LIMIT 7)
+SELECT ip, request, page_size, http_status, user_agent, date
+FROM (SELECT *, row_number() OVER (PARTITION BY line) AS copy FROM parsed)
+WHERE copy = 1 OR date IS NULL OR date NOT IN (SELECT date FROM latest)
+"""

@@ -34,7 +34,8 @@ _SPACE = r"[ \t\r\n\f\x0B]"
 _DIGITS = r"^[0-9]*\z"
 
 
-def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: bool = False) -> DataFrame:
+def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: bool = False,
+                    keep_line: bool = False) -> DataFrame:
     """Parse raw log lines into typed log rows, one output row per input line.
 
     The line is split once on its first seven tabs and each field is checked,
@@ -43,7 +44,8 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: boo
     page size and status, and the agent cut at its first white space.
     ``page_size`` and ``http_status`` are NULL when their field is empty or does
     not fit a 32-bit int; ``date`` is the first 8 characters (``yyyyMMdd``) of the
-    raw date.  With ``keep_raw_date`` the full raw date is kept as ``raw_date``.
+    raw date.  With ``keep_raw_date`` the full raw date is kept as ``raw_date``, and with
+    ``keep_line`` the line itself.
     """
     parts = F.split(F.col(line_col), "\t", 8)
     field = [F.get(parts, i) for i in range(8)]
@@ -62,6 +64,8 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_raw_date: boo
     ]
     if keep_raw_date:
         cols.append(raw_date.alias("raw_date"))
+    if keep_line:
+        cols.append(F.col(line_col))
     return lines.select(*cols)
 
 

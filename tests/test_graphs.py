@@ -91,7 +91,7 @@ def test_edges_of_a_hub_are_not_shuffled_by_vertex(spark):
     """Edges are stored by both endpoints, so a hub's edges lie in several files."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        stored = graph._stored_edges(spark, spark.range(1, 1000).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst")))
+        stored = graph.stored_edges(spark, spark.range(1, 1000).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst")))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert stored.select(F.input_file_name()).distinct().count() > 1
