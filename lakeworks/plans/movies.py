@@ -9,13 +9,15 @@ per genre and ordered exports run on the same rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import keyed
 from lakeworks.operators.ranking import top_k_per_group
-from lakeworks.session import job_dir, replace_mode
+from lakeworks.operators.ratings import fit_ratings
+from lakeworks.session import job_dir, replace_mode, shared_root
 from lakeworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -215,6 +217,49 @@ def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("_b.timestamp").alias("timestamp")))
 
 
+def as_pairs(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"userId": "user", "movieId": "item"})
+
+
+def film_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's last rating next to what a model expects that has not seen it.
+
+    Users with a single rating keep it for training.  The error is logged beside that of
+    always predicting the mean, which tells whether the model has learnt anything.
+    """
+    shared_root(spark)
+    current = latest_user_ratings(spark, tables_dir)
+    last = current.groupBy("userId").agg(F.max(F.struct("timestamp", "movieId")).alias("_last"), F.count("*").alias("_n"))
+    held = F.when(F.col("_n") > 1, F.col("_last.movieId") == F.col("movieId")).otherwise(False)
+    rows = as_pairs(current.join(last, "userId").withColumn("held", held).select("userId", "movieId", "rating", "held")).checkpoint()
+    model = fit_ratings(rows.filter("NOT held"))
+    found = model.predict(rows.filter("held").drop("held")).select(
+        F.col("user").alias("userId"), F.col("item").alias("movieId"), "rating", "prediction").checkpoint()
+    error = prediction_error(found, model.mean)
+    log.info("held-out ratings: error %s, that of the mean %s", error["model"], error["mean"])
+    return found
+
+
+def prediction_error(predictions: DataFrame, mean: float) -> dict:
+    """Root mean square errors of ``prediction`` and of always predicting ``mean``; NULL without rows."""
+    rmse = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
+    return predictions.agg(rmse(F.col("prediction")).alias("model"), rmse(F.lit(mean)).alias("mean")).first().asDict()
+
+
+def film_recommendations(spark: SparkSession, tables_dir: str, users: Sequence[int] | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` films that each of ``users`` would rate highest among those they have not rated.
+
+    By default the users are the ten who have rated most films.
+    """
+    rated = as_pairs(latest_user_ratings(spark, tables_dir))
+    if users is None:
+        users = [r.user for r in rated.groupBy("user").count().orderBy(F.desc("count"), "user").limit(10).collect()]
+    catalogue = films(spark, tables_dir).select(F.col("movieId").alias("item"), "title")
+    best = fit_ratings(rated).recommend(users, catalogue, rated, k)
+    return best.join(catalogue, "item").select(
+        F.col("user").alias("userId"), "rank", F.col("item").alias("movieId"), "title", "prediction")
+
+
 # Reference SQL (DuckDB).
 CLEAN_SQL = r"""
 clean0 AS (
