@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import adjacent_pairs, positions_with_next, tokenize
+from lakeworks.operators.ranking import top_k_per_group
+from lakeworks.operators.sizing import small_side
 from lakeworks.operators.tokens import remove_listed_tokens
 from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.tables import read_delimited, read_lines, read_table, write_delimited
 
 
-def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    line = F.col("line")
+def article_texts(spark: SparkSession, tables_dir: str, distinct: bool = False) -> DataFrame:
+    """(article_id, text) of every line with a tab, or of every distinct one."""
+    line, lines = F.col("line"), read_lines(spark, tables_dir, "article_lines")
     tab = F.instr(line, "\t")
-    return (read_lines(spark, tables_dir, "article_lines").filter(tab > 0)
+    return ((lines.distinct() if distinct else lines).filter(tab > 0)
             .select(F.substring_index(line, "\t", 1).alias("article_id"),
                     F.expr("substring(line, instr(line, '\t') + 1)").alias("text")))
 
 
-def article_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def article_tokens(spark: SparkSession, tables_dir: str, distinct: bool = False) -> DataFrame:
     """Token list of every article line, stop words removed (any size of stop list)."""
-    raw = article_texts(spark, tables_dir).select("article_id", tokenize(F.col("text")).alias("tokens"))
+    raw = article_texts(spark, tables_dir, distinct).select("article_id", tokenize(F.col("text")).alias("tokens"))
     return remove_listed_tokens(raw, "tokens", read_table(spark, tables_dir, "stop_words"))
 
 
@@ -113,6 +116,28 @@ def npmi_collocations(spark: SparkSession, tables_dir: str, min_count: int = 500
     return best.select("w1", "w2", F.round("npmi", 3).alias("npmi"))
 
 
+def keywords(tokens: DataFrame, k: int = 10) -> DataFrame:
+    """(article_id, rank, word, score): the words that are frequent in an article and rare in others.
+
+    A word's score is its occurrences in the article times ln(articles / articles that have it).
+    Rows of ``tokens`` with one id are one article, and articles without tokens do not count.
+    """
+    shared_root(tokens.sparkSession)
+    inside = (tokens.select("article_id", F.explode("tokens").alias("word")).groupBy("article_id", "word")
+              .agg(F.count("*").alias("tf")).checkpoint())
+    articles = inside.select("article_id").distinct().count()
+    held = small_side(inside.groupBy("word").agg(F.count("*").alias("df")))
+    score = F.round(F.col("tf") * F.ln(F.lit(articles) / F.col("df")), 6)
+    best = top_k_per_group(inside.join(held, "word").withColumn("score", score), ["article_id"],
+                           [F.col("score").desc(), F.col("word").asc()], k, "rank")
+    return best.select("article_id", "rank", "word", "score")
+
+
+def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that mark out each article; repeated lines count once."""
+    return keywords(article_tokens(spark, tables_dir, distinct=True), k)
+
+
 # Reference SQL (DuckDB).
 TEXTS_SQL = r"""
 texts AS (
@@ -164,3 +189,12 @@ fw AS (SELECT w FROM (SELECT unnest(tokens) AS w FROM toks) GROUP BY w ORDER BY
 pairs AS (SELECT tokens[i] AS w1, tokens[i + 1] AS w2 FROM (SELECT tokens, unnest(range(1, len(tokens))) AS i FROM toks))
 SELECT w1, w2, count(*) AS pair_count FROM pairs WHERE w1 = (SELECT w FROM fw) GROUP BY w1, w2 ORDER BY w1, w2
 """
+
+KEYWORDS_SQL = "WITH " + TEXTS_SQL.replace("FROM article_lines", "FROM (SELECT DISTINCT line FROM article_lines)") + """,
+tf AS (SELECT article_id, word, count(*) AS tf FROM (SELECT article_id, unnest(tokens) AS word FROM toks) GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (SELECT article_id, word, round(tf * ln((SELECT count(DISTINCT article_id) FROM tf) / df), 6) AS score
+           FROM tf JOIN df USING (word))
+SELECT article_id, CAST(row_number() OVER (PARTITION BY article_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM scored QUALIFY rank <= 10
+"""

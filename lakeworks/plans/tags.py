@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.medians import exact_medians
 from lakeworks.operators.ranking import top_k_per_group
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, shared_root
 from lakeworks.sources.posts import parse_post_lines
 from lakeworks.sources.tables import read_delimited, read_lines, write_delimited
 
@@ -61,6 +62,38 @@ def top_tags_by_year(spark: SparkSession, tables_dir: str, years: Sequence[str |
     return read_delimited(spark, out_dir, TAG_COUNT_SCHEMA)
 
 
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+HOUR = 3_600_000_000  # microseconds
+
+
+def response_times(posts: DataFrame) -> DataFrame:
+    """Per tag and year: questions, how many were answered, and the median hours to the first answer.
+
+    Repeated posts count once, and so does a tag repeated within a question.  Posts without a valid
+    time and answers dated before their question are ignored.
+    """
+    shared_root(posts.sparkSession)
+    time = F.unix_micros(F.when(F.col("creation_date").rlike(_TIME), F.concat("creation_date", F.lit("Z")).try_cast("timestamp")))
+    timed = posts.distinct().withColumn("at", time).filter(F.col("at").isNotNull()).checkpoint()
+    asked = timed.filter("post_type = 1")
+    answers = timed.filter("post_type = 2").select(F.col("parent_id").alias("post_id"), F.col("at").alias("answer_at")).distinct()
+    # Questions with one id and time share their first answer.
+    first = (asked.select("post_id", "at").distinct().join(answers, "post_id").filter(F.col("answer_at") >= F.col("at"))
+             .groupBy("post_id", "at").agg(F.min("answer_at").alias("answer_at")))
+    tagged = (asked.join(first, ["post_id", "at"], "left")
+              .select(F.substring("creation_date", 1, 4).alias("year"), F.explode(F.array_distinct("tags")).alias("tag"),
+                      (F.col("answer_at") - F.col("at")).alias("wait")).checkpoint())
+    counts = tagged.groupBy("year", "tag").agg(F.count("*").alias("questions"), F.count("wait").alias("answered"))
+    medians = exact_medians(tagged, ["year", "tag"], "wait", [24 * HOUR, HOUR // 60, 10_000])
+    return counts.join(medians, ["year", "tag"], "left").select(
+        "year", "tag", "questions", "answered", (F.col("median") / HOUR).alias("median_hours"))
+
+
+def tag_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many questions of each tag and year get an answer, and how soon."""
+    return response_times(post_xml_parse(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).  Every line of the dump either closes its row element
 # or is cut short, and attribute values use only the four entities decoded here.
 _DECODE = ("replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
@@ -107,3 +140,15 @@ counted AS (SELECT year, tag, count(*) AS count FROM tagged WHERE year IN ('2010
 ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, tag ASC) AS rn FROM counted)
 SELECT year, tag, count FROM ranked WHERE rn <= 10
 """
+
+TAG_RESPONSE_TIMES_SQL = "WITH " + POSTS_SQL + """,
+timed AS (SELECT *, epoch_us(TRY_CAST(creation_date AS TIMESTAMP)) AS t FROM (SELECT DISTINCT * FROM posts)
+          WHERE regexp_full_match(creation_date, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?')),
+asked AS (SELECT row_number() OVER () AS n, * FROM timed WHERE post_type = 1 AND t IS NOT NULL),
+waits AS (SELECT q.n, min(a.t) - any_value(q.t) AS wait FROM asked q JOIN timed a
+          ON a.post_type = 2 AND a.parent_id = q.post_id AND a.t >= q.t GROUP BY q.n),
+tagged AS (SELECT DISTINCT q.n, substring(creation_date, 1, 4) AS year, unnest(tags) AS tag, wait
+           FROM asked q LEFT JOIN waits w ON w.n = q.n)
+SELECT year, tag, count(*) AS questions, count(wait) AS answered, median(wait) / 3600000000 AS median_hours
+FROM tagged GROUP BY year, tag
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.ranking import top_k
@@ -155,6 +155,26 @@ def weblog_hits_per_visitor_session(spark: SparkSession, tables_dir: str, gap: i
         "hits", (F.col("end") - F.col("start")).alias("duration_seconds"))
 
 
+def retention(hits: DataFrame) -> DataFrame:
+    """Visitors by the week of their first hit and the weeks until a later one, with their share.
+
+    ``hits`` has ``ip`` and ``_epoch`` in seconds.  Weeks begin on Monday, UTC.  However many hits a
+    visitor has, only their distinct weeks are moved.
+    """
+    week = F.floor((F.floor(F.col("_epoch") / 86400) + 3) / 7).cast("int")  # 1970 began on a Thursday
+    visitors = hits.groupBy("ip").agg(F.collect_set(week).alias("weeks"))
+    seen = (visitors.select(F.array_min("weeks").alias("first"), F.explode("weeks").alias("week"))
+            .groupBy("first", (F.col("week") - F.col("first")).alias("weeks_after")).agg(F.count("*").alias("visitors")))
+    whole = F.max("visitors").over(Window.partitionBy("first"))
+    return seen.select(F.date_add(F.lit("1969-12-29").cast("date"), F.col("first") * 7).alias("cohort_week"),
+                       "weeks_after", "visitors", (F.col("visitors") / whole).alias("share"))
+
+
+def visitor_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen in a week, how many come back in each later week."""
+    return retention(timed_hits(parsed_logs(spark, tables_dir, keep_raw_date=True)))
+
+
 def weblog_trailing_size_mean(spark: SparkSession, tables_dir: str, hours: int = 3) -> DataFrame:
     """Each hit with its visitor's mean page size over the trailing ``hours`` (inclusive)."""
     logs = parsed_logs(spark, tables_dir, keep_raw_date=True)
@@ -284,3 +304,13 @@ SELECT ip, request, page_size, http_status, user_agent, date
 FROM (SELECT *, row_number() OVER (PARTITION BY line) AS copy FROM parsed)
 WHERE copy = 1 OR date IS NULL OR date NOT IN (SELECT date FROM latest)
 """
+
+RETENTION_SQL = f"""
+WITH {PARSED_LOGS_SQL},
+hits AS (SELECT DISTINCT ip, CAST(date_trunc('week', try_strptime(raw_date, '%Y%m%d%H%M%S')) AS DATE) AS week FROM parsed
+         WHERE ip IS NOT NULL AND regexp_full_match(raw_date, '[0-9]{{14}}')),
+firsts AS (SELECT ip, week, min(week) OVER (PARTITION BY ip) AS cohort_week FROM hits WHERE week IS NOT NULL)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_after, count(*) AS visitors,
+       count(*) / max(count(*)) OVER (PARTITION BY cohort_week) AS share
+FROM firsts GROUP BY cohort_week, week
+"""

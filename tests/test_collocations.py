@@ -65,3 +65,16 @@ def test_joined_stop_word_removal_equals_inline(spark, odd):
     joined = remove_listed_tokens(raw, "tokens", stop, inline_limit=0)
     key = lambda r: (r.article_id, tuple(r.tokens) if r.tokens is not None else None)
     assert sorted(map(key, inline.collect()), key=str) == sorted(map(key, joined.collect()), key=str)
+
+
+def test_article_keywords(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(co.article_keywords(spark, folder), duck(folder), co.KEYWORDS_SQL)
+
+
+def test_keywords_of_joined_lines(spark):
+    rows = [("1", ["x", "y", "y"]), ("1", ["x"]), ("2", ["y", "é", "z"]), ("3", [])]
+    tokens = spark.createDataFrame(rows, "article_id string, tokens array<string>")
+    got = sorted(map(tuple, co.keywords(tokens, 2).collect()))
+    # "x" occurs twice in one of two articles; "y" is in both and marks out neither.
+    assert got == [("1", 1, "x", 1.386294), ("1", 2, "y", 0.0), ("2", 1, "z", 0.693147), ("2", 2, "é", 0.693147)]

@@ -122,3 +122,16 @@ def test_trailing_mean_across_blocks_of_time(spark):
     for r in trailing_mean(rows, "k", "t", "v", 10).collect():
         near = [i for i, t in enumerate(times) if t is not None and r.t is not None and r.t - 10 <= t <= r.t]
         assert r.trailing_mean == (sum(near) / len(near) if near else None)
+
+
+def test_weekly_retention(spark, sf001, con, odd):
+    assert_same(weblogs.visitor_weekly_retention(spark, sf001), con, weblogs.RETENTION_SQL)
+    assert_same(weblogs.visitor_weekly_retention(spark, odd), duck(odd), weblogs.RETENTION_SQL)
+
+
+def test_retention_weeks_begin_on_monday(spark):
+    day = 86400  # day 4 was Monday, 5 January 1970
+    hits = [("a", 4 * day - 1), ("a", 4 * day), ("a", 4 * day + 5), ("b", 0), ("b", 18 * day), ("c", -4 * day)]
+    got = sorted((str(r.cohort_week), r.weeks_after, r.visitors, r.share)
+                 for r in weblogs.retention(spark.createDataFrame(hits, "ip string, _epoch bigint")).collect())
+    assert got == [("1969-12-22", 0, 1, 1.0), ("1969-12-29", 0, 2, 1.0), ("1969-12-29", 1, 1, 0.5), ("1969-12-29", 3, 1, 0.5)]
