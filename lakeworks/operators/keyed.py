@@ -14,11 +14,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.sizing import small_side
 from lakeworks.session import made_here, replace_mode, shared_root
+from lakeworks.sources import versions
 from lakeworks.sources.tables import FOLDER, read_partition, read_partitioned, spread_key, with_folders
 
 log = logging.getLogger(__name__)
@@ -164,10 +165,10 @@ def quarantine(df: DataFrame, key: Sequence[str], materialize: bool = False) ->
     parts reads the input once.
     """
     rows = df.distinct()
-    # Rows without a key are spread by their hash instead of meeting in one window group.
-    apart = F.when(_key_null(key), F.xxhash64(*[F.col(c) for c in rows.columns]))
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*key, apart))
-    tagged = rows.withColumn("_n", per_key).withColumn(
+    # Counted before they are joined, so that the rows of one key need not meet in one task.
+    repeated = (rows.filter(~_key_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter("_n > 1"))
+    tagged = rows.join(repeated, list(key), "left").select(*df.columns, "_n").withColumn(
         "reason", F.when(_key_null(key), F.lit("null_key"))
         .when(F.col("_n") > 1, F.lit("conflicting_key")))
     if materialize:
@@ -187,7 +188,9 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     contiguous key range, so files hold contiguous keys and Parquet min/max
     statistics let lookups skip the rest.  ``folders=True`` also gives one
     folder per partition-key value (lookups then read only that folder); a row
-    hash after the key lets one dominant key value span several tasks and files.  Rewriting the same rows gives the same table.
+    hash after the key lets one dominant key value span several tasks and files.
+    Folders take time however few rows they get, so they are shared out among at least as many
+    tasks as there are cores.  Rewriting the same rows gives the same table.
     Returns ``{"rows": written, "refused": refused for a NULL key}``.
     """
     key_cols = [F.col(c) for c in partition_key]
@@ -201,7 +204,9 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
     else:
         rows = df.observe(obs, F.count(F.lit(1)).alias("seen"), F.lit(0).alias("refused"))
     if folders:
-        laid = (rows.repartitionByRange(*key_cols, spread_key(df.columns))
+        session = df.sparkSession
+        tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+        laid = (rows.repartitionByRange(tasks, *key_cols, spread_key(df.columns))
                 .sortWithinPartitions(*key_cols, *clustering))
         with_folders(laid, partition_key).write.mode(replace_mode(path)).partitionBy(
             *[c + FOLDER for c in partition_key]).parquet(path)
@@ -229,8 +234,12 @@ def read_keyed_partition(spark: SparkSession, path: str, schema, values: dict) -
 def truncate_table(spark: SparkSession, table: str) -> DataFrame:
     """Empty a stored table and keep its schema, so later writes append to the same layout.
 
-    Only a table folder written by this process can be emptied.
+    A table with versions can be emptied whichever run stored it; a plain table folder only
+    by the process that wrote it, because emptying it deletes its files.
     """
+    if versions.newest_version(spark, table):
+        versions.empty_table(spark, table)
+        return versions.read_live(spark, table, versions.stored_schema(spark, table))
     if not made_here(table):
         raise ValueError(f"refusing to empty {table}: it was not written by this run")
     schema = spark.read.parquet(table).schema

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import keyed
+from lakeworks.operators.windows import neighbour_value
 from lakeworks.session import job_dir, shared_root
+from lakeworks.sources import versions
 from lakeworks.sources.tables import read_table
 
 KEY = ["brand", "model", "engine", "acceleration"]
@@ -155,10 +157,48 @@ def cars_delete(spark: SparkSession, tables_dir: str, deletions=None) -> DataFra
     return keyed.delete_where(cars, conds)
 
 
-def cars_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the current table, empty it, and read it back: no rows, same schema."""
-    path = store(spark, latest_of(car_writes(spark, tables_dir)))
-    return keyed.truncate_table(spark, path).select(*COLUMNS)
+def cars_truncate(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Empty a stored car table, by default one stored for this call: no rows, same schema."""
+    if table is None:
+        table = job_dir(spark, "car_versions")
+        versions.add_rows(latest_of(car_writes(spark, tables_dir)), table, "brand")
+    return keyed.truncate_table(spark, table).select(*COLUMNS)
+
+
+HISTORY_SCHEMA = ("brand string, model string, engine string, acceleration float, drive_wheel string, turbo boolean, "
+                  "valid_from bigint, valid_to bigint")
+_STATE = ["engine", "acceleration", "drive_wheel", "turbo"]
+
+
+def spans(writes: DataFrame) -> DataFrame:
+    """Each state that a (brand, model) had, and from which write to which write it held.
+
+    A span starts with a write whose state differs from that of the write just before it.
+    """
+    known, _ = keyed.split_null_keys(writes.select(*COLUMNS).distinct(), PARTITION_KEY)
+    states = known.select(*PARTITION_KEY, F.col("write_seq").alias("valid_from"), F.struct(*_STATE).alias("state"))
+    changes = (neighbour_value(states, PARTITION_KEY, "valid_from", "state", "last")
+               .filter(~F.col("state").eqNullSafe(F.col("last"))).drop("last"))
+    closed = neighbour_value(changes, PARTITION_KEY, "valid_from", "valid_from", "valid_to", after=True)
+    return closed.select(*PARTITION_KEY, "state.*", "valid_from", "valid_to")
+
+
+def add_to_history(spark: SparkSession, writes: DataFrame, path: str) -> DataFrame:
+    """Add a batch of writes to the history stored at ``path``, which need not exist yet, and return it whole.
+
+    Late writes may split spans that are already stored, so the writes themselves are
+    kept beside the history, and the spans of the brands in the batch are worked out anew.
+    """
+    log, history = f"{path}/writes", f"{path}/history"
+    versions.add_rows(writes.select(*COLUMNS), log, "brand")
+    brands = [r.brand for r in writes.select("brand").dropna().distinct().collect()]
+    versions.replace_parts(spans(versions.read_live(spark, log, SCHEMA, brands)), history, "brand", brands)
+    return versions.read_live(spark, history, HISTORY_SCHEMA)
+
+
+def cars_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every state of every car model, after adding the write log to the history in ``table``, by default a new one."""
+    return add_to_history(spark, car_writes(spark, tables_dir), table or job_dir(spark, "car_history"))
 
 
 def cars_copy(spark: SparkSession, tables_dir: str, min_brand_length: int = 5,
@@ -226,3 +266,12 @@ SELECT brand, model, engine, acceleration, drive_wheel, turbo, write_seq FROM (
   SELECT *, row_number() OVER (PARTITION BY brand, model ORDER BY write_seq DESC) AS rn
   FROM {_latest_sql()} WHERE length(brand) > 4) WHERE rn = 1
 """
+
+HISTORY_SQL = """
+WITH w AS (SELECT DISTINCT * FROM car_writes WHERE brand IS NOT NULL AND model IS NOT NULL),
+s AS (SELECT *, {'e': engine, 'a': acceleration, 'd': drive_wheel, 't': turbo} AS state FROM w),
+l AS (SELECT *, lag(state) OVER k AS last, row_number() OVER k AS n FROM s WINDOW k AS (PARTITION BY brand, model ORDER BY write_seq))
+SELECT brand, model, engine, acceleration, drive_wheel, turbo, write_seq AS valid_from,
+       lead(write_seq) OVER (PARTITION BY brand, model ORDER BY write_seq) AS valid_to
+FROM l WHERE n = 1 OR state IS DISTINCT FROM last
+"""

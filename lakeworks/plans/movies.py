@@ -186,13 +186,15 @@ def ratings_sorted(spark: SparkSession, tables_dir: str, path: str | None = None
     """All rating rows in (movieId, rating desc, userId, timestamp) order.
 
     The global sort range-partitions the rows, so the part files written, taken
-    in name order, hold the rows in order.  The stored rows are returned in that
-    order.
+    in name order, hold the rows in order.  The rows are sorted once: the checkpoint that
+    the files are written from is also what is returned.
     """
+    shared_root(spark)
     path = path or job_dir(spark, "ratings_sorted")
     rows = ratings(spark, tables_dir).select("movieId", "rating", "userId", "timestamp")
-    rows.orderBy(*rating_order()).write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path).orderBy(*rating_order())
+    ordered = rows.orderBy(*rating_order()).checkpoint()
+    ordered.write.mode(replace_mode(path)).parquet(path)
+    return ordered
 
 
 FILM_SCHEMA = "movieId bigint, title string, genres string"

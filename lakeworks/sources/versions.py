@@ -114,6 +114,11 @@ def read_live(spark: SparkSession, path: str, schema: StructType | str, parts: I
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that the table's files have, also when its newest version has no rows."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{path.rstrip('/')}/data").schema
+
+
 def merge_files(spark: SparkSession, path: str, schema: StructType | str, by: str, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite every partition that lies in more files than its size needs.
 

@@ -95,3 +95,9 @@ def test_direct_folder_read_equals_filtered_read(spark, sf001):
     odd = keyed.read_keyed_partition(spark, table, af.PREPARED_SCHEMA, {"iso_country": "US", "iso_region": "US/14"})
     absent = keyed.read_keyed_partition(spark, table, af.PREPARED_SCHEMA, {"iso_country": "US", "iso_region": "XX-0"})
     assert odd.count() == 0 and absent.count() == 0
+
+
+def test_several_tasks_write_the_region_folders(spark, sf001):
+    rows = af.read_prepared(spark, af.store_prepared(spark, sf001))
+    tasks = rows.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 1

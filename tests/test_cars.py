@@ -93,3 +93,33 @@ def test_copy_into_a_table_with_rows(spark, sf001):
     old = spark.createDataFrame([(known.brand, known.model, "old", 9.0, "FWD", False, 0), other], cars.SCHEMA)
     merged = cars.cars_copy(spark, sf001, target=cars.store(spark, old)).collect()
     assert sorted(merged) == sorted([*fresh.collect(), other])
+
+
+def test_history(spark, sf001, odd):
+    assert_same(cars.cars_history(spark, sf001), duck(sf001), cars.HISTORY_SQL)
+    assert_same(cars.cars_history(spark, odd), duck(odd), cars.HISTORY_SQL)
+
+
+def test_history_takes_late_batches(spark, tmp_path, monkeypatch):
+    nan = float("nan")
+    log = [("a", "m", "v6", nan, "FWD", None, 10), ("a", "m", "v6", nan, "FWD", None, 20), ("a", "m", "v8", 1.0, "FWD", None, 30),
+           ("a", "m", "v6", nan, "FWD", None, 3_000_000), ("b", None, "v6", 1.0, "FWD", True, 5), ("c", "m", None, 1.0, "FWD", True, 6)]
+    table = lambda rows: spark.createDataFrame(rows, cars.SCHEMA)
+    path = str(tmp_path / "history")
+    for batch in (log[1:], log[:1] + log[2:3], [("a", "m", "v8", 1.0, "FWD", None, 15)]):  # the last write falls inside a span
+        found = cars.add_to_history(spark, table(batch), path)
+    got = sorted((r.brand, r.engine, r.valid_from, r.valid_to) for r in found.collect() if r.brand == "a")
+    assert got == [("a", "v6", 10, 15), ("a", "v6", 20, 30), ("a", "v6", 3_000_000, None), ("a", "v8", 15, 20), ("a", "v8", 30, 3_000_000)]
+    assert found.filter("brand = 'b'").count() == 0 and found.filter("brand = 'c' AND valid_to IS NULL").count() == 1
+
+
+def test_another_run_can_empty_the_table(spark, sf001, tmp_path):
+    from lakeworks.sources import versions
+
+    table = str(tmp_path / "cars")
+    rows = cars.cars_latest(spark, sf001)
+    versions.add_rows(rows, table, "brand")
+    assert cars.cars_truncate(spark, sf001, table).count() == 0
+    assert dict(cars.cars_truncate(spark, sf001, table).dtypes) == dict(rows.dtypes)
+    versions.add_rows(rows, table, "brand")
+    assert versions.read_live(spark, table, cars.SCHEMA).count() == rows.count()

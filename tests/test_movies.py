@@ -66,3 +66,7 @@ def test_genre_lookup_reads_one_folder(spark, sf001):
     rows = keyed.read_keyed(spark, movies.store_by_genre(spark, sf001), movies.BY_GENRE_SCHEMA)
     plan = rows.filter("genre = 'Horror'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(genre" in plan
+
+
+def test_ratings_are_sorted_once(spark, sf001):
+    assert "Exchange" not in movies.ratings_sorted(spark, sf001)._jdf.queryExecution().executedPlan().toString()
