@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import graph
 from lakeworks.operators.influence import page_rank
+from lakeworks.operators.ranking import top_k_per_group
 from lakeworks.sources.tables import read_table
 
 
@@ -61,6 +62,26 @@ def follower_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.8
     return page_rank(edges, damping)
 
 
+def follow_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every account, the ``k`` others that most of the accounts it follows follow already."""
+    return suggest(follow_graph(spark, tables_dir), k).select(
+        F.col("src").alias("account_id"), "rank", F.col("dst").alias("suggested_id"), "common")
+
+
+def suggest(edges: DataFrame, k: int) -> DataFrame:
+    """(src, rank, dst, common): vertices two edges away that are no neighbours yet, most paths first.
+
+    ``edges`` are distinct (src, dst) pairs without self-loops.  Paths are counted before the
+    neighbours are taken out, so what is joined with the edges is one row per pair.
+    """
+    stored = graph.stored_edges(edges.sparkSession, edges)
+    onward = stored.select(F.col("src").alias("middle"), F.col("dst").alias("end"))
+    paths = (stored.join(onward, stored["dst"] == onward["middle"]).filter("src <> end")
+             .groupBy("src", F.col("end").alias("dst")).agg(F.count("*").alias("common")))
+    return top_k_per_group(paths.join(stored, ["src", "dst"], "left_anti"), ["src"],
+                           [F.col("common").desc(), F.col("dst").asc()], k, "rank").select("src", "rank", "dst", "common")
+
+
 # Reference SQL (DuckDB).
 _EDGES = "e AS (SELECT DISTINCT follower_id AS src, user_id AS dst FROM follow_edges WHERE follower_id <> user_id)"
 REVERSE_EDGES_SQL = "SELECT follower_id AS user_id, user_id AS follower_id FROM follow_edges"
@@ -72,3 +93,9 @@ TWO_HOP_WALKS_SQL = "WITH " + _EDGES + """
 SELECT a.src AS source, b.dst AS endpoint, count(DISTINCT a.dst) AS walks
 FROM e a JOIN e b ON a.dst = b.src WHERE a.src IN (12, 34) AND b.dst <> a.src GROUP BY a.src, b.dst
 """
+FOLLOW_SUGGESTIONS_SQL = "WITH " + _EDGES + """,
+paths AS (SELECT a.src, b.dst, count(*) AS common FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY a.src, b.dst),
+fresh AS (SELECT * FROM paths ANTI JOIN e USING (src, dst))
+SELECT src AS account_id, CAST(row_number() OVER (PARTITION BY src ORDER BY common DESC, dst) AS INTEGER) AS rank,
+       dst AS suggested_id, common FROM fresh QUALIFY rank <= 10
+"""

@@ -3,8 +3,10 @@ top tags of chosen years."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lakeworks.sources.posts import parse_post_lines
 from lakeworks.sources.tables import read_delimited, read_lines, write_delimited
 
 TAG_COUNT_SCHEMA = "year string, tag string, count bigint"
+RULE_SCHEMA = "given array<string>, suggested string, together bigint, confidence double, lift double"
 
 
 def post_xml_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +97,38 @@ def tag_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_times(post_xml_parse(spark, tables_dir))
 
 
+def suggestion_rules(posts: DataFrame, min_support: float = 0.001, min_confidence: float = 0.2) -> DataFrame:
+    """Rules from tags that a question carries to one more tag that such questions often carry too.
+
+    Sets of tags count from a share of ``min_support`` of all questions on, and from two questions.
+    Repeated posts and repeated tags count once.  ``lift`` says how much oftener the suggested tag
+    stands beside the given ones than in all questions.
+    """
+    shared_root(posts.sparkSession)
+    asked = (posts.filter((F.col("post_type") == 1) & (F.size("tags") > 0)).distinct()
+             .select(F.array_distinct("tags").alias("items")).checkpoint())
+    total = asked.count()
+    least = max(2, math.ceil(min_support * total - 1e-9))
+    if total < least:
+        return posts.sparkSession.createDataFrame([], RULE_SCHEMA)
+    # The search takes a share, and half a question less keeps rounding from raising it.
+    sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(asked).freqItemsets
+    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("n")).checkpoint()
+    whole = sets.filter(F.size("items") > 1).select(F.col("n").alias("together"), "items", F.explode("items").alias("suggested"))
+    rules = whole.select("together", "suggested", F.array_remove("items", F.col("suggested")).alias("given"))
+    of_given = sets.select(F.col("items").alias("given"), F.col("n").alias("n_given"))
+    of_suggested = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("suggested"), F.col("n").alias("n_suggested"))
+    confidence = F.col("together") / F.col("n_given")
+    return (rules.join(of_given, "given").join(of_suggested, "suggested").filter(confidence >= min_confidence)
+            .select("given", "suggested", "together", confidence.alias("confidence"),
+                    (confidence / (F.col("n_suggested") / total)).alias("lift")))
+
+
+def tag_suggestion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which further tag to suggest to someone who has given some."""
+    return suggestion_rules(tagged_posts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).  Every line of the dump either closes its row element
 # or is cut short, and attribute values use only the four entities decoded here.
 _DECODE = ("replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
@@ -152,3 +187,16 @@ tagged AS (SELECT DISTINCT q.n, substring(creation_date, 1, 4) AS year, unnest(t
 SELECT year, tag, count(*) AS questions, count(wait) AS answered, median(wait) / 3600000000 AS median_hours
 FROM tagged GROUP BY year, tag
 """
+
+# All subsets of each question's tags; a subset is a number whose binary digits pick the tags.
+TAG_RULES_SQL = "WITH " + POSTS_SQL + """,
+asked AS (SELECT list_sort(list_distinct(tags)) AS tags FROM (SELECT DISTINCT * FROM posts) WHERE post_type = 1 AND len(tags) > 0),
+total AS (SELECT count(*) AS total FROM asked),
+picks AS (SELECT tags, unnest(range(1, CAST(pow(2, len(tags)) AS BIGINT))) AS pick FROM asked),
+sets AS (SELECT [x for x, i in tags if (pick >> (i - 1)) % 2 = 1] AS items, count(*) AS n FROM picks GROUP BY ALL),
+rules AS (SELECT items, n AS together, unnest(items) AS suggested FROM sets, total
+          WHERE len(items) > 1 AND n >= 2 AND n >= 0.001 * total)
+SELECT g.items AS given, suggested, together, together / g.n AS confidence, together / g.n / (s.n / total) AS lift
+FROM rules r JOIN sets g ON g.items = list_filter(r.items, lambda x: x <> suggested) JOIN sets s ON s.items = [suggested], total
+WHERE together / g.n >= 0.2
+"""

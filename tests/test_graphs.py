@@ -95,3 +95,14 @@ def test_edges_of_a_hub_are_not_shuffled_by_vertex(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_follow_suggestions(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(graphs.follow_suggestions(spark, folder), duck(folder), graphs.FOLLOW_SUGGESTIONS_SQL)
+
+
+def test_suggestions_leave_out_neighbours_and_oneself(spark):
+    edges = [(1, 2), (1, 3), (2, 4), (3, 4), (2, 5), (3, 1), (2, 3)]
+    got = sorted(map(tuple, graphs.suggest(spark.createDataFrame(edges, "src bigint, dst bigint"), 1).collect()))
+    assert got == [(1, 1, 4, 2), (2, 1, 1, 1), (3, 1, 2, 1)]

@@ -47,3 +47,19 @@ def test_malformed_lines_are_skipped(spark):
     assert rows[1].score is None and rows[1].parent_id == 1 and rows[1].tags is None
     counts = {(r.year, r.tag): r["count"] for r in tags.tag_year_counts_of(parse_post_lines(df)).collect()}
     assert counts == {("2010", "c#"): 1, ("2010", ".net"): 1, ("2010", "x"): 2}
+
+
+def test_suggestion_rules(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(tags.tag_suggestion_rules(spark, folder), duck(folder), tags.TAG_RULES_SQL, allow_empty=True)
+
+
+def test_rules_at_the_bounds(spark):
+    # Made-up questions: a and b stand together in two of the five with a, and c and d in one.
+    sets = [["a", "b"], ["b", "a", "a"], ["a"], ["a", "e"], ["a", "e", "f"], ["c", "d"]]
+    posts = [(n, 1, "2012-01-01T00:00:00", 0, "", s, None) for n, s in enumerate(sets)]
+    posts = spark.createDataFrame(posts + posts[-1:], "post_id bigint, post_type int, creation_date string, score int, "
+                                                      "title string, tags array<string>, parent_id bigint")
+    got = {(tuple(r.given), r.suggested): (r.together, r.confidence, round(r.lift, 6)) for r in tags.suggestion_rules(posts, 0.001, 0.4).collect()}
+    assert got == {(("a",), "b"): (2, 0.4, 1.2), (("b",), "a"): (2, 1.0, 1.2), (("a",), "e"): (2, 0.4, 1.2), (("e",), "a"): (2, 1.0, 1.2)}
+    assert tags.suggestion_rules(posts.filter("post_id < 1")).count() == 0

@@ -175,3 +175,13 @@ def test_watermark_drops_exactly_the_late_record(spark):
     assert rows[(100, "ru")] == 2 and rows[(99, "ru")] == 1 and rows[(105, "ru")] == 2
     # The window holding t = 111 ends after the final watermark, so it is not emitted yet.
     assert (110, "not ru") not in rows
+
+
+def test_new_visitors_are_corrected_by_late_views(spark, sf001):
+    assert_same(sviews.host_new_visitors(spark, sf001), duck(sf001), views.HOST_NEW_VISITORS_SQL)
+    records = spark.read.parquet(f"{sf001}/view_records.parquet").orderBy(F.desc("timestamp"))
+    folder, out = job_dir(spark, "staged_records"), job_dir(spark, "visitors_restart")
+    for part in range(2):  # each run takes up where the last one stopped
+        _stage_part(spark, records, folder, 2, part)
+        found = sviews.host_new_visitors(spark, folder, "*.parquet", out, max_files_per_trigger=1)
+    assert_same(found, duck(sf001), views.HOST_NEW_VISITORS_SQL)
