@@ -20,6 +20,7 @@ WINDOW = 256
 WIDTHS = (2, 4)
 FILTERS = 16  # of each width
 UNDETERMINED = "und"
+LANGUAGES = 1000  # labels that a network can tell apart
 _BLOCK = 64  # windows scored at once
 
 
@@ -123,14 +124,19 @@ def probabilities(net: ByteConvNet, tables: list[list[np.ndarray]], data: bytes)
 
 def labelled_excerpts(docs: DataFrame, per_language: int = 500, length: int = 1024) -> DataFrame:
     """About ``per_language`` labelled texts of each language, each cut to ``length`` characters at a
-    place that its hash picks.  Rows are chosen by hash, so the sample is the same on every run."""
+    place that its hash picks.  Rows are chosen by hash, so the sample is the same on every run.
+
+    Of more than LANGUAGES labels, the most frequent are learnt.
+    """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    # The shares are part of the plan, so that no text is moved to be chosen.
+    share = F.try_element_at(F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], per_language / r["count"])]), F.col("lang")) \
+        if counts else F.lit(0.0)
     h = F.xxhash64("doc_id", "text")
     unit = F.pmod(h, F.lit(1 << 20)) / F.lit(float(1 << 20))
     start = F.pmod(F.shiftright(h, 20), F.greatest(F.lit(1), F.length("text") - length + 1)).cast("int") + 1
-    return (known.join(share, "lang").filter(unit < F.col("share"))
-            .select("lang", F.substring("text", start, F.lit(length)).alias("text")))
+    return known.filter(unit < share).select("lang", F.substring("text", start, F.lit(length)).alias("text"))
 
 
 def fit(docs: DataFrame, per_language: int = 500) -> ByteConvNet:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeworks.llm.rows import batch_rows
+from lakeworks.llm.rows import batch_rows, drop_old_caches
 
 _FLUSH_ROWS = 100_000
+_TEXT_BYTES = 1 << 19
+_WORDS = 22  # binary digits of a name that pick a 64-bit word of a bit table, which so has 32 MiB
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -25,16 +28,47 @@ def name_of(*parts: np.ndarray) -> np.ndarray:
     return total
 
 
-def emit(rows: DataFrame, find: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Rows of 64-bit integers: ``find(*row)`` yields tuples of arrays in the order of ``schema``."""
+def grouped(rows: Iterable[tuple]) -> Iterator[tuple[list, ...]]:
+    """Rows put together until their last columns hold half a megabyte, as one list for each column."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1])
+        if size >= _TEXT_BYTES:
+            yield tuple(map(list, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(list, zip(*held)))
+
+
+def bit_table(names: DataFrame) -> np.ndarray:
+    """A table of fixed size that says of any name whether ``names`` (``name``) may hold it: see :func:`may_hold`."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - _WORDS - 6}) & 63 AS int))")
+    words = names.groupBy(F.shiftrightunsigned("name", 64 - _WORDS).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << _WORDS, np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def may_hold(table: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """True for every name in the table, and for few others while the table is not crowded."""
+    return (table[names >> np.uint64(64 - _WORDS)] >> (names >> np.uint64(64 - _WORDS - 6) & np.uint64(63)) & np.uint64(1)) > 0
+
+
+def emit(rows: DataFrame, find: Callable[..., Iterable[tuple]], schema: str, together: bool = False) -> DataFrame:
+    """Rows of 64-bit integers: ``find(*row)`` yields tuples of arrays in the order of ``schema``.
+
+    With ``together``, ``find`` gets the lists of :func:`grouped`, which spares short texts a call each.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
 
     def batch(held):
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*held)], names)
 
     def run(batches):
+        drop_old_caches()
         held, size = [], 0
-        for row in batch_rows(batches):
+        for row in grouped(batch_rows(batches)) if together else batch_rows(batches):
             for found in find(*row):
                 held.append(found)
                 size += len(found[0])

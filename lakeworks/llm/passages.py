@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.names import emit, name_of
+from lakeworks.llm.names import bit_table, emit, may_hold, name_of
 from lakeworks.llm.rows import map_rows
 from lakeworks.llm.storage import stored
 
@@ -70,20 +70,27 @@ def _slide(values: np.ndarray, width: int, join) -> np.ndarray:
     return join(values[:-rest], values[rest:]) if rest else values
 
 
-def compact_windows(data: bytes, width: int, hashes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per window: the name of its least shingle, the name of its content, the first passage and how many."""
+def compact_windows(texts: list[bytes], width: int, hashes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per window: the names of its least shingle and its content, its text, the first passage and how many."""
+    data = b" ".join(texts)
     names = shingles(data)
-    if len(names) < width:
+    begin = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    first_word = np.searchsorted(word_bounds(data)[0], begin)  # of each text, and the number of words
+    passages = np.maximum(0, np.diff(first_word) - width - SHINGLE + 2)
+    if not passages.any():
         return
+    # Shingles that reach into the next text exist, but no passage that does is looked at.
+    owner = np.repeat(np.arange(len(texts)), passages)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages) + first_word[owner]
     content = _slide(names, width, name_of)
     place = np.arange(len(names), dtype=np.uint64)
     for seed in _SEEDS[:hashes]:
         order = (names * np.uint64(2 * seed + 1)) >> np.uint64(32) << np.uint64(32) | place
-        least = (_slide(order, width, np.minimum) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        least = (_slide(order, width, np.minimum)[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(least, prepend=-1))
         n = np.diff(np.append(first, len(least)))
-        kind = name_of(content[first], content[first + n - 1], n.astype(np.uint64))
-        yield name_of(names[least[first]] + np.uint64(seed)), kind, first, n
+        kind = name_of(content[at[first]], content[at[first + n - 1]], n.astype(np.uint64))
+        yield name_of(names[least[first]] + np.uint64(seed)), kind, owner[first], at[first] - first_word[owner[first]], n
 
 
 def _recurring(flat: np.ndarray, owner: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,12 +244,20 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     width = words - SHINGLE + 1
     enough = math.ceil(2 * width * similarity / (1 + similarity) - 1e-9)  # shared shingles at that Jaccard index
     texts = docs.select("key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "data")
-    names = emit(texts.select("key", "data"), lambda key, data: (
-        (name,) for name, *_ in compact_windows(data, width, hashes)), "name bigint")
+    names = emit(texts.select("data"), lambda data: ((w[0],) for w in compact_windows(data, width, hashes)),
+                 "name bigint", together=True)
     shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    windows = emit(texts, lambda key, doc, data: ((*w[:2], np.full(len(w[0]), key), *w[2:], np.full(len(w[0]), doc))
-                                                  for w in compact_windows(data, width, hashes)),
-                   "name bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint")
+    # Most windows share their least shingle with nobody and need not be moved.
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(shared))
+
+    def shared_windows(keys, ids, data):
+        keys, ids = np.array(keys, np.int64), np.array(ids, np.int64)
+        for window in compact_windows(data, width, hashes):
+            name, kind, owner, start, n = (column[may_hold(table.value, window[0])] for column in window)
+            yield name, kind, keys[owner], start, n, ids[owner]
+
+    windows = emit(texts, shared_windows, "name bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint",
+                   together=True)
     met = stored(windows.join(shared, "name"))
     kinds = stored(met.groupBy("name", "kind").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "key", "start", "n")).alias("one")))

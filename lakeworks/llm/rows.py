@@ -15,14 +15,29 @@ _WRITE_ROWS = 4096
 _WRITE_VALUES = 1 << 20
 
 
+def _worker_state() -> types.ModuleType:
+    return sys.modules.setdefault("_lakeworks_worker_state", types.ModuleType("_lakeworks_worker_state"))
+
+
 def worker_cache(name: str, make: Callable[[], object]) -> object:
-    """An object built once per Python worker process and kept between its tasks."""
-    state = sys.modules.setdefault("_lakeworks_worker_state", types.ModuleType("_lakeworks_worker_state"))
+    """An object built once per Python worker process and kept between the tasks of a stage."""
+    state = _worker_state()
     if not hasattr(state, name):
         setattr(state, name, make())
     return getattr(state, name)
 
 
+def drop_old_caches() -> None:
+    """Free what this worker process has cached for other stages than that of the current task."""
+    from pyspark import TaskContext
+
+    state, stage = vars(_worker_state()), TaskContext.get().stageId()
+    if state.get("stage") != stage:
+        for name in [n for n in state if not n.startswith("__")]:
+            del state[name]
+        state["stage"] = stage
+
+
 def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, a few hundred in memory at a time."""
     for batch in batches:
@@ -37,6 +52,7 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], sc
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        drop_old_caches()
         arrow = to_arrow_schema(fields)
 
         def batch(rows):

@@ -164,7 +164,7 @@ def test_near_duplicate_passages(spark):
 
 def test_first_document_holds_the_passage_itself(spark):
     def least(text):
-        return {int(n) for names, *_ in passages.compact_windows(" ".join(text).encode(), 46, 2) for n in names}
+        return {int(n) for names, *_ in passages.compact_windows([" ".join(text).encode()], 46, 2) for n in names}
 
     texts = [[t[:28] + words(5, i) + t[33:] for t in (words(60, 21), words(60, 22))] for i in range(100, 2000)]
     one, two = next(t for t in texts if least(t[0]) & least(t[1]))  # both have the phrase as a least shingle
@@ -255,3 +255,27 @@ def test_checksums_are_of_little_endian_ids(spark):
     ids = Tokenizer.from_str(spec).encode("some words", add_special_tokens=False).ids + [1]
     row = token_pieces(table(spark, [(1, "some words")]), spec).first()
     assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes()) and row.length == len(ids)
+
+
+def test_windows_of_texts_taken_together_are_those_of_each(spark):
+    texts = [" ".join(words(n, n)).encode() for n in (0, 3, 49, 50, 51, 200, 0, 400)] + [b"", b" a  b ", " ".join(words(90, 5)).encode()]
+    alone = [{(i, *map(int, w)) for name, kind, _, start, n in passages.compact_windows([t], 46, 3) for w in zip(name, kind, start, n)}
+             for i, t in enumerate(texts)]
+    both = {tuple(map(int, (owner, *w))) for name, kind, owners, start, n in passages.compact_windows(texts, 46, 3)
+            for owner, *w in zip(owners, name, kind, start, n)}
+    assert both == set().union(*alone) and {w[0] for w in both} == {3, 4, 5, 7, 10}
+
+
+def test_bit_table_holds_its_names(spark):
+    from lakeworks.llm.names import bit_table, may_hold
+
+    rng = np.random.default_rng(1)
+    inside, outside = (rng.integers(-2**63, 2**63 - 1, 5000) for _ in range(2))
+    table = bit_table(spark.createDataFrame([(int(n),) for n in inside], "name bigint"))
+    assert may_hold(table, inside.view(np.uint64)).all() and may_hold(table, outside.view(np.uint64)).mean() < 0.01
+
+
+def test_labelled_excerpts_move_no_text(spark):
+    docs = spark.createDataFrame([(1, "some text", "en"), (2, "ein Text", "de"), (3, "x", None)], "doc_id bigint, text string, lang string")
+    plan = language_id.labelled_excerpts(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and language_id.labelled_excerpts(docs).count() == 2
