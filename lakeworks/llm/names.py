@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.rows import batch_rows, drop_old_caches
+from lakeworks.llm.rows import batch_rows, tidy_worker
 
 _FLUSH_ROWS = 100_000
 _TEXT_BYTES = 1 << 19
@@ -66,16 +66,17 @@ def emit(rows: DataFrame, find: Callable[..., Iterable[tuple]], schema: str, tog
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*held)], names)
 
     def run(batches):
-        drop_old_caches()
         held, size = [], 0
-        for row in grouped(batch_rows(batches)) if together else batch_rows(batches):
-            for found in find(*row):
-                held.append(found)
-                size += len(found[0])
-                if size > _FLUSH_ROWS:
-                    yield batch(held)
-                    held, size = [], 0
-        if held:
-            yield batch(held)
+        with tidy_worker():
+            for row in grouped(batch_rows(batches)) if together else batch_rows(batches):
+                for found in find(*row):
+                    held.append(found)
+                    size += len(found[0])
+                    if size > _FLUSH_ROWS:
+                        yield batch(held)
+                        held, size = [], 0
+            if held:
+                yield batch(held)
+            held = []
 
     return rows.mapInArrow(run, schema)

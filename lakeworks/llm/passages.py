@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.names import bit_table, emit, may_hold, name_of
 from lakeworks.llm.rows import map_rows
-from lakeworks.llm.storage import stored
+from lakeworks.llm.storage import scratch_tables, stored
 
 SHINGLE = 5
 _SEEDS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1)
@@ -244,50 +244,51 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     width = words - SHINGLE + 1
     enough = math.ceil(2 * width * similarity / (1 + similarity) - 1e-9)  # shared shingles at that Jaccard index
     texts = docs.select("key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "data")
-    names = emit(texts.select("data"), lambda data: ((w[0],) for w in compact_windows(data, width, hashes)),
-                 "name bigint", together=True)
-    shared = stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    # Most windows share their least shingle with nobody and need not be moved.
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(shared))
-
-    def shared_windows(keys, ids, data):
-        keys, ids = np.array(keys, np.int64), np.array(ids, np.int64)
-        for window in compact_windows(data, width, hashes):
-            name, kind, owner, start, n = (column[may_hold(table.value, window[0])] for column in window)
-            yield name, kind, keys[owner], start, n, ids[owner]
-
-    windows = emit(texts, shared_windows, "name bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint",
-                   together=True)
-    met = stored(windows.join(shared, "name"))
-    kinds = stored(met.groupBy("name", "kind").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "key", "start", "n")).alias("one")))
-    equal = stored(met.join(kinds.filter("copies > 1").select("name", "kind", F.col("one.doc").alias("first")),
-                            ["name", "kind"]).select("name", "kind", "key", "start", "n", "first"))
+    with scratch_tables() as keep:
+        names = emit(texts.select("data"), lambda data: ((w[0],) for w in compact_windows(data, width, hashes)),
+                     "name bigint", together=True)
+        shared = keep(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
+        # Most windows share their least shingle with nobody and need not be moved.
+        table = docs.sparkSession.sparkContext.broadcast(bit_table(shared))
+
+        def shared_windows(keys, ids, data):
+            keys, ids = np.array(keys, np.int64), np.array(ids, np.int64)
+            for window in compact_windows(data, width, hashes):
+                name, kind, owner, start, n = (column[may_hold(table.value, window[0])] for column in window)
+                yield name, kind, keys[owner], start, n, ids[owner]
+
+        windows = emit(texts, shared_windows, "name bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint",
+                       together=True)
+        met = keep(windows.join(shared, "name"))
+        kinds = keep(met.groupBy("name", "kind").agg(
+            F.count("*").alias("copies"), F.min(F.struct("doc", "key", "start", "n")).alias("one")))
+        equal = stored(met.join(kinds.filter("copies > 1").select("name", "kind", F.col("one.doc").alias("first")),
+                                ["name", "kind"]).select("name", "kind", "key", "start", "n", "first"))
+
+        mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select(
+            "name", F.ceil(F.col("kinds") / GROUP).cast("int").alias("parts"))
+        wanted = kinds.join(mixed, "name").select("name", "kind", "copies", "parts", "one.*").groupBy("key").agg(
+            F.collect_list(F.struct("name", "kind", "start", "n", "doc", "copies", "parts")).alias("places"))
+
+        def contents(rows):
+            for key, data, places in rows:
+                found = (shingles(data) >> np.uint64(32)).astype(np.uint32)
+                for p in places:
+                    run = found[p["start"]:p["start"] + p["n"] + width - 1].tobytes()
+                    mine = p["kind"] % p["parts"]  # windows of a large group meet in every pair of its parts
+                    for other in range(p["parts"]):
+                        if other != mine or p["parts"] == 1:
+                            yield (p["name"], min(mine, other) * p["parts"] + max(mine, other), p["kind"], key,
+                                   p["start"], p["n"], p["doc"], p["copies"] > 1, run)
+
+        held = map_rows(texts.select("key", "data").join(wanted, "key"), contents,
+                        "name bigint, part bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint, "
+                        "equal boolean, shingles binary")
+        edited = stored(map_rows(
+            held.repartition("name", "part").sortWithinPartitions("name", "part", "doc", "key", "start"),
+            lambda rows: _compared(rows, width, enough),
+            "name bigint, kind bigint, key bigint, start bigint, stop bigint, first bigint, equal boolean, origin bigint"))
     whole = equal.select("key", "start", (F.col("start") + F.col("n") - 1 + words).alias("stop"), "first")
-
-    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).filter("kinds > 1").select(
-        "name", F.ceil(F.col("kinds") / GROUP).cast("int").alias("parts"))
-    wanted = kinds.join(mixed, "name").select("name", "kind", "copies", "parts", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("name", "kind", "start", "n", "doc", "copies", "parts")).alias("places"))
-
-    def contents(rows):
-        for key, data, places in rows:
-            found = (shingles(data) >> np.uint64(32)).astype(np.uint32)
-            for p in places:
-                run = found[p["start"]:p["start"] + p["n"] + width - 1].tobytes()
-                mine = p["kind"] % p["parts"]  # windows of a large group meet in every pair of its parts
-                for other in range(p["parts"]):
-                    if other != mine or p["parts"] == 1:
-                        yield (p["name"], min(mine, other) * p["parts"] + max(mine, other), p["kind"], key,
-                               p["start"], p["n"], p["doc"], p["copies"] > 1, run)
-
-    held = map_rows(texts.select("key", "data").join(wanted, "key"), contents,
-                    "name bigint, part bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint, "
-                    "equal boolean, shingles binary")
-    edited = stored(map_rows(
-        held.repartition("name", "part").sortWithinPartitions("name", "part", "doc", "key", "start"),
-        lambda rows: _compared(rows, width, enough),
-        "name bigint, kind bigint, key bigint, start bigint, stop bigint, first bigint, equal boolean, origin bigint"))
     # What holds for one of several equal windows holds for all.
     copied = equal.select("name", "kind", "key", F.col("start").alias("place")).join(
         edited.filter("equal").drop("key"), ["name", "kind"]).select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,12 @@ def worker_cache(name: str, make: Callable[[], object]) -> object:
     return getattr(state, name)
 
 
-def drop_old_caches() -> None:
-    """Free what this worker process has cached for other stages than that of the current task."""
+@contextmanager
+def tidy_worker() -> Iterator[None]:
+    """Free what this worker process has cached for other stages, and return unused memory after the task.
+
+    Workers outlive their tasks, also while they wait for the next, and several share an executor's memory.
+    """
     from pyspark import TaskContext
 
     state, stage = vars(_worker_state()), TaskContext.get().stageId()
@@ -36,6 +42,12 @@ def drop_old_caches() -> None:
         for name in [n for n in state if not n.startswith("__")]:
             del state[name]
         state["stage"] = stage
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        with suppress(OSError, AttributeError):  # other C libraries than glibc have no such call
+            ctypes.CDLL(None).malloc_trim(0)
 
 
 def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -52,7 +64,6 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], sc
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        drop_old_caches()
         arrow = to_arrow_schema(fields)
 
         def batch(rows):
@@ -61,13 +72,15 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], sc
 
         held: list[tuple] = []
         size = 0
-        for row in fn(batch_rows(batches)):
-            held.append(row)
-            size += sum(len(v) for v in row if isinstance(v, (str, bytes, list)))
-            if len(held) >= _WRITE_ROWS or size >= _WRITE_VALUES:
+        with tidy_worker():
+            for row in fn(batch_rows(batches)):
+                held.append(row)
+                size += sum(len(v) for v in row if isinstance(v, (str, bytes, list)))
+                if len(held) >= _WRITE_ROWS or size >= _WRITE_VALUES:
+                    yield batch(held)
+                    held, size = [], 0
+            if held:
                 yield batch(held)
-                held, size = [], 0
-        if held:
-            yield batch(held)
+            held = []
 
     return df.mapInArrow(run, fields)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from lakeworks.session import job_dir
@@ -16,3 +19,23 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`stored` whose tables are deleted at the end of the block.
+
+    What the block is to leave behind must be stored within it.
+    """
+    made = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = job_dir(df.sparkSession, "scratch")
+        made.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    yield keep
+    for spark, path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
