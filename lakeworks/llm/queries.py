@@ -58,9 +58,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What every document loses to strings of 400 bytes that start more than once, and a digest of the rest."""
+    """What every document loses to strings of 400 bytes that start more than once, and what is left."""
     kept = remove_repeats(read_table(spark, tables_dir, "documents"), 400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
 def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like :func:`stored` whose tables are deleted at the end of the block.
 
-    What the block is to leave behind must be stored within it.
+    What the block is to leave behind must be stored within it.  Spark removes the shuffle files of
+    finished steps when the driver's JVM collects garbage, which a roomy heap puts off for long, so
+    that is asked for after each table.
     """
     made = []
 
@@ -33,9 +35,11 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         path = job_dir(df.sparkSession, "scratch")
         made.append((df.sparkSession, path))
         df.write.parquet(path)
+        df.sparkSession._jvm.System.gc()
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     yield keep
     for spark, path in made:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        spark._jvm.System.gc()
