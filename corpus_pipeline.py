@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import language_id, packing, passages, quality_rules, simhash
+from lakeworks.llm.names import split_by_key
 from lakeworks.llm.queries import tokenizer_json
 from lakeworks.llm.storage import stored
 from lakeworks.sources.tables import read_table
@@ -32,14 +33,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that fail the base rules or lie beyond the fences of their language and source."""
-    return quality_rules.judge(stored(quality_rules.measured(docs))).filter("kept").select(*COLUMNS)
+    counted = quality_rules.measured(docs)
+    return quality_rules.judge(counted, stored(counted.drop("text"))).filter("kept").select(*COLUMNS)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose SimHash fingerprints are linked by two bits or fewer."""
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    copies = stored(groups.filter("doc_id != component_id").select("doc_id"))
+    maybe, others = split_by_key(docs.select(*COLUMNS), F.col("doc_id"), copies.select(F.col("doc_id").alias("name")))
+    return maybe.join(copies, "doc_id", "left_anti").select(*COLUMNS).union(others)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

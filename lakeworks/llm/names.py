@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.rows import batch_rows, tidy_worker
@@ -55,6 +56,22 @@ def may_hold(table: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (table[names >> np.uint64(64 - _WORDS)] >> (names >> np.uint64(64 - _WORDS - 6) & np.uint64(63)) & np.uint64(1)) > 0
 
 
+def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be in ``keys`` (``name``), and those whose key is certainly not.
+
+    Only the first need to meet ``keys`` in a join, so that long texts without a match stay where
+    they are.  Only the key goes to Python.  A NULL key is in no table.
+    """
+    table = rows.sparkSession.sparkContext.broadcast(bit_table(keys.select(F.xxhash64("name").alias("name"))))
+
+    @F.pandas_udf("boolean")
+    def may(names: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(table.value, names.to_numpy(np.int64).view(np.uint64)))
+
+    found = key.isNotNull() & may(F.xxhash64(key))
+    return rows.filter(found), rows.filter(~found)
+
+
 def emit(rows: DataFrame, find: Callable[..., Iterable[tuple]], schema: str, together: bool = False) -> DataFrame:
     """Rows of 64-bit integers: ``find(*row)`` yields tuples of arrays in the order of ``schema``.
 

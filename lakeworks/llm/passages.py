@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.names import bit_table, emit, may_hold, name_of
+from lakeworks.llm.names import bit_table, emit, may_hold, name_of, split_by_key
 from lakeworks.llm.rows import map_rows
 from lakeworks.llm.storage import scratch_tables, stored
 
@@ -281,7 +281,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
                             yield (p["name"], min(mine, other) * p["parts"] + max(mine, other), p["kind"], key,
                                    p["start"], p["n"], p["doc"], p["copies"] > 1, run)
 
-        held = map_rows(texts.select("key", "data").join(wanted, "key"), contents,
+        wanted = keep(wanted)
+        holders, _ = split_by_key(texts.select("key", "data"), F.col("key"), wanted.select(F.col("key").alias("name")))
+        held = map_rows(holders.join(wanted, "key"), contents,
                         "name bigint, part bigint, kind bigint, key bigint, start bigint, n bigint, doc bigint, "
                         "equal boolean, shingles binary")
         edited = stored(map_rows(
@@ -339,7 +341,7 @@ def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashe
     """
     texts = keyed(docs.select("doc_id", "text"))
     copies = repeated_passages(texts, words, similarity, hashes).filter("doc_id > first_id")
-    runs = merged_runs(copies, "key").select(F.col("key").alias("_key"), F.col("runs").alias("_runs"))
+    runs = stored(merged_runs(copies, "key").select(F.col("key").alias("_key"), F.col("runs").alias("_runs")))
     mine = F.xxhash64("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
 
     @F.pandas_udf("string")
@@ -355,6 +357,8 @@ def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashe
             return b"".join([*kept, data[at:]]).decode()
         return texts.combine(runs, one)
 
-    joined = docs.withColumn("_mine", mine).join(runs, F.col("_mine") == F.col("_key"), "left")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    touched, others = split_by_key(docs.withColumn("_mine", mine), F.col("_mine"), runs.select(F.col("_key").alias("name")))
+    joined = touched.join(runs, F.col("_mine") == F.col("_key"), "left")
     return joined.withColumn("text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(
-        cut("text", "_runs"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+        cut("text", "_runs"))).select(*columns).union(others.select(*columns))

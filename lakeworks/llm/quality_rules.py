@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.rows import map_rows
+from lakeworks.operators.sizing import small_side
 
 COUNTS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
           "n_lines bigint")
@@ -95,14 +96,15 @@ def thresholds(counted: DataFrame) -> DataFrame:
     return groups.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select("lang", "source", chosen.alias("limits"))
 
 
-def judge(counted: DataFrame) -> DataFrame:
+def judge(counted: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """``counted`` with ``kept``: it passes the base rules and lies within its group's fences.
 
-    ``counted`` is read twice and should be a stored table.  NULL languages and sources
+    The fences are taken from ``measures``, a stored table of the same rows that need not have their
+    texts; without it, ``counted`` is read twice and should be stored.  NULL languages and sources
     form groups of their own; a group without a sound text rejects nothing beyond the base rules.
     """
-    limits = thresholds(counted).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                                        F.col("limits").alias("_limits"))
+    limits = small_side(thresholds(counted if measures is None else measures).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits")))
     inside = F.lit(True)
     for i, (measure, _) in enumerate(MEASURES.values()):
         limit = F.get(F.col("_limits"), F.lit(i))
