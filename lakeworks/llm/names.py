@@ -14,7 +14,7 @@ from lakeworks.llm.rows import batch_rows, tidy_worker
 
 _FLUSH_ROWS = 100_000
 _TEXT_BYTES = 1 << 19
-_WORDS = 22  # binary digits of a name that pick a 64-bit word of a bit table, which so has 32 MiB
+_WORDS = 22  # most binary digits of a name that pick a 64-bit word of a bit table, which so has up to 32 MiB
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -43,17 +43,22 @@ def grouped(rows: Iterable[tuple]) -> Iterator[tuple[list, ...]]:
 
 
 def bit_table(names: DataFrame) -> np.ndarray:
-    """A table of fixed size that says of any name whether ``names`` (``name``) may hold it: see :func:`may_hold`."""
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - _WORDS - 6}) & 63 AS int))")
-    words = names.groupBy(F.shiftrightunsigned("name", 64 - _WORDS).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << _WORDS, np.uint64)
+    """A table of bounded size that says of any name whether ``names`` (``name``) may hold it: see :func:`may_hold`.
+
+    It has at least 16 bits for each name, as long as that takes no more than 32 MiB.
+    """
+    digits = min(_WORDS, max(1, (names.count() // 4).bit_length()))
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - digits - 6}) & 63 AS int))")
+    words = names.groupBy(F.shiftrightunsigned("name", 64 - digits).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << digits, np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def may_hold(table: np.ndarray, names: np.ndarray) -> np.ndarray:
     """True for every name in the table, and for few others while the table is not crowded."""
-    return (table[names >> np.uint64(64 - _WORDS)] >> (names >> np.uint64(64 - _WORDS - 6) & np.uint64(63)) & np.uint64(1)) > 0
+    digits = len(table).bit_length() - 1
+    return (table[names >> np.uint64(64 - digits)] >> (names >> np.uint64(64 - digits - 6) & np.uint64(63)) & np.uint64(1)) > 0
 
 
 def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ def test_rows_are_split_by_key(spark):
     inside, outside = split_by_key(rows, rows["id"], keys)
     held = {r.id for r in inside.collect()}
     assert set(range(-50, 50)) <= held and held.isdisjoint({r.id for r in outside.collect()})
-    assert inside.count() < 110 and inside.count() + outside.count() == 2001
+    assert inside.count() < 400 and inside.count() + outside.count() == 2001
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")

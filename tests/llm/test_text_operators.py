@@ -272,7 +272,7 @@ def test_bit_table_holds_its_names(spark):
     rng = np.random.default_rng(1)
     inside, outside = (rng.integers(-2**63, 2**63 - 1, 5000) for _ in range(2))
     table = bit_table(spark.createDataFrame([(int(n),) for n in inside], "name bigint"))
-    assert may_hold(table, inside.view(np.uint64)).all() and may_hold(table, outside.view(np.uint64)).mean() < 0.01
+    assert may_hold(table, inside.view(np.uint64)).all() and may_hold(table, outside.view(np.uint64)).mean() < 0.1
 
 
 def test_labelled_excerpts_move_no_text(spark):
