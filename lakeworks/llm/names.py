@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +68,9 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
     """
     table = rows.sparkSession.sparkContext.broadcast(bit_table(keys.select(F.xxhash64("name").alias("name"))))
 
-    @F.pandas_udf("boolean")
-    def may(names: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(table.value, names.to_numpy(np.int64).view(np.uint64)))
+    @F.arrow_udf("boolean")
+    def may(names: pa.Array) -> pa.Array:
+        return pa.array(may_hold(table.value, names.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     found = key.isNotNull() & may(F.xxhash64(key))
     return rows.filter(found), rows.filter(~found)

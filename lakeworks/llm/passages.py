@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -344,8 +345,8 @@ def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashe
     runs = stored(merged_runs(copies, "key").select(F.col("key").alias("_key"), F.col("runs").alias("_runs")))
     mine = F.xxhash64("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
 
-    @F.pandas_udf("string")
-    def cut(texts, runs):
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         def one(text, runs):
             if text is None or runs is None or not len(runs):
                 return text
@@ -355,7 +356,7 @@ def drop_copies(docs: DataFrame, words: int = 50, similarity: float = 0.8, hashe
                 kept.append(data[at:starts[r["start"]]])
                 at = starts[min(r["stop"], len(starts) - 1)]
             return b"".join([*kept, data[at:]]).decode()
-        return texts.combine(runs, one)
+        return pa.array((one(*pair) for pair in zip(texts.to_pylist(), runs.to_pylist())), pa.string())
 
     columns = [F.col(f"`{c}`") for c in docs.columns]
     touched, others = split_by_key(docs.withColumn("_mine", mine), F.col("_mine"), runs.select(F.col("_key").alias("name")))

@@ -42,7 +42,7 @@ class WordEncoder:
     The cache is emptied when it holds ``max_words`` words, which bounds its memory.
     """
 
-    def __init__(self, spec: str, render: Callable, joiner: bytes, max_words: int = 700_000):
+    def __init__(self, spec: str, render: Callable, joiner: bytes, max_words: int = 300_000):
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
