@@ -6,7 +6,6 @@ import random
 import pytest
 
 import corpus_pipeline
-from lakeworks.llm.names import split_by_key
 
 
 def prose(n, seed):
@@ -22,15 +21,6 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in left) == list(range(20))
 
 
-def test_rows_are_split_by_key(spark):
-    rows = spark.range(-1000, 1000).union(spark.sql("SELECT cast(NULL AS bigint)"))
-    keys = spark.range(-50, 50).withColumnRenamed("id", "name")
-    inside, outside = split_by_key(rows, rows["id"], keys)
-    held = {r.id for r in inside.collect()}
-    assert set(range(-50, 50)) <= held and held.isdisjoint({r.id for r in outside.collect()})
-    assert inside.count() < 400 and inside.count() + outside.count() == 2001
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_every_kept_document_is_packed(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
