@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from lakeworks.operators import graph
 from lakeworks.operators.influence import page_rank
 from lakeworks.operators.ranking import top_k_per_group
+from lakeworks.operators.sizing import small_side
 from lakeworks.sources.tables import read_table
 
+BLOCK = 64  # ends of a vertex that are joined as one row
 
 def follow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "follow_edges").select("user_id", "follower_id")
@@ -75,13 +77,46 @@ def suggest(edges: DataFrame, k: int) -> DataFrame:
     neighbours are taken out, so what is joined with the edges is one row per pair.
     """
     stored = graph.stored_edges(edges.sparkSession, edges)
-    onward = stored.select(F.col("src").alias("middle"), F.col("dst").alias("end"))
-    paths = (stored.join(onward, stored["dst"] == onward["middle"]).filter("src <> end")
-             .groupBy("src", F.col("end").alias("dst")).agg(F.count("*").alias("common")))
+    paths = leading_paths(stored, k).groupBy("src", "dst").agg(F.count("*").alias("common"))
     return top_k_per_group(paths.join(stored, ["src", "dst"], "left_anti"), ["src"],
                            [F.col("common").desc(), F.col("dst").asc()], k, "rank").select("src", "rank", "dst", "common")
 
 
+def leading_paths(edges: DataFrame, k: int) -> DataFrame:
+    """(src, dst) of every path of two edges that can matter to the ``k`` best new ends of its ``src``.
+
+    The widest neighbour of a vertex, the one with most edges of its own, adds one path to an end.
+    So ends that it alone leads to have one path each, and only those with the smallest ids can be
+    among the best: ``k``, and as many more as may be no new ends or be reached in another way.
+    Where it has more edges than that, its other paths are left out, unless another neighbour leads
+    to the same end.  An account that very many follow thus costs each follower a few paths, not all.
+    """
+    onward = edges.select(F.col("src").alias("middle"), F.col("dst").alias("end"))
+    widths = onward.groupBy("middle").agg(F.count("*").alias("width"))
+    width = F.coalesce("width", F.lit(0))
+    wide = (edges.join(widths, edges["dst"] == widths["middle"], "left").groupBy("src")
+            .agg(F.max(F.struct(width.alias("width"), F.col("dst").alias("middle"))).alias("widest"),
+                 (F.count("*") + F.sum(width) + k + 1).alias("others"))
+            .select("src", "widest.*", (F.col("others") - F.col("widest.width")).alias("wanted"))
+            .filter("width > wanted").drop("width").checkpoint(eager=True))
+
+    rest = edges.join(wide.select("src", F.col("middle").alias("dst")), ["src", "dst"], "left_anti")
+    paths = rest.join(onward, rest["dst"] == onward["middle"]).select("src", F.col("end").alias("dst"))
+    met = (rest.join(wide.select("src", F.col("middle").alias("widest")), "src")
+           .join(onward, F.col("dst") == F.col("middle")).select("src", F.col("widest").alias("middle"), "end").distinct()
+           .join(onward, ["middle", "end"], "left_semi").select("src", F.col("end").alias("dst")))
+
+    most = wide.agg(F.max("wanted")).first()[0] or 0
+    firsts = top_k_per_group(onward.join(wide.select("middle").distinct(), "middle", "left_semi"),
+                             ["middle"], [F.col("end").asc()], most, "place")
+    blocks = firsts.groupBy("middle", F.expr(f"(place - 1) div {BLOCK}").alias("block")).agg(
+        F.collect_list(F.struct("place", F.col("end").alias("dst"))).alias("ends"))
+    first = (wide.withColumn("block", F.explode(F.expr(f"sequence(0L, (wanted - 1) div {BLOCK})")))
+             .join(small_side(blocks), ["middle", "block"]).select("src", "wanted", F.inline("ends"))
+             .filter("place <= wanted").select("src", "dst"))
+    return paths.union(met.union(first).distinct()).filter("src <> dst")
+
+
 # Reference SQL (DuckDB).
 _EDGES = "e AS (SELECT DISTINCT follower_id AS src, user_id AS dst FROM follow_edges WHERE follower_id <> user_id)"
 REVERSE_EDGES_SQL = "SELECT follower_id AS user_id, user_id AS follower_id FROM follow_edges"

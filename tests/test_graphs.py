@@ -106,3 +106,26 @@ def test_suggestions_leave_out_neighbours_and_oneself(spark):
     edges = [(1, 2), (1, 3), (2, 4), (3, 4), (2, 5), (3, 1), (2, 3)]
     got = sorted(map(tuple, graphs.suggest(spark.createDataFrame(edges, "src bigint, dst bigint"), 1).collect()))
     assert got == [(1, 1, 4, 2), (2, 1, 1, 1), (3, 1, 2, 1)]
+
+
+def test_accounts_that_many_follow_cost_each_follower_few_paths(spark):
+    """200 accounts follow one that follows 500: a few of its 100,000 paths are enough, also where others share ends."""
+    hub = [(0, 1000 + i) for i in range(500)]
+    fans = [(i, 0) for i in range(1, 201)]
+    more = [(i, 1000 + i % 7) for i in range(1, 201, 2)] + [(i, i + 1) for i in range(1, 200, 3)] + [(5, 1400), (6, 5), (9, 5)]
+    more += [(i, 1490 + i % 9) for i in range(2, 201, 5)] + [(2001, 2002), (2002, 0), (2002, 2001), (1003, 7)]
+    edges = graph.simple_edges(spark.createDataFrame(hub + fans + more, "a bigint, b bigint"), "a", "b")
+    assert graphs.leading_paths(edges, 3).count() < 10_000
+    pairs = {tuple(r) for r in edges.collect()}
+    follows = {}
+    for a, b in pairs:
+        follows.setdefault(a, set()).add(b)
+    want = set()
+    for a, mine in follows.items():
+        common = {}
+        for end in (end for b in mine for end in follows.get(b, ()) if end != a and end not in mine):
+            common[end] = common.get(end, 0) + 1
+        best = sorted(common.items(), key=lambda c: (-c[1], c[0]))[:3]
+        want |= {(a, rank, end, n) for rank, (end, n) in enumerate(best, 1)}
+    got = list(map(tuple, graphs.suggest(edges, 3).collect()))
+    assert len(got) == len(want) and set(got) == want
