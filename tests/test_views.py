@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import views
 from lakeworks.session import job_dir
-from lakeworks.sources.views import parse_views
+from lakeworks.sources.views import file_record_stream, parse_views
 from lakeworks.streaming import views as sviews
 from lakeworks.streaming import weblog as sweblog
+from lakeworks.streaming.sinks import complete_to_table, run_to_end
 from lakeworks.plans import weblogs
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
@@ -185,3 +186,13 @@ def test_new_visitors_are_corrected_by_late_views(spark, sf001):
         _stage_part(spark, records, folder, 2, part)
         found = sviews.host_new_visitors(spark, folder, "*.parquet", out, max_files_per_trigger=1)
     assert_same(found, duck(sf001), views.HOST_NEW_VISITORS_SQL)
+
+
+def test_state_of_a_window_with_few_users_is_small(spark, sf001):
+    """Every window and zone is kept in the state, so each must take bytes for its own users only."""
+    out = job_dir(spark, "small_state")
+    stream = sviews.zone_windows(parse_views(file_record_stream(spark, sf001, "view_records.parquet")))
+    query = complete_to_table(stream, f"{out}/table", f"{out}/checkpoint")
+    run_to_end(query)
+    rows, used = (sum(p["stateOperators"][0][c] for p in query.recentProgress[:1]) for c in ("numRowsTotal", "memoryUsedBytes"))
+    assert rows > 5_000 and used / rows < 1_000
