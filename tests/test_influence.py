@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lakeworks.operators.influence import page_rank
+from lakeworks.operators.influence import bucketed_edges, page_rank
 from lakeworks.plans import graphs
 
 
@@ -46,3 +47,13 @@ def test_follower_graph(spark, sf001):
     want = exact_ranks(edges, 0.85)
     assert got.keys() == want.keys() and all(abs(got[v] - want[v]) <= 0.003 * want[v] for v in want)
     assert abs(sum(got.values()) - 1) < 0.003
+
+
+def test_edges_stay_in_place_while_terms_are_added(spark):
+    edges = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") * 7 % 100).alias("dst"))
+    given = spark.range(1000).select(F.col("id").alias("src"), F.rand(1).alias("given"))
+    with bucketed_edges(edges) as links:
+        plan = links.join(given.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert links.count() == 1000
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("edges_")]
