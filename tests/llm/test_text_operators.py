@@ -193,6 +193,34 @@ def test_short_passages_with_an_edit_are_found(spark):
     assert {(r.doc_id, r.first_id) for r in found} == {(i, i - i % 2) for i, _ in texts}
 
 
+def test_windows_with_shingles_in_the_same_order_are_compared_as_pairs_of_passages_are():
+    pick, width, enough, seen = random.Random(3), 6, 4, Counter()
+    for _ in range(3000):
+        n, n_one, ahead, gap = pick.randint(1, width), pick.randint(1, width), pick.randint(-14, 14), pick.choice([0, 10])
+        there = sorted(pick.sample(range(n_one + width - 1), min(n, n_one) + width - 1))
+        at = [q if pick.random() < 0.8 else -1 for q in there]
+        if pick.random() < 0.1:
+            pick.shuffle(at)
+        at += [-1] * (2 * width - 1 - len(at))
+        theirs, own, ordered = passages._alike_in_order(*map(np.array, ([at], [n], [n_one], [ahead], [gap])), width, enough)
+        held = [q for q in at if q >= 0]
+        assert ordered[0] == (held == sorted(held))
+        if ordered[0]:
+            good = [(p, q) for p in range(n) for q in range(n_one)
+                    if sum(q <= a < q + width for a in at[p:p + width] if a >= 0) >= enough and abs(ahead + p - q) >= gap]
+            assert set(np.flatnonzero(theirs[0])) == {p for p, _ in good} and set(np.flatnonzero(own[0])) == {q for _, q in good}
+            seen[gap, bool(good)] += 1
+    assert len(seen) == 4 and min(seen.values()) > 50
+
+
+def test_passages_of_one_text_count_only_if_they_do_not_overlap(spark):
+    phrase = words(50, 70)
+    edited = phrase[:25] + ["edited"] + phrase[26:]
+    texts = [(1, phrase + edited), (2, (words(9, 72) + ["x"] + words(9, 72) + ["y"]) * 3)]
+    found = passages.near_duplicate_passages(table(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(1, 1)}
+
+
 def test_large_passage_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP", 2)
     passage = words(60, 13)
