@@ -3,10 +3,12 @@
 All texts and pages here are made up for the tests.
 """
 
+import json
 import os
 import random
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,6 +20,7 @@ from lakeworks.llm import language_id, passages, quality_rules, simhash
 from lakeworks.llm.chunked_bpe import encode_texts
 from lakeworks.llm.packing import best_fit, pack, token_pieces
 from lakeworks.llm.page_text import extract_text, slot_text
+from lakeworks.llm.pretokens import PretokenEncoder
 from lakeworks.llm.queries import tokenizer_json
 from lakeworks.llm.repeated_bytes import remove_repeats
 from lakeworks.llm.token_counts import count_tokens
@@ -80,6 +83,28 @@ def test_packing_places_every_piece_without_gaps(spark, odd_texts):
     assert sorted(map(len, best_fit([6, 4, 5, 5, 3, 7], 10))) == [2, 2, 2]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_the_model_encodes_each_pretoken_once(name):
+    from tokenizers import Tokenizer
+
+    spec = tokenizer_json(name)
+    tokenizer, seen = Tokenizer.from_str(spec), []
+
+    class Model:
+        def tokenize(self, text):
+            seen.append(text)
+            return tokenizer.model.tokenize(text)
+
+    encoder = PretokenEncoder(Model(), json.loads(spec))
+    pick = random.Random(8)
+    parts = ["the", "The", "THE", "don't", "'S", "'s", " ", "  ", "\n", "\t", ",", ".", "...", "42", "Été", "ÿŸ", "“", "—", "_", "Жук", "ſ"]
+    for text in ["", "a the, the. (the) the"] + ["".join(pick.choices(parts, k=pick.randint(1, 30))) for _ in range(500)]:
+        assert array("I", encoder(text)).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert len(seen) == len(set(seen))
+    for text in ["e\u0301", "İ", "ΟΔΟΣ", "日本", "a\u00a0b", "\x1c", "a<|endoftext|>b"]:
+        assert encoder(text) is None
+
+
 def test_packing_in_several_rounds(spark, monkeypatch):
     monkeypatch.setattr("lakeworks.llm.packing.ITEMS_PER_TASK", 100)
     pieces = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("bigint").alias("start"),
