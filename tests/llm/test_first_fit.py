@@ -62,6 +62,15 @@ def test_words_give_the_ids_of_the_whole_text(encoder, pieces):
     assert array("I", encoder(text)).tolist() == expected  # now from the cache
 
 
+@needs_tokenizers
+def test_common_texts_never_take_the_whole_tokenizer(monkeypatch):
+    encoder = TextEncoder(tokenizer_json("byte_bpe_50k.json"))
+    text = "It's the cat, the Cat.\n\nThe cat  (42)"
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_whole", None)
+    assert array("I", encoder(text)).tolist() == expected
+
+
 @needs_tokenizers
 def test_documents_come_back_whole(spark):
     rng = random.Random(5)
