@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import good_quality, known_language
-from lakeworks.llm import language_id, passages, quality_rules, simhash
+from lakeworks.llm import language_id, names, passages, quality_rules, simhash
 from lakeworks.llm.chunked_bpe import encode_texts
 from lakeworks.llm.packing import best_fit, pack, token_pieces
 from lakeworks.llm.page_text import extract_text, slot_text
@@ -238,6 +238,28 @@ def test_windows_with_shingles_in_the_same_order_are_compared_as_pairs_of_passag
     assert len(seen) == 4 and min(seen.values()) > 50
 
 
+def test_windows_of_a_large_group_are_compared_with_likely_partners_only():
+    pick = np.random.default_rng(5)
+    runs = pick.integers(0, 1 << 32, (600, 91))
+    for i in range(0, 600, 6):  # near copies, some far apart
+        runs[(i + 301) % 600, 20:66] = runs[i, 10:56]
+        runs[(i + 301) % 600, pick.choice(46, 5, replace=False) + 20] = pick.integers(0, 1 << 32, 5)
+    runs[:, 0] = 7  # the shingle that brings them together
+    runs[::3, 80:] = -1
+    group = np.repeat([4, 9], [500, 100])
+    near = {(a, b) for a in range(600) for b in range(a + 1, 600)
+            if group[a] == group[b] and len(np.intersect1d(runs[a][runs[a] >= 0], runs[b][runs[b] >= 0])) >= 41}
+    found = [pair for one, other in passages._candidates(group, runs, 41) for pair in zip(one.tolist(), other.tolist())]
+    assert len(near) > 30 and near <= set(found) and len(found) == len(set(found)) < 1000
+    assert found == sorted(found)
+
+
+def test_rows_without_a_wanted_name_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    left = {r.id for r in names.holders(rows, "key", rows.filter("id % 100 = 0").select(F.col("key").alias("name"))).collect()}
+    assert set(range(0, 20_000, 100)) <= left and len(left) < 4_000
+
+
 def test_passages_of_one_text_count_only_if_they_do_not_overlap(spark):
     phrase = words(50, 70)
     edited = phrase[:25] + ["edited"] + phrase[26:]
